@@ -302,3 +302,31 @@ def rule_accuracy_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("accuracy"),
     )
+
+
+RULE_CONFUSION_WIDE_SQL = f"""
+WITH dict AS (
+    SELECT value, CAST(row_number() OVER (ORDER BY value ASC NULLS FIRST) - 1 AS INTEGER) AS code
+    FROM (SELECT DISTINCT country_destination AS value FROM signups)
+), r AS (
+    SELECT a.code AS ac, p.code AS pc
+    FROM ({CLEAN_SIGNUPS_SQL}) s JOIN dict a ON s.country_destination = a.value
+    JOIN dict p ON p.value = {RULE_PREDICTION_SQL}
+), grid AS (SELECT d.code AS ac, j.code AS pc FROM dict d CROSS JOIN dict j),
+cnt AS (SELECT g.ac, g.pc, count(r.ac) AS n FROM grid g LEFT JOIN r ON r.ac = g.ac AND r.pc = g.pc GROUP BY 1, 2)
+SELECT d.code AS actual_code, d.value AS actual, list(cnt.n ORDER BY cnt.pc) AS counts
+FROM dict d JOIN cnt ON cnt.ac = d.code GROUP BY 1, 2
+"""
+
+ONE_VS_REST_LABELS_SQL = (
+    "WITH a AS (" + FEATURE_TABLE_A_SQL + "), pos AS (SELECT CAST(code AS DOUBLE) AS c FROM ("
+    + DICTIONARY_SQL
+    + ") WHERE column_name = 'country_destination' AND value = 'US')\n"
+    "SELECT id, label, CASE WHEN label = (SELECT c FROM pos) THEN 1.0 ELSE 0.0 END AS binary_label FROM a"
+)
+
+ASSEMBLE_EXAMPLES_SQL = (
+    "WITH a AS (" + FEATURE_TABLE_A_SQL + ")\nSELECT id, ["
+    + ", ".join(LAYOUT_A.features)
+    + "] AS features, label FROM a"
+)

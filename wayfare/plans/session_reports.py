@@ -190,3 +190,25 @@ def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_profile_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, nulls, exact distinct values, min and max of each log column."""
     return value_profile(session_log(spark, tables_dir))
+
+
+def _session_profile_sql() -> str:
+    text = {
+        "string": "{c}",
+        "double": "regexp_replace(regexp_replace(CAST(CAST({c} AS DECIMAL(38,6)) AS VARCHAR), '0+$', ''), '\\.$', '')",
+        "timestamp": "strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')",
+    }
+    parts = []
+    for i, f in enumerate(SESSION_SCHEMA.fields):
+        t = f.dataType.simpleString()
+        lo = text[t].format(c=f"min({f.name})")
+        hi = text[t].format(c=f"max({f.name})")
+        parts.append(
+            f"SELECT CAST({i} AS INTEGER) AS position, '{f.name}' AS column_name, '{t}' AS data_type, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls, count(DISTINCT {f.name}) AS distinct_values, "
+            f"{lo} AS min, {hi} AS max FROM web_sessions"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SESSIONS_SQL = _session_profile_sql()

@@ -365,3 +365,77 @@ def distinct_counts_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.
     a = approx_distinct_counts(read_table(spark, tables_dir, "signups"), "signups", rsd)
     b = approx_distinct_counts(read_table(spark, tables_dir, "web_sessions"), "web_sessions", rsd)
     return a.unionByName(b)
+
+
+def _signup_profile_sql() -> str:
+    from wayfare.schema import SIGNUP_FIELDS
+
+    return "\nUNION ALL\n".join(
+        f"SELECT CAST({i} AS INTEGER) AS position, '{n}' AS column_name, '{t.simpleString()}' AS data_type, "
+        f"CAST(count(DISTINCT {n}) + max(CAST({n} IS NULL AS INTEGER)) AS BIGINT) AS distinct_values FROM signups"
+        for i, (n, t) in enumerate(SIGNUP_FIELDS)
+    )
+
+
+COLUMN_PROFILE_SIGNUPS_SQL = _signup_profile_sql()
+
+
+def _describe_sql(source: str) -> str:
+    from pyspark.sql import types as T
+
+    from wayfare.schema import SIGNUP_FIELDS
+
+    parts = []
+    for n, t in SIGNUP_FIELDS:
+        if isinstance(t, T.DateType):
+            continue
+        if isinstance(t, T.StringType):
+            parts.append(
+                f"SELECT '{n}' AS column_name, count({n}) AS count, CAST(NULL AS DOUBLE) AS mean, "
+                f"CAST(NULL AS DOUBLE) AS stddev, CAST(NULL AS DOUBLE) AS min_number, CAST(NULL AS DOUBLE) AS max_number, "
+                f"min({n}) AS min_text, max({n}) AS max_text FROM ({source})"
+            )
+        else:
+            x = f"CAST({n} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{n}' AS column_name, count({n}) AS count, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+                f"min({x}) AS min_number, max({x}) AS max_number, CAST(NULL AS VARCHAR) AS min_text, "
+                f"CAST(NULL AS VARCHAR) AS max_text FROM ({source})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_SIGNUPS_RAW_SQL = _describe_sql("SELECT * FROM signups")
+DESCRIBE_SIGNUPS_CLEAN_SQL = _describe_sql(CLEAN_SIGNUPS_SQL)
+
+
+def _quality_sql() -> str:
+    from pyspark.sql import types as T
+
+    from wayfare.operators.profiling import WHITE_SPACE_CLASS
+    from wayfare.schema import SIGNUP_FIELDS
+
+    oor = {
+        "age": "age IS NOT NULL AND NOT coalesce(age BETWEEN 18 AND 100 AND NOT isnan(age), false)",
+        "timestamp_first_active": "timestamp_first_active IS NOT NULL AND NOT (timestamp_first_active BETWEEN 10000000000000 AND 99999999999999)",
+        "date_first_booking": "date_first_booking < date_account_created",
+    }
+    parts = []
+    for i, (n, t) in enumerate(SIGNUP_FIELDS):
+        is_str = isinstance(t, T.StringType)
+        nans = f"count(*) FILTER (WHERE isnan({n}))" if isinstance(t, T.DoubleType) else "0"
+        sent = f"count(*) FILTER (WHERE lower({n}) = '-unknown-')" if is_str else "0"
+        pad = (
+            f"count(*) FILTER (WHERE regexp_matches({n}, '^{WHITE_SPACE_CLASS}|{WHITE_SPACE_CLASS}$'))"
+            if is_str else "0"
+        )
+        out = f"count(*) FILTER (WHERE {oor[n]})" if n in oor else "0"
+        parts.append(
+            f"SELECT CAST({i} AS INTEGER) AS position, '{n}' AS column_name, count(*) FILTER (WHERE {n} IS NULL) AS nulls, "
+            f"CAST({nans} AS BIGINT) AS nans, CAST({sent} AS BIGINT) AS sentinels, CAST({pad} AS BIGINT) AS padded, "
+            f"CAST({out} AS BIGINT) AS out_of_range FROM signups"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SIGNUP_QUALITY_REPORT_SQL = _quality_sql()

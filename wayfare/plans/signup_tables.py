@@ -146,3 +146,29 @@ def _run_tag() -> str:
     import uuid
 
     return uuid.uuid4().hex[:12]
+
+
+def _funnel_sql() -> str:
+    preds = [
+        ("booking_date", "date_first_booking IS NOT NULL"),
+        ("age", "coalesce(age BETWEEN 18 AND 100 AND NOT isnan(age), false)"),
+        ("gender", "coalesce(gender IS NOT NULL AND gender <> '-unknown-', false)"),
+        ("affiliate_tracked", "first_affiliate_tracked IS NOT NULL"),
+        ("browser", "first_browser IS DISTINCT FROM '-unknown-'"),
+        ("destination", "country_destination IS NOT NULL"),
+        ("signup_flow", "signup_flow IS NOT NULL"),
+    ]
+    cols = ", ".join(f"{p} AS p{i}" for i, (_, p) in enumerate(preds))
+    parts = []
+    for i, (name, _) in enumerate(preds):
+        reach = " AND ".join(f"p{j}" for j in range(i)) or "true"
+        parts.append(
+            f"SELECT CAST({i + 1} AS INTEGER) AS step, '{name}' AS rule, "
+            f"count(*) FILTER (WHERE {reach}) AS rows_before, "
+            f"count(*) FILTER (WHERE {reach} AND NOT p{i}) AS removed, "
+            f"count(*) FILTER (WHERE {reach} AND p{i}) AS rows_after FROM t"
+        )
+    return f"WITH t AS (SELECT {cols} FROM signups)\n" + "\nUNION ALL\n".join(parts)
+
+
+CLEANING_FUNNEL_SQL = _funnel_sql()

@@ -227,3 +227,29 @@ def stream_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
         train_prospect_model(spark, tables_dir, saved)
     out = job_dir(spark, "stream_score_prospects", tables_dir)
     return prospect_score_stream(spark, table_path(tables_dir, "prospects"), out, saved)
+
+
+# Reference SQL: each streaming job's final table equals a batch result.
+def _stream_sql():
+    from wayfare.plans.session_reports import DEDUPE_SESSIONS_SQL, LOGGED_AT_SQL, SESSION_WINDOWS_SQL
+    from wayfare.plans.signup_reports import CLASS_COUNTS_CLEAN_SQL
+
+    hourly = (
+        f"SELECT date_trunc('hour', {LOGGED_AT_SQL}) AS window_start, device_type, count(*) AS rows "
+        "FROM web_sessions GROUP BY 1, 2"
+    )
+    per_user = (
+        f"SELECT user_id, count(*) AS rows, sum(secs_elapsed) AS total_secs, min({LOGGED_AT_SQL}) AS first_logged, "
+        f"max({LOGGED_AT_SQL}) AS last_logged FROM web_sessions WHERE user_id IS NOT NULL GROUP BY user_id"
+    )
+    windows = f"SELECT user_id, visit_start, visit_end, rows FROM ({SESSION_WINDOWS_SQL})"
+    return CLASS_COUNTS_CLEAN_SQL, hourly, DEDUPE_SESSIONS_SQL, per_user, windows
+
+
+(
+    STREAM_CLASS_COUNTS_SQL,
+    STREAM_HOURLY_SESSION_COUNTS_SQL,
+    STREAM_DEDUPE_SESSIONS_SQL,
+    STREAM_SESSIONS_PER_USER_SQL,
+    STREAM_SESSION_WINDOWS_SQL,
+) = _stream_sql()
