@@ -1,8 +1,9 @@
 """The sign-up cleaning rules as column predicates.
 
-Each rule is a named predicate that is true when a row passes. Predicates
-are null-free (a missing value fails explicitly), so they can be counted,
-combined and pushed down to the Parquet scan.
+Each rule is a named predicate that is true when a row passes and false or
+null when it fails, so that in a filter it stays a plain comparison Catalyst
+can push into the Parquet scan. ``holds`` turns it into a null-free flag for
+counting.
 """
 
 from __future__ import annotations
@@ -24,16 +25,21 @@ class Rule:
     passes: Column
 
 
+def holds(predicate: Column) -> Column:
+    """True where the predicate is true; false where it is false or null."""
+    return F.coalesce(predicate, F.lit(False))
+
+
 def age_in_range(c: Column, lo: float = MIN_AGE, hi: float = MAX_AGE) -> Column:
     """lo <= age <= hi; null and NaN fail (NaN sorts above every number)."""
-    return F.coalesce(c.between(lo, hi) & ~F.isnan(c), F.lit(False))
+    return (c >= lo) & (c <= hi) & ~F.isnan(c)
 
 
 def not_sentinel(c: Column, sentinel: str = UNKNOWN, keep_null: bool = False) -> Column:
     """The value is not exactly the sentinel; a null passes only if ``keep_null``."""
     if keep_null:
         return ~c.eqNullSafe(F.lit(sentinel))
-    return F.coalesce(c != F.lit(sentinel), F.lit(False))
+    return c.isNotNull() & (c != F.lit(sentinel))
 
 
 def signup_rules() -> list[Rule]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.rules import Rule, all_pass, signup_rules
+from wayfare.functions.rules import Rule, all_pass, holds, signup_rules
 from wayfare.schema import LABEL, NO_BOOKING
 
 
@@ -26,8 +26,8 @@ def exclude_labels(df: DataFrame, values: list[str] = (NO_BOOKING,), label: str
 def quarantine(df: DataFrame, rules: list[Rule] | None = None, key: str = "id") -> DataFrame:
     """Rows that break at least one rule: key, first broken rule, rules broken."""
     rules = rules or signup_rules()
-    first = F.coalesce(*[F.when(~r.passes, F.lit(r.name)) for r in rules])
-    broken = sum((F.when(r.passes, 0).otherwise(1) for r in rules), F.lit(0))
+    first = F.coalesce(*[F.when(~holds(r.passes), F.lit(r.name)) for r in rules])
+    broken = sum((F.when(holds(r.passes), 0).otherwise(1) for r in rules), F.lit(0))
     return (
         df.select(F.col(key), first.alias("first_rule"), broken.cast("int").alias("rules_broken"))
         .where(F.col("first_rule").isNotNull())
@@ -37,8 +37,8 @@ def quarantine(df: DataFrame, rules: list[Rule] | None = None, key: str = "id")
 def split_clean(df: DataFrame, rules: list[Rule] | None = None) -> tuple[DataFrame, DataFrame]:
     """(clean rows, removed rows with ``first_rule`` and ``rules_broken``)."""
     rules = rules or signup_rules()
-    first = F.coalesce(*[F.when(~r.passes, F.lit(r.name)) for r in rules])
-    broken = sum((F.when(r.passes, 0).otherwise(1) for r in rules), F.lit(0))
+    first = F.coalesce(*[F.when(~holds(r.passes), F.lit(r.name)) for r in rules])
+    broken = sum((F.when(holds(r.passes), 0).otherwise(1) for r in rules), F.lit(0))
     tagged = df.select("*", first.alias("first_rule"), broken.cast("int").alias("rules_broken"))
     good = tagged.where(F.col("first_rule").isNull()).drop("first_rule", "rules_broken")
     bad = tagged.where(F.col("first_rule").isNotNull())
@@ -56,8 +56,8 @@ def cleaning_funnel(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     reach = F.lit(True)
     for i, r in enumerate(rules):
         aggs.append(F.sum(F.when(reach, 1).otherwise(0)).alias(f"before_{i}"))
-        aggs.append(F.sum(F.when(reach & ~r.passes, 1).otherwise(0)).alias(f"removed_{i}"))
-        reach = reach & r.passes
+        aggs.append(F.sum(F.when(reach & ~holds(r.passes), 1).otherwise(0)).alias(f"removed_{i}"))
+        reach = reach & holds(r.passes)
     counts = df.agg(*aggs)
     steps = F.array(
         *[

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import lag_days
-from wayfare.functions.rules import age_in_range, booked
+from wayfare.functions.rules import age_in_range, booked, holds
 from wayfare.operators.cleaning import clean
 from wayfare.operators.dictionary import long_values
 from wayfare.operators.profiling import class_counts, column_profile, describe, preview, quality_report
@@ -350,7 +350,7 @@ def signup_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_report(
         raw,
         out_of_range={
-            "age": F.col("age").isNotNull() & ~age_in_range(F.col("age")),
+            "age": F.col("age").isNotNull() & ~holds(age_in_range(F.col("age"))),
             "timestamp_first_active": tfa.isNotNull() & ~tfa.between(10**13, 10**14 - 1),
             "date_first_booking": F.col("date_first_booking") < F.col("date_account_created"),
         },
