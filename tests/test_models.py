@@ -72,7 +72,7 @@ def test_missing_class_keeps_its_code(spark):
 def test_fixed_seed_repeats(data):
     a = models.fit_forest(data.where("side = 'train'"), num_trees=5, max_depth=3, max_bins=16)
     b = models.fit_forest(data.where("side = 'train'"), num_trees=5, max_depth=3, max_bins=16)
-    assert a.toDebugString == b.toDebugString
+    assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
 
 
 def test_metrics_and_matrices(spark):

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -17,14 +18,19 @@ from wayfare.schema import PROSPECT_SCHEMA, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.streaming import jobs
 
 
+def land_file(df, path):
+    """Write ``df`` as one Parquet file at ``path``, as an exporter would."""
+    scratch = tempfile.mkdtemp(prefix="wayfare-chunk-")
+    df.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/out")
+    (part,) = [f for f in os.listdir(f"{scratch}/out") if f.endswith(".parquet")]
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    shutil.copy(f"{scratch}/out/{part}", path)
+    return path
+
+
 def land(df, folder, parts):
     """Write ``df`` as ``parts`` files, returning their paths in order."""
-    paths = []
-    for i, chunk in enumerate(df.randomSplit([1.0] * parts, seed=1)):
-        path = f"{folder}/part-{i:03d}.parquet"
-        chunk.coalesce(1).write.parquet(path)
-        paths.append(path)
-    return paths
+    return [land_file(chunk, f"{folder}/part-{i:03d}.parquet") for i, chunk in enumerate(df.randomSplit([1.0] * parts, seed=1))]
 
 
 def staged(spark, df, parts, schema):
@@ -40,14 +46,16 @@ def staged(spark, df, parts, schema):
 
 def arrive(files, landing):
     for f in files:
-        os.symlink(f, f"{landing}/{os.path.basename(f)}")
+        shutil.copy(f, f"{landing}/{os.path.basename(f)}")
 
 
 def replay_last_batch(checkpoint):
     """Forget that the last batch committed, as after a crash before commit."""
     commits = f"{checkpoint}/commits"
     last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(f"{commits}/{last}")
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +100,7 @@ def test_sessions_streams_equal_batch(spark, log):
     landing = f"{root}/landing"
     months = sorted(r._m for r in ordered.select(F.date_format("_d", "yyyy-MM").alias("_m")).distinct().collect())
     for i, m in enumerate(months):
-        ordered.where(F.date_format("_d", "yyyy-MM") == m).drop("_d").coalesce(1).write.parquet(f"{landing}/m{i:02d}.parquet")
+        land_file(ordered.where(F.date_format("_d", "yyyy-MM") == m).drop("_d"), f"{landing}/m{i:02d}.parquet")
     hourly = jobs.hourly_count_stream(spark, landing, f"{root}/hourly", max_files=2)
     exp = log.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "device_type").agg(F.count(F.lit(1)).alias("rows"))
     assert as_bag(hourly.collect()) == as_bag(exp.collect())
@@ -121,7 +129,7 @@ def test_visit_stream_merges_late_rows(spark):
     for i, rows in enumerate(batches):
         full = [(u, "view", None, None, "Desktop", s, ts) for u, ts, s in rows]
         all_rows += full
-        spark.createDataFrame(full, SESSION_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}.parquet")
+        land_file(spark.createDataFrame(full, SESSION_SCHEMA), f"{landing}/b{i}.parquet")
         got = jobs.visit_stream(spark, landing, out, max_files=1)
     exp = visits(spark.createDataFrame(all_rows, SESSION_SCHEMA))
     assert as_bag(got.collect()) == as_bag(exp.collect())
