@@ -155,20 +155,21 @@ def value_profile(df: DataFrame) -> DataFrame:
     (exact, non-null) and min / max as text; timestamps as
     'yyyy-MM-dd HH:mm:ss' in the session zone, numbers in plain decimal form.
 
-    The exact distinct counts are planned by Catalyst as one expanded
-    aggregation, partially aggregated before the shuffle.
+    Two single-row aggregations: plain ones (nulls, min, max) and the exact
+    distinct counts, which Catalyst expands per column and aggregates
+    partially before the shuffle. Kept apart, neither drags the other's
+    columns through the expansion.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [
-            F.sum(c.isNull().cast("long")).alias(f"nulls{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
+    plain = df.agg(
+        *[F.sum(F.col(f.name).isNull().cast("long")).alias(f"nulls{i}") for i, f in enumerate(fields)],
+        *[F.min(F.col(f.name)).alias(f"lo{i}") for i, f in enumerate(fields)],
+        *[F.max(F.col(f.name)).alias(f"hi{i}") for i, f in enumerate(fields)],
+    ).withColumn("_one", F.lit(1))
+    distinct = df.agg(
+        *[F.count_distinct(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)]
+    ).withColumn("_one", F.lit(1))
+    wide = plain.join(distinct, "_one")
     rows = F.array(
         *[
             F.struct(

@@ -89,14 +89,17 @@ class OneVsRestSvm:
 
 def fit_svm_ovr(
     train: DataFrame, num_classes: int, classes: list[int], reg_param: float = 0.01,
-    max_iter: int = 100, parallelism: int = 4,
+    max_iter: int = 100, parallelism: int | None = None,
 ) -> OneVsRestSvm:
     """Fit the per-class SVMs concurrently from a small thread pool.
 
     ``classes`` are the label codes present in training (a short list,
-    bounded by the dictionary). Each fit is its own distributed job over
-    the cached training rows.
+    bounded by the dictionary). Each fit is its own chain of distributed
+    jobs over the cached training rows; an optimizer step is one small job,
+    so running the classes side by side keeps the cluster busy. By default
+    every class gets its own thread, up to 16.
     """
+    parallelism = parallelism or min(len(classes), 16)
     def fit_one(code: int):
         binary = train.withColumn("label", F.when(F.col("label") == float(code), 1.0).otherwise(0.0))
         return code, LinearSVC(regParam=reg_param, fitIntercept=False, maxIter=max_iter).fit(binary)
