@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from wayfare.operators.sessions import merge_intervals, visits
 
@@ -84,8 +83,7 @@ def test_long_intervals_carry_across_buckets(spark):
     assert got == [("a", t, t + 6 * h, 6, 3.0), ("a", t + 8 * h, t + 8 * h, 1, None)]
 
 
-def test_visit_plan_has_no_window_on_the_user_alone_over_rows(spark):
+def test_visit_plan_stays_in_the_jvm(spark):
     df = spark.createDataFrame(make_rows(), "user_id string, logged_at timestamp, secs_elapsed double")
     plan = visits(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.conftest import as_bag
 from wayfare.operators.cleaning import clean
 from wayfare.operators.sessions import visits
-from wayfare.schema import PROSPECT_SCHEMA, SESSION_SCHEMA, SIGNUP_SCHEMA
+from wayfare.schema import SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.streaming import jobs
 
 
@@ -149,4 +149,3 @@ def test_prospect_score_stream_equals_batch_scoring(spark, sf001):
     batch = ProspectScorer(spark, model).score(prospects)
     assert as_bag(got.collect()) == as_bag(batch.collect())
     assert got.count() == prospects.select("id").distinct().count()
-    assert PROSPECT_SCHEMA is not None

@@ -19,7 +19,6 @@ from wayfare.operators.features import LAYOUT_A, LAYOUT_B, Layout
 from wayfare.plans import models
 from wayfare.plans.evaluation import confusion_long, metrics
 from wayfare.plans.prepare import (
-    Dictionary,
     Examples,
     build_examples,
     select_rows,
@@ -74,49 +73,85 @@ def _score(model, df: DataFrame, vote: str = "margin") -> DataFrame:
     return model.transform(df).select("id", "label", "prediction", "side")
 
 
-def run_destination_model(
-    spark: SparkSession,
-    tables_dir: str,
-    job: str,
-    kind: str,
-    params: dict | None = None,
-    layout: Layout = LAYOUT_A,
-    exclude_ndf: bool = False,
-    cap: int | None = None,
-    scale: bool = False,
-    weight: float = 0.8,
-    score_train: bool = False,
-    seed: int = 42,
-) -> Report:
-    """Train one classifier on cleaned sign-ups and evaluate it."""
-    dictionary = signup_dictionary(spark, tables_dir, job)
-    rows = select_rows(signups(spark, tables_dir), exclude_ndf=exclude_ndf, cap=cap)
-    bounds_path = f"{job_dir(spark, job, tables_dir)}/bounds" if scale else None
-    ex = build_examples(rows, dictionary, layout, scale=scale, weight=weight, seed=seed, bounds_path=bounds_path)
+@dataclass(frozen=True)
+class Preset:
+    """One training configuration: learner, settings, rows, layout, split."""
+
+    kind: str
+    params: dict
+    layout: Layout = LAYOUT_A
+    exclude_ndf: bool = False
+    cap: int | None = None
+    scale: bool = False
+    weight: float = 0.8
+    score_train: bool = False
+
+
+PRESETS = {
+    "tree": Preset("tree", {"impurity": "gini", "max_depth": 4, "max_bins": 100}),
+    "tree_capped": Preset("tree", {"impurity": "gini", "max_depth": 4, "max_bins": 100}, cap=1299),
+    "forest": Preset("forest", {"num_trees": 64, "max_depth": 12, "max_bins": 128}),
+    "forest_capped": Preset("forest", {"num_trees": 32, "max_depth": 24, "max_bins": 32}, cap=1299),
+    "forest_scaled": Preset("forest", {"num_trees": 64, "max_depth": 12, "max_bins": 128}, LAYOUT_B,
+                            exclude_ndf=True, scale=True, weight=0.7, score_train=True),
+    "logistic": Preset("logistic", {"max_iter": 100}),
+    "svm": Preset("svm", {"reg_param": 0.01, "max_iter": 100}),
+    "mlp": Preset("mlp", {"hidden": MLP_SMALL, "block_size": 256, "max_iter": 256}, LAYOUT_B,
+                  exclude_ndf=True, scale=True, weight=0.7, score_train=True),
+    "mlp_deep": Preset("mlp", {"hidden": MLP_DEEP, "block_size": 100000, "max_iter": 512}, LAYOUT_B,
+                       exclude_ndf=True, scale=True, weight=0.7, score_train=True),
+}
+
+
+def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_dir: str, seed: int = 42) -> Report:
+    """Train and evaluate one preset on a raw sign-up table.
+
+    ``raw`` has the sign-up columns (bound with ``sources.tables.bind_schema``,
+    e.g. after ``read_csv``). The dictionary and scaling bounds are written
+    under ``work_dir`` (a shared folder).
+    """
+    from wayfare.plans.prepare import persisted_dictionary
+    from wayfare.session import configure
+
+    configure(spark)
+    p = PRESETS[preset] if isinstance(preset, str) else preset
+    dictionary = persisted_dictionary(spark, raw, f"{work_dir}/dictionary")
+    rows = select_rows(raw, exclude_ndf=p.exclude_ndf, cap=p.cap)
+    extras = {}
+    if p.cap is not None:
+        before = select_rows(raw, exclude_ndf=p.exclude_ndf)
+        extras["class_counts_before_cap"] = _materialise(before.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")))
+    bounds_path = f"{work_dir}/bounds" if p.scale else None
+    ex = build_examples(rows, dictionary, p.layout, scale=p.scale, weight=p.weight, seed=seed, bounds_path=bounds_path)
     try:
-        model = _fit(kind, ex, dict(params or {}))
-        scored = _score(model, ex.frame if score_train else ex.test)
+        model = _fit(p.kind, ex, dict(p.params))
+        scored = _score(model, ex.frame if p.score_train else ex.test)
         names = dictionary.names()
-        by = ["side"] if score_train else None
-        if score_train:
+        if p.score_train:
             conf = confusion_long_by_side(scored, names)
         else:
             conf = confusion_long(scored, names)
         report = Report(
             confusion=_materialise(conf),
-            metrics=_materialise(metrics(scored, by)),
+            metrics=_materialise(metrics(scored, ["side"] if p.score_train else None)),
             class_counts=_materialise(
                 ex.frame.groupBy("side", F.col("label").cast("int").alias("code")).count()
                 .join(names, "code", "left")
             ),
+            extras=extras,
         )
     finally:
         ex.release()
     for r in report.metrics.collect():
-        log.info("%s %s", job, r.asDict())
+        log.info("%s %s", work_dir, r.asDict())
     return report
 
 
+def run_destination_model(spark: SparkSession, tables_dir: str, job: str, preset: str) -> Report:
+    """``run_preset`` on the ``signups`` table of a table folder."""
+    return run_preset(spark, signups(spark, tables_dir), preset, job_dir(spark, job, tables_dir))
+
+
 def confusion_long_by_side(scored: DataFrame, names: DataFrame) -> DataFrame:
     """(split, actual, predicted, n) for both sides of the split."""
     a = F.broadcast(names.select(F.col("code").alias("_a"), F.col("name").alias("actual")))
@@ -130,8 +165,7 @@ def confusion_long_by_side(scored: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def tree_destination_report(spark: SparkSession, tables_dir: str) -> Report:
-    return run_destination_model(spark, tables_dir, "tree_destination", "tree",
-                                 {"impurity": "gini", "max_depth": 4, "max_bins": 100})
+    return run_destination_model(spark, tables_dir, "tree_destination", "tree")
 
 
 def tree_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,60 +175,48 @@ def tree_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tree_destination_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``tree_destination`` after capping each class at 1,299 rows."""
-    return run_destination_model(spark, tables_dir, "tree_destination_capped", "tree",
-                                 {"impurity": "gini", "max_depth": 4, "max_bins": 100}, cap=1299).confusion
+    return run_destination_model(spark, tables_dir, "tree_destination_capped", "tree_capped").confusion
 
 
 def forest_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """64-tree gini forest (depth 12, 128 bins) on layout A: test confusion."""
-    return run_destination_model(spark, tables_dir, "forest_destination", "forest",
-                                 {"num_trees": 64, "max_depth": 12, "max_bins": 128}).confusion
+    return run_destination_model(spark, tables_dir, "forest_destination", "forest").confusion
 
 
 def forest_destination_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """32-tree forest (depth 24, 32 bins) after the 1,299-row class cap."""
-    return run_destination_model(spark, tables_dir, "forest_destination_capped", "forest",
-                                 {"num_trees": 32, "max_depth": 24, "max_bins": 32}, cap=1299).confusion
+    return run_destination_model(spark, tables_dir, "forest_destination_capped", "forest_capped").confusion
 
 
 def forest_destination_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """64-tree forest on scaled layout B without NDF, 70/30: confusion of
     both sides, keyed by ``split``."""
-    return run_destination_model(
-        spark, tables_dir, "forest_destination_scaled", "forest",
-        {"num_trees": 64, "max_depth": 12, "max_bins": 128},
-        layout=LAYOUT_B, exclude_ndf=True, scale=True, weight=0.7, score_train=True,
-    ).confusion
+    return run_destination_model(spark, tables_dir, "forest_destination_scaled", "forest_scaled").confusion
 
 
 def logistic_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial logistic regression, no intercept or penalty, 100 iterations."""
-    return run_destination_model(spark, tables_dir, "logistic_destination", "logistic",
-                                 {"max_iter": 100}).confusion
+    return run_destination_model(spark, tables_dir, "logistic_destination", "logistic").confusion
 
 
 def svm_destination_ovr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One linear SVM per training class, highest margin wins."""
-    return run_destination_model(spark, tables_dir, "svm_destination_ovr", "svm",
-                                 {"reg_param": 0.01, "max_iter": 100}).confusion
+    return run_destination_model(spark, tables_dir, "svm_destination_ovr", "svm").confusion
 
 
-def _mlp_accuracy(spark: SparkSession, tables_dir: str, job: str, hidden: list[int], block: int, iters: int) -> DataFrame:
-    report = run_destination_model(
-        spark, tables_dir, job, "mlp", {"hidden": hidden, "block_size": block, "max_iter": iters},
-        layout=LAYOUT_B, exclude_ndf=True, scale=True, weight=0.7, score_train=True,
-    )
+def _mlp_accuracy(spark: SparkSession, tables_dir: str, job: str, preset: str) -> DataFrame:
+    report = run_destination_model(spark, tables_dir, job, preset)
     return report.metrics.select(F.col("side").alias("split"), "rows", "accuracy")
 
 
 def mlp_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """25-25-20 perceptron on scaled layout B without NDF: accuracy per side."""
-    return _mlp_accuracy(spark, tables_dir, "mlp_destination", MLP_SMALL, 256, 256)
+    return _mlp_accuracy(spark, tables_dir, "mlp_destination", "mlp")
 
 
 def mlp_destination_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-hidden-layer perceptron (block 100000, 512 iterations): accuracy per side."""
-    return _mlp_accuracy(spark, tables_dir, "mlp_destination_deep", MLP_DEEP, 100000, 512)
+    return _mlp_accuracy(spark, tables_dir, "mlp_destination_deep", "mlp_deep")
 
 
 def _feature_a_examples(spark: SparkSession, tables_dir: str, job: str) -> Examples:
@@ -229,13 +251,4 @@ def svm_hard_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_confusion_for(spark: SparkSession, raw: DataFrame, job: str, source: str) -> DataFrame:
     """The depth-4 tree job on any table with the sign-up columns: its own raw
     dictionary, the seven cleaning rules, 80/20 keyed split, test confusion."""
-    from wayfare.plans.prepare import persisted_dictionary
-
-    dictionary: Dictionary = persisted_dictionary(spark, raw, f"{job_dir(spark, job, source)}/dictionary")
-    ex = build_examples(select_rows(raw), dictionary, LAYOUT_A)
-    try:
-        model = models.fit_tree(ex.train)
-        conf = _materialise(confusion_long(model.transform(ex.test), dictionary.names(LABEL)))
-    finally:
-        ex.release()
-    return conf
+    return run_preset(spark, raw, "tree", job_dir(spark, job, source)).confusion

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfare.operators.cleaning import cleaning_funnel as funnel
 from wayfare.operators.cleaning import quarantine
