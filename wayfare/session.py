@@ -58,9 +58,12 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Folder for one job's tables under the shared root.
 
     Jobs reading the same source folder share a location, so reruns find and
-    update their earlier tables; other sources never mix with them.
+    update their earlier tables (streaming checkpoints included); other
+    sources and other releases of the package never mix with them.
     """
-    base = f"{shared_root(spark)}/wayfare/{job}"
+    from wayfare import __version__
+
+    base = f"{shared_root(spark)}/wayfare/{__version__}/{job}"
     if source is None:
         return base
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
