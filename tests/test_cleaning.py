@@ -111,3 +111,16 @@ def test_bind_schema_reorders_and_widens(spark):
     bound = bind_schema(shuffled, SIGNUP_SCHEMA)
     assert bound.schema == SIGNUP_SCHEMA
     assert bound.first().age == 38.0
+
+
+def test_single_rule_operators(spark):
+    from wayfare.operators.cleaning import drop_sentinel, keep_range, require_not_null
+
+    df = spark.createDataFrame(
+        [(1, 18.0, "-unknown-"), (2, None, None), (3, float("nan"), "x"), (4, 100.0, "-UNKNOWN-"), (5, 101.0, "x")],
+        "k int, age double, b string",
+    )
+    assert sorted(r.k for r in require_not_null(df, ["age", "b"]).collect()) == [1, 3, 4, 5]
+    assert sorted(r.k for r in keep_range(df, "age", 18, 100).collect()) == [1, 4]
+    assert sorted(r.k for r in drop_sentinel(df, "b", "-unknown-", keep_null=True).collect()) == [2, 3, 4, 5]
+    assert sorted(r.k for r in drop_sentinel(df, "b", "-unknown-", keep_null=False).collect()) == [3, 4, 5]

@@ -31,7 +31,7 @@ def holds(predicate: Column) -> Column:
 
 
 def age_in_range(c: Column, lo: float = MIN_AGE, hi: float = MAX_AGE) -> Column:
-    """lo <= age <= hi; null and NaN fail (NaN sorts above every number)."""
+    """lo <= value <= hi; null and NaN fail (NaN sorts above every number)."""
     return (c >= lo) & (c <= hi) & ~F.isnan(c)
 
 

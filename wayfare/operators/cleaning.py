@@ -5,10 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.rules import Rule, all_pass, holds, signup_rules
+from wayfare.functions.rules import Rule, age_in_range, all_pass, holds, not_sentinel, signup_rules
 from wayfare.schema import LABEL, NO_BOOKING
 
 
+def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop rows where any of ``columns`` is null."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def keep_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
+    """Keep lo <= value <= hi, both ends included; null and NaN are dropped."""
+    return df.where(age_in_range(F.col(column), lo, hi))
+
+
+def drop_sentinel(df: DataFrame, column: str, sentinel: str, keep_null: bool) -> DataFrame:
+    """Drop rows whose value is exactly ``sentinel``; nulls stay only if ``keep_null``."""
+    return df.where(not_sentinel(F.col(column), sentinel, keep_null))
+
+
 def clean(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """Rows passing every rule, unchanged; nothing is imputed or trimmed.
 

@@ -222,7 +222,7 @@ def stream_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     scoring job (trained first if it has not been saved yet)."""
     saved = model_dir(spark, tables_dir)
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{saved}/kind")
+    path = jvm.org.apache.hadoop.fs.Path(f"{saved}/metadata")
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         train_prospect_model(spark, tables_dir, saved)
     out = job_dir(spark, "stream_score_prospects", tables_dir)
