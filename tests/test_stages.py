@@ -17,8 +17,8 @@ def test_encoder_round_trip_and_missing_columns(spark):
     loaded = CategoryEncoderModel.load(path)
     assert loaded.getInputCols() == ["c", "label"]
     probe = spark.createDataFrame([("a",), ("z",), (None,)], "c string")
-    got = sorted((r.c, r.c_code) for r in loaded.transform(probe).collect())
-    assert got == sorted([("a", 1.0), ("z", -1.0), (None, 0.0)])
+    got = {r.c: r.c_code for r in loaded.transform(probe).collect()}
+    assert got == {"a": 1.0, "z": -1.0, None: 0.0}
     assert loaded.num_classes("label") == 2
 
 
