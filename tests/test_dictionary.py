@@ -57,3 +57,17 @@ def test_decode_inverts_encode(spark, values):
     coded = encode(df, d, ["c"]).select(F.lit("c").alias("column_name"), F.col("c"), F.col("c_code").alias("code"))
     back = decode(coded, d).collect()
     assert all(r.found and r.value == r.c for r in back)
+
+
+def test_join_path_above_the_broadcast_limit_agrees(spark, monkeypatch):
+    import wayfare.operators.dictionary as dictionary_module
+
+    df = spark.createDataFrame([("b", "x"), (None, "y"), ("a", None), ("b", "q")], "c string, e string")
+    d = build_dictionary(df, ["c", "e"])
+    probe = spark.createDataFrame([(1, "a", "y"), (2, None, None), (3, "z", "x")], "k int, c string, e string")
+    small = sorted(map(tuple, encode(probe, d, ["c", "e"]).collect()))
+    monkeypatch.setattr(dictionary_module, "BROADCAST_MAX_ENTRIES", 0)
+    joined = encode(probe, d, ["c", "e"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
+    assert sorted(map(tuple, joined.collect())) == small

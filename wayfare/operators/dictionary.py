@@ -3,8 +3,9 @@
 A dictionary is a DataFrame ``(column_name, value, code)``: per column every
 distinct raw value, null included, numbered from 0 with null first and then
 by ascending value (binary string order, i.e. Unicode code point order).
-Encoding replaces a value by its code (``-1`` when unseen) with joins against
-the dictionary; values never pass through the Spark driver.
+Encoding replaces a value by its code (``-1`` when unseen) with a broadcast
+lookup or joins against the dictionary; values never pass through the Spark
+driver.
 """
 
 from __future__ import annotations
@@ -73,10 +74,19 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["column_name"]: (int(r["n"]), int(r["bytes"])) for r in rows}
 
 
-def _maybe_broadcast(side: DataFrame, size: tuple[int, int] | None) -> DataFrame:
-    if size is not None and size[0] <= BROADCAST_MAX_ENTRIES and size[1] <= BROADCAST_MAX_BYTES:
-        return F.broadcast(side)
-    return side
+def _fits_broadcast(size: tuple[int, int] | None) -> bool:
+    return size is not None and size[0] <= BROADCAST_MAX_ENTRIES and size[1] <= BROADCAST_MAX_BYTES
+
+
+def _lookup_maps(dictionary: DataFrame, columns: list[str]) -> DataFrame:
+    """One row: per column a value -> code map and the code of its null entry."""
+    aggs = []
+    for c in columns:
+        mine = F.col("column_name") == c
+        entry = F.when(mine & F.col("value").isNotNull(), F.struct("value", "code"))
+        aggs.append(F.map_from_entries(F.collect_list(entry)).alias(f"_map_{c}"))
+        aggs.append(F.max(F.when(mine & F.col("value").isNull(), F.col("code"))).alias(f"_null_{c}"))
+    return dictionary.where(F.col("column_name").isin(columns)).agg(*aggs)
 
 
 def encode(
@@ -89,16 +99,33 @@ def encode(
 ) -> DataFrame:
     """Add ``<column><suffix>``: the value's code as a double, ``unseen`` if absent.
 
-    Null matches the dictionary's null entry. Each column is a left join on a
-    null-safe key, broadcast when its dictionary is under the size limits.
+    Null matches the dictionary's null entry. When every requested column's
+    dictionary is under the broadcast limits, the dictionaries travel as one
+    broadcast row of lookup maps (one small job, then a hash lookup per cell
+    inside the projection). Otherwise each column is a left join on a
+    null-safe key, broadcast where its own dictionary is small enough and
+    shuffled where it is not.
     """
+    if not columns:
+        return df
     sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
+    total = (sum(sizes.get(c, (0, 0))[0] for c in columns), sum(sizes.get(c, (0, 0))[1] for c in columns))
+    if _fits_broadcast(total):
+        maps = _lookup_maps(dictionary, columns).withColumn("_one", F.lit(1))
+        joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(maps), "_one", "left")
+        codes = []
+        for c in columns:
+            value = F.col(c).cast("string")
+            code = F.when(value.isNull(), F.col(f"_null_{c}")).otherwise(F.try_element_at(F.col(f"_map_{c}"), value))
+            codes.append(F.coalesce(code.cast("double"), F.lit(unseen)).alias(f"{c}{suffix}"))
+        return joined.select(*[F.col(c) for c in df.columns], *codes)
     out = df
     for c in columns:
         side = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias("_dict_value"), F.col("code").alias("_dict_code")
         )
-        side = _maybe_broadcast(side, sizes.get(c, (0, 0)))
+        if _fits_broadcast(sizes.get(c, (0, 0))):
+            side = F.broadcast(side)
         out = (
             out.join(side, out[c].cast("string").eqNullSafe(side["_dict_value"]), "left")
             .withColumn(f"{c}{suffix}", F.coalesce(F.col("_dict_code").cast("double"), F.lit(unseen)))
@@ -127,7 +154,8 @@ def decode(
         F.col("code").alias("_dict_code"),
         F.col("value").alias("_dict_value"),
     )
-    side = _maybe_broadcast(side, total)
+    if _fits_broadcast(total):
+        side = F.broadcast(side)
     rounded = F.floor(F.col(code) + F.lit(0.5)).cast("long")
     keyed = codes.withColumn("_rounded", F.when(F.col(code) != F.lit(-1.0), rounded))
     joined = keyed.join(
