@@ -67,7 +67,19 @@ def test_join_path_above_the_broadcast_limit_agrees(spark, monkeypatch):
     probe = spark.createDataFrame([(1, "a", "y"), (2, None, None), (3, "z", "x")], "k int, c string, e string")
     small = sorted(map(tuple, encode(probe, d, ["c", "e"]).collect()))
     monkeypatch.setattr(dictionary_module, "BROADCAST_MAX_ENTRIES", 0)
-    joined = encode(probe, d, ["c", "e"])
-    plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
-    assert sorted(map(tuple, joined.collect())) == small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = encode(probe, d, ["c", "e"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+        assert sorted(map(tuple, joined.collect())) == small
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_both_numbering_paths_agree(spark):
+    rows = [(f"v{i % 37}", f"w{(i * 7) % 53}" if i % 11 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    local = sorted(map(tuple, build_dictionary(df, ["a", "b"]).collect()), key=repr)
+    spread = sorted(map(tuple, build_dictionary(df, ["a", "b"], local_max=0).collect()), key=repr)
+    assert local == spread

@@ -10,6 +10,7 @@ driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ENTRIES = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Columns with at most this many distinct values are numbered in one task.
+LOCAL_NUMBERING_MAX = 1_000_000
+
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) for every cell of ``columns``, values as text."""
@@ -60,10 +64,35 @@ def number_sorted(values: DataFrame, group: str, order: str) -> DataFrame:
     )
 
 
-def build_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The dictionary of ``columns`` in ``df`` (before any cleaning)."""
-    distinct = long_values(df, columns).distinct()
-    return number_sorted(distinct, "column_name", "value").select("column_name", "value", "code")
+def build_dictionary(df: DataFrame, columns: list[str], local_max: int | None = None) -> DataFrame:
+    """The dictionary of ``columns`` in ``df`` (before any cleaning).
+
+    The distinct (column, value) pairs are counted per column first. A column
+    with at most ``local_max`` values is numbered by one sort of its values in
+    a single task, a group whose size has just been checked; larger columns
+    go through the distributed ``number_sorted``.
+    """
+    local_max = LOCAL_NUMBERING_MAX if local_max is None else local_max
+    distinct = long_values(df, columns).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r["column_name"]: r["n"] for r in distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    small = [c for c, n in counts.items() if n <= local_max]
+    large = [c for c, n in counts.items() if n > local_max]
+    parts = []
+    if small:
+        w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
+        parts.append(
+            distinct.where(F.col("column_name").isin(small))
+            .select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
+        )
+    if large:
+        parts.append(number_sorted(distinct.where(F.col("column_name").isin(large)), "column_name", "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    # Written to the checkpoint folder, so the cached pairs can be released.
+    out = out.select("column_name", "value", "code").checkpoint(eager=True)
+    distinct.unpersist()
+    return out
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
