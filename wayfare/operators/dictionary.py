@@ -130,8 +130,8 @@ def encode(
 
     Null matches the dictionary's null entry. When every requested column's
     dictionary is under the broadcast limits, the dictionaries travel as one
-    broadcast row of lookup maps (one small job, then a hash lookup per cell
-    inside the projection). Otherwise each column is a left join on a
+    row of lookup maps, a scalar subquery computed once and handed to every
+    task (a hash lookup per cell inside the projection, no join). Otherwise each column is a left join on a
     null-safe key, broadcast where its own dictionary is small enough and
     shuffled where it is not.
     """
@@ -140,14 +140,16 @@ def encode(
     sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
     total = (sum(sizes.get(c, (0, 0))[0] for c in columns), sum(sizes.get(c, (0, 0))[1] for c in columns))
     if _fits_broadcast(total):
-        maps = _lookup_maps(dictionary, columns).withColumn("_one", F.lit(1))
-        joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(maps), "_one", "left")
+        maps = _lookup_maps(dictionary, columns)
+        lookup = maps.select(F.struct(*maps.columns)).scalar()
         codes = []
         for c in columns:
             value = F.col(c).cast("string")
-            code = F.when(value.isNull(), F.col(f"_null_{c}")).otherwise(F.try_element_at(F.col(f"_map_{c}"), value))
+            code = F.when(value.isNull(), lookup.getField(f"_null_{c}")).otherwise(
+                F.try_element_at(lookup.getField(f"_map_{c}"), value)
+            )
             codes.append(F.coalesce(code.cast("double"), F.lit(unseen)).alias(f"{c}{suffix}"))
-        return joined.select(*[F.col(c) for c in df.columns], *codes)
+        return df.select(*[F.col(c) for c in df.columns], *codes)
     out = df
     for c in columns:
         side = dictionary.where(F.col("column_name") == c).select(

@@ -121,24 +121,20 @@ def fit_bounds(df: DataFrame, features: list[str]) -> DataFrame:
 def apply_bounds(df: DataFrame, bounds: DataFrame, features: list[str]) -> DataFrame:
     """Scale each feature to (x - min) / (max - min); max = min gives 0.5.
 
-    ``bounds`` has one row per feature. It is pivoted to a single row and
-    joined on a constant key, a broadcast of one row.
+    ``bounds`` has one row per feature. It is folded into one struct that
+    reaches every task as a scalar subquery, so scaling is a projection.
     """
-    wide = bounds.groupBy().pivot("feature", features).agg(F.first("min").alias("min"), F.first("max").alias("max"))
-    renamed = wide.select(
-        *[F.col(f"{f}_min").alias(f"_min_{f}") for f in features],
-        *[F.col(f"{f}_max").alias(f"_max_{f}") for f in features],
-    ).withColumn("_one", F.lit(1))
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(renamed), "_one")
+    entries = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("min", "max"))))
+    b = bounds.where(F.col("feature").isin(features)).agg(entries).scalar()
     out = []
     for c in df.columns:
         if c in features:
-            lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
+            lo, hi = b[c].getField("min"), b[c].getField("max")
             scaled = F.when(hi == lo, F.lit(0.5)).otherwise((F.col(c) - lo) / (hi - lo))
             out.append(scaled.alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)
 
 
 def one_vs_rest_label(df: DataFrame, positive: Column, label: str = "label", out: str = "binary_label") -> DataFrame:

@@ -196,12 +196,10 @@ def min_max_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_vs_rest_labels(spark: SparkSession, tables_dir: str, positive: str = "US") -> DataFrame:
     """(id, label, binary_label): 1.0 where the label is the code of ``positive``."""
     table, dictionary = _features(spark, tables_dir, "one_vs_rest_labels", LAYOUT_A, False)
-    code = dictionary.table.where((F.col("column_name") == LABEL) & (F.col("value") == positive)).select(
-        F.col("code").cast("double").alias("_positive"), F.lit(1).alias("_one")
-    )
-    # The lookup has at most one row; joined on a constant key, it is broadcast.
-    joined = table.select("id", "label", F.lit(1).alias("_one")).join(F.broadcast(code), "_one", "left")
-    return one_vs_rest_label(joined, F.col("_positive")).select(
+    code = dictionary.table.where((F.col("column_name") == LABEL) & (F.col("value") == positive)).agg(
+        F.max(F.col("code").cast("double"))
+    ).scalar()
+    return one_vs_rest_label(table.select("id", "label"), code).select(
         "id", "label", F.coalesce(F.col("binary_label"), F.lit(0.0)).alias("binary_label")
     )
 

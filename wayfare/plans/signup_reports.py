@@ -24,13 +24,12 @@ CAP = 1299
 def _with_total(df: DataFrame, value: str, total_name: str, partition: list[str] | None = None) -> DataFrame:
     """Add the sum of ``value`` over ``partition`` (the whole frame if None).
 
-    Used on already aggregated rows. A whole-frame total is computed as a
-    one-row aggregate and joined on a constant key (a broadcast of one row).
+    Used on already aggregated rows. A whole-frame total is a scalar
+    subquery: computed once and handed to every task, with no join.
     """
     if partition:
         return df.withColumn(total_name, F.sum(value).over(Window.partitionBy(*partition)))
-    total = df.agg(F.sum(value).alias(total_name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    return df.withColumn(total_name, df.agg(F.sum(value)).scalar())
 
 
 # --- class counts ---------------------------------------------------------
@@ -264,11 +263,9 @@ def destination_facts_bookings(spark: SparkSession, tables_dir: str) -> DataFram
         F.coalesce(F.sum(F.when(F.col("language") == F.col("destination_language"), F.col("k"))), F.lit(0))
         .cast("long").alias("same_language"),
     )
-    total = per_lang.where(booked(F.col(LABEL))).agg(F.sum("k").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        per_dest.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one", "left")
-        .withColumn("share", F.when(F.coalesce(F.col("_total"), F.lit(0)) > 0, F.col("bookings") / F.col("_total")))
-        .drop("_one", "_total")
+    total = per_lang.where(booked(F.col(LABEL))).agg(F.sum("k")).scalar()
+    return per_dest.withColumn(
+        "share", F.when(F.coalesce(total, F.lit(0)) > 0, F.col("bookings") / total)
     )
 
 
@@ -301,11 +298,8 @@ def category_drift_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def shares(df: DataFrame, name: str) -> DataFrame:
         counts = long_values(df, CATEGORY_FEATURES).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
-        total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-        return (
-            counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-            .select("column_name", "value", (F.col("_k") / F.col("_n")).alias(name))
-        )
+        total = df.agg(F.count(F.lit(1))).scalar()
+        return counts.select("column_name", "value", (F.col("_k") / total).alias(name))
 
     a, b = shares(s, "share_signups"), shares(p, "share_prospects")
     joined = a.join(b, (a["column_name"] == b["column_name"]) & a["value"].eqNullSafe(b["value"]), "full_outer")
