@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.functions.dates import epoch_millis, month_index
+from wayfare.functions.dates import day_of_month, epoch_millis, month_index, weekday_index, years_since_1900
 from wayfare.functions.vectors import dense_array
 from wayfare.operators.dictionary import encode
 from wayfare.schema import CATEGORY_FEATURES, LABEL
@@ -49,6 +49,24 @@ LAYOUT_B = Layout(
 LAYOUT_PROSPECT = Layout("prospect", [f for f in LAYOUT_A.features if f != "first_booking_ms"])
 
 
+CALENDAR_PARTS = ("ms", "month", "year", "weekday", "day")
+
+
+def calendar_parts(column: str, prefix: str, parts=CALENDAR_PARTS) -> list[Column]:
+    """Calendar features of a date column, named ``<prefix>_<part>``: epoch
+    milliseconds (double), 0-based month, years since 1900, weekday with
+    Sunday = 0 and day of month. A null date gives nulls."""
+    c = F.col(column)
+    exprs = {
+        "ms": epoch_millis(c),
+        "month": month_index(c).cast("int"),
+        "year": years_since_1900(c).cast("int"),
+        "weekday": weekday_index(c).cast("int"),
+        "day": day_of_month(c).cast("int"),
+    }
+    return [exprs[p].alias(f"{prefix}_{p}") for p in parts]
+
+
 def _base_features() -> dict[str, Column]:
     return {
         "account_created_ms": epoch_millis(F.col("date_account_created")),

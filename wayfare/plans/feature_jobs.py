@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.functions.dates import day_of_month, epoch_millis, month_index, weekday_index, years_since_1900
 from wayfare.operators.cleaning import clean, exclude_labels
 from wayfare.operators.dictionary import decode, encode
 from wayfare.operators.features import (
@@ -13,6 +12,7 @@ from wayfare.operators.features import (
     LAYOUT_B,
     apply_bounds,
     assemble,
+    calendar_parts,
     feature_table,
     fit_bounds,
     one_vs_rest_label,
@@ -55,16 +55,6 @@ def decode_codes(codes: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _date_parts(c: Column, prefix: str) -> list[Column]:
-    return [
-        epoch_millis(c).alias(f"{prefix}_ms"),
-        month_index(c).cast("int").alias(f"{prefix}_month"),
-        years_since_1900(c).cast("int").alias(f"{prefix}_year"),
-        weekday_index(c).cast("int").alias(f"{prefix}_weekday"),
-        day_of_month(c).cast("int").alias(f"{prefix}_day"),
-    ]
-
-
 DATE_FEATURES_SQL = """
 SELECT id,
   CAST(epoch_ms(CAST(date_account_created AS TIMESTAMP)) AS DOUBLE) AS created_ms,
@@ -85,9 +75,7 @@ def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Epoch ms, 0-based month, years since 1900, weekday (Sunday = 0) and day
     of month of both sign-up dates."""
     raw = signups(spark, tables_dir)
-    return raw.select(
-        "id", *_date_parts(F.col("date_account_created"), "created"), *_date_parts(F.col("date_first_booking"), "booking")
-    )
+    return raw.select("id", *calendar_parts("date_account_created", "created"), *calendar_parts("date_first_booking", "booking"))
 
 
 def _layout_a_sql() -> str:
