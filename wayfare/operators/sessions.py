@@ -99,18 +99,52 @@ def visits(
     ts: str = "logged_at",
     gap_seconds: int = GAP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
+    secs: str = "secs_elapsed",
 ) -> DataFrame:
     """Visits of each user: a new visit starts after more than ``gap_seconds``
     without a row. (key, visit_start, visit_end = last row + gap, rows,
-    total_secs). Rows without a key are left out."""
-    points = row_intervals(log.where(F.col(key).isNotNull()), key, ts)
-    merged = merge_intervals(points, key, gap_seconds, bucket_seconds)
-    return merged.select(
-        key,
-        "visit_start",
-        (F.col("visit_last") + F.make_interval(secs=F.lit(gap_seconds))).alias("visit_end"),
-        "rows",
-        "total_secs",
+    total_secs). Rows without a key are left out.
+
+    Rows are points in time, so the latest time reached before a bucket is
+    the previous bucket's last row: one per-bucket summary (one row per user
+    and hour) carries both that and the visit still open, and the log is
+    windowed once per (user, bucket).
+    """
+    gap = float(gap_seconds)
+    rows = log.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(ts).alias("_t"), F.col(secs).cast("double").alias("_secs"),
+    ).withColumn("_b", F.floor(_secs(F.col("_t")) / bucket_seconds))
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket)).withColumn(
+        "_inner", F.coalesce(_secs(F.col("_t")) - _secs(F.col("_prev")) > gap, F.lit(False))
+    )
+    across = Window.partitionBy("_k").orderBy("_b")
+    summary = (
+        rows.groupBy("_k", "_b").agg(
+            F.min("_t").alias("_min"), F.max("_t").alias("_max"),
+            F.max(F.when(F.col("_inner"), F.col("_t"))).alias("_last_inner"),
+        )
+        .withColumn("_before", F.lag("_max").over(across))
+        .withColumn("_new", F.col("_before").isNull() | (_secs(F.col("_min")) - _secs(F.col("_before")) > gap))
+        .withColumn("_open", F.coalesce(F.col("_last_inner"), F.when(F.col("_new"), F.col("_min"))))
+        .withColumn("_open_end", F.last("_open", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_carry", F.lag("_open_end").over(across))
+        .select("_k", "_b", "_new", "_carry")
+    )
+    tagged = rows.join(summary, ["_k", "_b"]).withColumn(
+        "_flag", F.col("_inner") | (F.col("_prev").isNull() & F.col("_new"))
+    )
+    start_w = Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_flag").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    tagged = tagged.withColumn(
+        "_visit",
+        F.coalesce(F.last(F.when(F.col("_flag"), F.col("_t")), ignorenulls=True).over(start_w), F.col("_carry")),
+    )
+    return tagged.groupBy(F.col("_k").alias(key), F.col("_visit").alias("visit_start")).agg(
+        (F.max("_t") + F.make_interval(secs=F.lit(gap_seconds))).alias("visit_end"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("_secs").alias("total_secs"),
     )
 
 
