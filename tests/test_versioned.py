@@ -29,3 +29,18 @@ def test_a_version_written_again_replaces_itself(spark):
     table.upsert(spark.createDataFrame([("b", 2)], "k string, v int"), version=1)
     table.upsert(spark.createDataFrame([("b", 2)], "k string, v int"), version=1)
     assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 2)]
+
+
+def test_update_log_keeps_the_newest_update_per_key(spark):
+    from wayfare.sources.versioned import UpdateLog
+
+    path = tempfile.mkdtemp(prefix="wayfare-log-")
+    schema = spark.createDataFrame([], "k string, v int").schema
+    log = UpdateLog(spark, f"{path}/t", ["k"], schema)
+    assert log.read().count() == 0
+    log.write(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int"), 0)
+    log.write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
+    log.write(spark.createDataFrame([("a", 5)], "k string, v int"), 1)
+    log.write(spark.createDataFrame([("b", 7), ("b", 7)], "k string, v int"), 2)
+    got = sorted(map(tuple, log.read().collect()), key=repr)
+    assert got == sorted([("a", 5), ("b", 7), (None, 3)], key=repr)

@@ -95,3 +95,40 @@ class VersionedTable:
         base = self.read(before=version)
         kept = base.join(remove, null_safe_key_match(base, remove, self.key), "left_anti")
         return self.commit(kept.unionByName(add.select(*base.columns)), version)
+
+
+class UpdateLog:
+    """A keyed table kept as one folder of updated rows per batch.
+
+    Writing costs only the batch: ``write(rows, batch_id)`` stores the rows
+    under ``batch_id=<n>`` (a replayed batch overwrites its own folder).
+    Reading resolves each key to its row from the newest batch, one
+    aggregation in which a key contributes at most one row per batch. Suited
+    to sinks whose every update carries the key's full current values, as a
+    streaming aggregation in update mode emits.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.dropDuplicates(self.key).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
+            "overwrite"
+        ).parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        fs, jpath = _fs(self.spark, self.path)
+        if not fs.exists(jpath):
+            return self.spark.createDataFrame([], self.schema)
+        stored = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        updates = self.spark.read.schema(stored).parquet(self.path)
+        values = [f.name for f in self.schema.fields if f.name not in self.key]
+        newest = updates.groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
+        )
+        return newest.select(*[F.col(k) for k in self.key], *[F.col(f"_row.{v}").alias(v) for v in values]).select(
+            *[f.name for f in self.schema.fields]
+        )

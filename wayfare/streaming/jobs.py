@@ -3,8 +3,10 @@
 Each job has a general form taking a source path and an output folder, and
 a form taking a table folder that streams that folder's table into the
 shared job folder. Sinks are written per micro-batch under the batch id
-(folders ``batch_id=<n>`` or table snapshots ``v=<n>``), so a batch that is
-replayed after a failure overwrites its own output instead of adding to it.
+(folders ``batch_id=<n>``, or table snapshots ``v=<n>`` for visits), so a
+batch that is replayed after a failure overwrites its own output instead of
+adding to it. Keyed sinks fed by update-mode aggregations keep only each
+batch's updated rows; the newest update of a key wins when read.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from wayfare.plans.scoring import PREDICTION_SCHEMA, ProspectScorer, model_dir,
 from wayfare.schema import LABEL, PROSPECT_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import job_dir
 from wayfare.sources.tables import table_path
-from wayfare.sources.versioned import VersionedTable
+from wayfare.sources.versioned import UpdateLog, VersionedTable
 from wayfare.streaming.runner import file_stream, read_batches, run_batches
 
 # Event-time allowance for late log rows: rows arrive up to 20 days after
@@ -63,8 +65,8 @@ def class_count_stream(spark: SparkSession, source: str, out: str, max_files: in
     """Running clean-row counts per class, upserted into ``<out>/counts``."""
     stream = clean(file_stream(spark, source, SIGNUP_SCHEMA, max_files))
     counts = stream.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"))
-    table = VersionedTable(spark, f"{out}/counts", [LABEL], COUNT_SCHEMA)
-    run_batches(counts, lambda b, i: table.upsert(b, version=i), f"{out}/_checkpoint", "update")
+    table = UpdateLog(spark, f"{out}/counts", [LABEL], COUNT_SCHEMA)
+    run_batches(counts, lambda b, i: table.write(b, i), f"{out}/_checkpoint", "update")
     return table.read()
 
 
@@ -88,10 +90,10 @@ def hourly_count_stream(
     ``allowance`` of the newest event time, upserted into ``<out>/hourly``."""
     log = file_stream(spark, source, SESSION_SCHEMA, max_files).withWatermark("logged_at", allowance)
     counts = log.groupBy(F.window("logged_at", "1 hour"), "device_type").agg(F.count(F.lit(1)).alias("rows"))
-    table = VersionedTable(spark, f"{out}/hourly", ["window_start", "device_type"], HOURLY_SCHEMA)
+    table = UpdateLog(spark, f"{out}/hourly", ["window_start", "device_type"], HOURLY_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select(F.col("window.start").alias("window_start"), "device_type", "rows"), version=batch_id)
+        table.write(batch.select(F.col("window.start").alias("window_start"), "device_type", "rows"), batch_id)
 
     run_batches(counts, write, f"{out}/_checkpoint", "update")
     return table.read()
@@ -143,8 +145,8 @@ def user_activity_stream(spark: SparkSession, source: str, out: str, max_files:
         F.count(F.lit(1)).alias("rows"), F.sum("secs_elapsed").alias("total_secs"),
         F.min("logged_at").alias("first_logged"), F.max("logged_at").alias("last_logged"),
     )
-    table = VersionedTable(spark, f"{out}/activity", ["user_id"], ACTIVITY_SCHEMA)
-    run_batches(totals, lambda b, i: table.upsert(b, version=i), f"{out}/_checkpoint", "update")
+    table = UpdateLog(spark, f"{out}/activity", ["user_id"], ACTIVITY_SCHEMA)
+    run_batches(totals, lambda b, i: table.write(b, i), f"{out}/_checkpoint", "update")
     return table.read()
 
 
@@ -211,9 +213,9 @@ def prospect_score_stream(spark: SparkSession, source: str, out: str, saved_mode
     """Score arriving prospects with the saved model (loaded once) and upsert
     one prediction per id into ``<out>/predictions``."""
     scorer = ProspectScorer(spark, saved_model)
-    table = VersionedTable(spark, f"{out}/predictions", ["id"], PREDICTION_SCHEMA)
+    table = UpdateLog(spark, f"{out}/predictions", ["id"], PREDICTION_SCHEMA)
     stream = file_stream(spark, source, PROSPECT_SCHEMA, max_files)
-    run_batches(stream, lambda b, i: table.upsert(scorer.score(b), version=i), f"{out}/_checkpoint")
+    run_batches(stream, lambda b, i: table.write(scorer.score(b), i), f"{out}/_checkpoint")
     return table.read()
 
 
