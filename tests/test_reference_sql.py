@@ -88,6 +88,8 @@ ODD_CASES = [
     "signup_quality_report", "column_profile_signups", "ingest_signups", "cap_per_class", "merge_signup_batch",
     "sessions_per_user", "orphan_session_users", "session_windows", "hourly_session_counts",
     "column_profile_sessions", "session_activity_by_destination", "destination_facts_bookings",
+    "stream_clean_signups", "stream_class_counts", "stream_hourly_session_counts", "stream_dedupe_sessions",
+    "stream_sessions_per_user", "stream_session_windows", "rule_confusion_wide", "assemble_examples",
 ]
 
 

@@ -29,3 +29,13 @@ def test_pipeline_with_bounds_round_trip(spark):
     model.write().overwrite().save(path)
     got = sorted(tuple(r) for r in PipelineModel.load(path).transform(df).collect())
     assert got == [(0.0, 0.5), (0.5, 0.5), (1.0, 0.5)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from wayfare.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert "tree_destination" in jobs and "session_windows" in jobs and "stream_clean_signups" in jobs
+    assert "run_destination_model" not in jobs and "tree_destination_report" not in jobs
+    assert main(["class_counts_raw", sf001, "--show", "3"]) == 0
+    assert "country_destination" in capsys.readouterr().out

@@ -3,8 +3,9 @@
 Every job follows one plan: dictionary of the raw table -> cleaning (and
 optional NDF removal or per-class cap) -> feature layout -> optional min-max
 scaling -> keyed split -> fit -> score -> confusion counts and metrics. The
-reports (accuracy with micro precision, recall and F-score, rows per class)
-are returned with the confusion table and logged.
+reports (confusion counts, accuracy with micro precision, recall and
+F-score, rows per class) are written under the job folder's ``report/``,
+returned and logged.
 """
 
 from __future__ import annotations
@@ -44,9 +45,13 @@ class Report:
     extras: dict = field(default_factory=dict)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut a small result loose from the cached inputs it came from."""
-    return df.checkpoint(eager=True)
+def _materialise(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Cut a small result loose from the cached inputs it came from: write
+    it as a report table at ``path``, or checkpoint it when no path is given."""
+    if path is None:
+        return df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _fit(kind: str, ex: Examples, params: dict):
@@ -120,7 +125,9 @@ def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_d
     extras = {}
     if p.cap is not None:
         before = select_rows(raw, exclude_ndf=p.exclude_ndf)
-        extras["class_counts_before_cap"] = _materialise(before.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")))
+        extras["class_counts_before_cap"] = _materialise(
+            before.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")), f"{work_dir}/report/class_counts_before_cap"
+        )
     bounds_path = f"{work_dir}/bounds" if p.scale else None
     ex = build_examples(rows, dictionary, p.layout, scale=p.scale, weight=p.weight, seed=seed, bounds_path=bounds_path)
     try:
@@ -132,11 +139,12 @@ def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_d
         else:
             conf = confusion_long(scored, names)
         report = Report(
-            confusion=_materialise(conf),
-            metrics=_materialise(metrics(scored, ["side"] if p.score_train else None)),
+            confusion=_materialise(conf, f"{work_dir}/report/confusion"),
+            metrics=_materialise(metrics(scored, ["side"] if p.score_train else None), f"{work_dir}/report/metrics"),
             class_counts=_materialise(
                 ex.frame.groupBy("side", F.col("label").cast("int").alias("code")).count()
-                .join(names, "code", "left")
+                .join(names, "code", "left"),
+                f"{work_dir}/report/class_counts",
             ),
             extras=extras,
         )
