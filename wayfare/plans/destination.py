@@ -162,8 +162,8 @@ def run_destination_model(spark: SparkSession, tables_dir: str, job: str, preset
 
 def confusion_long_by_side(scored: DataFrame, names: DataFrame) -> DataFrame:
     """(split, actual, predicted, n) for both sides of the split."""
-    a = F.broadcast(names.select(F.col("code").alias("_a"), F.col("name").alias("actual")))
-    p = F.broadcast(names.select(F.col("code").alias("_p"), F.col("name").alias("predicted")))
+    a = names.select(F.col("code").alias("_a"), F.col("name").alias("actual"))
+    p = names.select(F.col("code").alias("_p"), F.col("name").alias("predicted"))
     counts = scored.groupBy(
         F.col("side").alias("split"),
         F.col("label").cast("int").alias("_a"),

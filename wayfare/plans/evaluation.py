@@ -42,8 +42,9 @@ def confusion_codes(predictions: DataFrame) -> DataFrame:
 def confusion_long(predictions: DataFrame, names: DataFrame) -> DataFrame:
     """(actual, predicted, n) with class names; ``names`` is (code, name)."""
     counts = confusion_codes(predictions)
-    a = F.broadcast(names.select(F.col("code").alias("actual_code"), F.col("name").alias("actual")))
-    p = F.broadcast(names.select(F.col("code").alias("predicted_code"), F.col("name").alias("predicted")))
+    # One row per class: Spark broadcasts it when its statistics show it is small.
+    a = names.select(F.col("code").alias("actual_code"), F.col("name").alias("actual"))
+    p = names.select(F.col("code").alias("predicted_code"), F.col("name").alias("predicted"))
     return counts.join(a, "actual_code", "left").join(p, "predicted_code", "left").select("actual", "predicted", "n")
 
 
