@@ -102,3 +102,14 @@ def test_preset_runs_on_a_csv_export(spark, sf001):
     report = dest.run_preset(spark, raw, "tree", f"{folder}/work")
     expected = with_side(clean(spark.read.parquet(f"{sf001}/signups.parquet"))).where("side = 'test'").count()
     assert sum(r.n for r in report.confusion.collect()) == expected
+
+
+def test_forest_feature_importance(spark, sf001):
+    from wayfare.operators.features import LAYOUT_A
+
+    rows = dest.forest_feature_importance(spark, sf001).collect()
+    assert sorted(r.feature for r in rows) == sorted(LAYOUT_A.features)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    ranked = sorted(rows, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ranked] == list(range(1, 15))
+    assert all(a.importance >= b.importance for a, b in zip(ranked, ranked[1:]))

@@ -132,6 +132,8 @@ def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_d
     ex = build_examples(rows, dictionary, p.layout, scale=p.scale, weight=p.weight, seed=seed, bounds_path=bounds_path)
     try:
         model = _fit(p.kind, ex, dict(p.params))
+        if hasattr(model, "featureImportances"):
+            extras["feature_importance"] = feature_importance(spark, model, p.layout.features)
         scored = _score(model, ex.frame if p.score_train else ex.test)
         names = dictionary.names()
         if p.score_train:
@@ -160,6 +162,15 @@ def run_destination_model(spark: SparkSession, tables_dir: str, job: str, preset
     return run_preset(spark, signups(spark, tables_dir), preset, job_dir(spark, job, tables_dir))
 
 
+def feature_importance(spark: SparkSession, model, features: list[str]) -> DataFrame:
+    """(feature, importance, rank) of a tree model; one row per layout
+    feature, importances summing to 1, rank 1 the most important."""
+    weights = model.featureImportances.toArray().tolist()
+    ordered = sorted(zip(features, weights), key=lambda fw: (-fw[1], features.index(fw[0])))
+    rows = [(f, float(w), i + 1) for i, (f, w) in enumerate(ordered)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
 def confusion_long_by_side(scored: DataFrame, names: DataFrame) -> DataFrame:
     """(split, actual, predicted, n) for both sides of the split."""
     a = names.select(F.col("code").alias("_a"), F.col("name").alias("actual"))
@@ -202,6 +213,12 @@ def forest_destination_scaled(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_destination_model(spark, tables_dir, "forest_destination_scaled", "forest_scaled").confusion
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which sign-up features drive the 64-tree destination forest: the
+    importance of each of the 14 layout-A features, ranked."""
+    return run_destination_model(spark, tables_dir, "forest_feature_importance", "forest").extras["feature_importance"]
+
+
 def logistic_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multinomial logistic regression, no intercept or penalty, 100 iterations."""
     return run_destination_model(spark, tables_dir, "logistic_destination", "logistic").confusion
