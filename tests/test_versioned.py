@@ -44,3 +44,19 @@ def test_update_log_keeps_the_newest_update_per_key(spark):
     log.write(spark.createDataFrame([("b", 7), ("b", 7)], "k string, v int"), 2)
     got = sorted(map(tuple, log.read().collect()), key=repr)
     assert got == sorted([("a", 5), ("b", 7), (None, 3)], key=repr)
+
+
+def test_update_log_tombstones_and_reads_as_of_a_batch(spark):
+    from wayfare.sources.versioned import UpdateLog
+
+    path = tempfile.mkdtemp(prefix="wayfare-log-")
+    schema = spark.createDataFrame([], "k string, v int").schema
+    log = UpdateLog(spark, f"{path}/t", ["k"], schema)
+    log.write(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int"), 0)
+    # Batch 1 replaces a and b by a merged a; b is removed, a is rewritten.
+    removed = spark.createDataFrame([("a",), ("b",)], "k string")
+    log.write(spark.createDataFrame([("a", 9)], "k string, v int"), 1, removed=removed)
+    assert sorted(map(tuple, log.read().collect())) == [("a", 9), ("c", 3)]
+    assert sorted(map(tuple, log.read(before=1).collect())) == [("a", 1), ("b", 2), ("c", 3)]
+    log.write(spark.createDataFrame([("b", 4)], "k string, v int"), 2)
+    assert sorted(map(tuple, log.read().collect())) == [("a", 9), ("b", 4), ("c", 3)]

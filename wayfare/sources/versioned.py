@@ -98,14 +98,16 @@ class VersionedTable:
 
 
 class UpdateLog:
-    """A keyed table kept as one folder of updated rows per batch.
-
-    Writing costs only the batch: ``write(rows, batch_id)`` stores the rows
-    under ``batch_id=<n>`` (a replayed batch overwrites its own folder).
-    Reading resolves each key to its row from the newest batch, one
-    aggregation in which a key contributes at most one row per batch. Suited
-    to sinks whose every update carries the key's full current values, as a
-    streaming aggregation in update mode emits.
+    """A keyed table kept as one folder of changed rows per batch.
+
+    Writing costs only the batch: ``write(rows, batch_id, removed)`` stores
+    the batch's new or changed rows, plus a tombstone for each key in
+    ``removed`` that the batch does not write again, under ``batch_id=<n>``
+    (a replayed batch overwrites its own folder). Reading resolves each key to
+    its record from the newest batch and drops keys whose newest record is a
+    tombstone; a key contributes at most one record per batch. Suited to sinks
+    whose every update carries the key's full current values, as a streaming
+    aggregation in update mode emits.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
@@ -114,21 +116,35 @@ class UpdateLog:
         self.key = list(key)
         self.schema = schema
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.dropDuplicates(self.key).select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/batch_id={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        out = rows.dropDuplicates(self.key).select(*cols, F.lit(False).alias("_deleted"))
+        if removed is not None:
+            gone = removed.select(*self.key).dropDuplicates()
+            gone = gone.join(out, null_safe_key_match(gone, out, self.key), "left_anti")
+            out = out.unionByName(
+                gone.select(
+                    *[F.col(f.name) if f.name in self.key else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in self.schema.fields],
+                    F.lit(True).alias("_deleted"),
+                )
+            )
+        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the end of the newest batch (before ``before`` if given)."""
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        updates = self.spark.read.schema(stored).parquet(self.path)
-        values = [f.name for f in self.schema.fields if f.name not in self.key]
-        newest = updates.groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
+        stored = T.StructType(
+            self.schema.fields
+            + [T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.LongType())]
         )
-        return newest.select(*[F.col(k) for k in self.key], *[F.col(f"_row.{v}").alias(v) for v in values]).select(
-            *[f.name for f in self.schema.fields]
+        updates = self.spark.read.schema(stored).parquet(self.path)
+        if before is not None:
+            updates = updates.where(F.col("batch_id") < before)
+        values = [f.name for f in self.schema.fields if f.name not in self.key] + ["_deleted"]
+        newest = updates.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+        return newest.where(~F.col("_row._deleted")).select(
+            *[F.col(f.name) if f.name in self.key else F.col(f"_row.{f.name}").alias(f.name) for f in self.schema.fields]
         )

@@ -3,10 +3,10 @@
 Each job has a general form taking a source path and an output folder, and
 a form taking a table folder that streams that folder's table into the
 shared job folder. Sinks are written per micro-batch under the batch id
-(folders ``batch_id=<n>``, or table snapshots ``v=<n>`` for visits), so a
-batch that is replayed after a failure overwrites its own output instead of
-adding to it. Keyed sinks fed by update-mode aggregations keep only each
-batch's updated rows; the newest update of a key wins when read.
+(folders ``batch_id=<n>``), so a batch that is replayed after a failure
+overwrites its own output instead of adding to it. Keyed sinks keep only
+each batch's changed rows and tombstones; the newest record of a key wins
+when read.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from wayfare.plans.scoring import PREDICTION_SCHEMA, ProspectScorer, model_dir,
 from wayfare.schema import LABEL, PROSPECT_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import job_dir
 from wayfare.sources.tables import table_path
-from wayfare.sources.versioned import UpdateLog, VersionedTable
+from wayfare.sources.versioned import UpdateLog
 from wayfare.streaming.runner import file_stream, read_batches, run_batches
 
 # Event-time allowance for late log rows: rows arrive up to 20 days after
@@ -165,16 +165,16 @@ VISIT_SCHEMA = T.StructType(
 def visit_stream(
     spark: SparkSession, source: str, out: str, max_files: int | None = None, gap_seconds: int = GAP_SECONDS
 ) -> DataFrame:
-    """Visits (30-minute gaps) kept in a versioned table ``<out>/visits``.
+    """Visits (30-minute gaps) kept as an update log ``<out>/visits``.
 
-    Each micro-batch is first cut into visits of its own rows; only stored
-    visits of the batch's users within one gap of the batch's time range
-    are read back and merged with them, so late rows of any age extend,
-    join or split nothing but the visits they touch. Returns
-    (user_id, visit_start, visit_end, rows, total_secs).
+    Stored visits of the batch's users within one gap of the batch's rows
+    are read back and merged with those rows; the batch writes only the
+    merged visits and tombstones for the stored visits they replace, so late
+    rows of any age extend or join nothing but the visits they touch.
+    Returns (user_id, visit_start, visit_end, rows, total_secs).
     """
     log = file_stream(spark, source, SESSION_SCHEMA, max_files).where(F.col("user_id").isNotNull())
-    table = VersionedTable(spark, f"{out}/visits", ["user_id", "visit_start"], VISIT_SCHEMA)
+    table = UpdateLog(spark, f"{out}/visits", ["user_id", "visit_start"], VISIT_SCHEMA)
     gap = F.make_interval(secs=F.lit(gap_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -189,7 +189,7 @@ def visit_stream(
             "rows", F.col("total_secs").alias("secs"),
         )
         merged = merge_intervals(stored.unionByName(row_intervals(batch)), "user_id", gap_seconds)
-        table.replace(near.select("user_id", "visit_start"), merged, version=batch_id)
+        table.write(merged, batch_id, removed=near.select("user_id", "visit_start"))
         near.unpersist()
         batch.unpersist()
 
