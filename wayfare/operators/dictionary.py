@@ -141,7 +141,9 @@ def encode(
     total = (sum(sizes.get(c, (0, 0))[0] for c in columns), sum(sizes.get(c, (0, 0))[1] for c in columns))
     if _fits_broadcast(total):
         maps = _lookup_maps(dictionary, columns)
-        lookup = maps.select(F.struct(*maps.columns)).scalar()
+        # The subquery is attached once as a column, then read per column.
+        with_lookup = df.select("*", maps.select(F.struct(*maps.columns)).scalar().alias("_lookup"))
+        lookup = F.col("_lookup")
         codes = []
         for c in columns:
             value = F.col(c).cast("string")
@@ -149,7 +151,7 @@ def encode(
                 F.try_element_at(lookup.getField(f"_map_{c}"), value)
             )
             codes.append(F.coalesce(code.cast("double"), F.lit(unseen)).alias(f"{c}{suffix}"))
-        return df.select(*[F.col(c) for c in df.columns], *codes)
+        return with_lookup.select(*[F.col(c) for c in df.columns], *codes)
     out = df
     for c in columns:
         side = dictionary.where(F.col("column_name") == c).select(

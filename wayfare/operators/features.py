@@ -139,11 +139,13 @@ def fit_bounds(df: DataFrame, features: list[str]) -> DataFrame:
 def apply_bounds(df: DataFrame, bounds: DataFrame, features: list[str]) -> DataFrame:
     """Scale each feature to (x - min) / (max - min); max = min gives 0.5.
 
-    ``bounds`` has one row per feature. It is folded into one struct that
-    reaches every task as a scalar subquery, so scaling is a projection.
+    ``bounds`` has one row per feature. It is folded into one map that
+    reaches every task as a scalar subquery (attached once as a column), so
+    scaling is a projection.
     """
     entries = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("min", "max"))))
-    b = bounds.where(F.col("feature").isin(features)).agg(entries).scalar()
+    with_bounds = df.select("*", bounds.where(F.col("feature").isin(features)).agg(entries).scalar().alias("_bounds"))
+    b = F.col("_bounds")
     out = []
     for c in df.columns:
         if c in features:
@@ -152,7 +154,7 @@ def apply_bounds(df: DataFrame, bounds: DataFrame, features: list[str]) -> DataF
             out.append(scaled.alias(c))
         else:
             out.append(F.col(c))
-    return df.select(*out)
+    return with_bounds.select(*out)
 
 
 def one_vs_rest_label(df: DataFrame, positive: Column, label: str = "label", out: str = "binary_label") -> DataFrame:

@@ -155,21 +155,27 @@ def value_profile(df: DataFrame) -> DataFrame:
     (exact, non-null) and min / max as text; timestamps as
     'yyyy-MM-dd HH:mm:ss' in the session zone, numbers in plain decimal form.
 
-    Two single-row aggregations: plain ones (nulls, min, max) and the exact
-    distinct counts (a scalar subquery), which Catalyst expands per column
-    and aggregates partially before the shuffle. Kept apart, neither drags
-    the other's columns through the expansion.
+    Two single-row aggregations, run side by side as scalar subqueries:
+    plain ones (nulls, min, max) and the exact distinct counts, which
+    Catalyst expands per column and aggregates partially before the shuffle.
+    Kept apart, neither drags the other's columns through the expansion.
     """
     fields = df.schema.fields
     plain = df.agg(
-        *[F.sum(F.col(f.name).isNull().cast("long")).alias(f"nulls{i}") for i, f in enumerate(fields)],
-        *[F.min(F.col(f.name)).alias(f"lo{i}") for i, f in enumerate(fields)],
-        *[F.max(F.col(f.name)).alias(f"hi{i}") for i, f in enumerate(fields)],
-    )
+        F.struct(
+            *[F.sum(F.col(f.name).isNull().cast("long")).alias(f"nulls{i}") for i, f in enumerate(fields)],
+            *[F.min(F.col(f.name)).alias(f"lo{i}") for i, f in enumerate(fields)],
+            *[F.max(F.col(f.name)).alias(f"hi{i}") for i, f in enumerate(fields)],
+        )
+    ).scalar()
     distinct = df.agg(
         F.struct(*[F.count_distinct(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)])
     ).scalar()
-    wide = plain.select("*", *[distinct.getField(f"d{i}").alias(f"d{i}") for i in range(len(fields))])
+    # Both aggregations are subqueries of one single-row projection, so Spark
+    # runs them side by side.
+    wide = df.sparkSession.range(1).select(plain.alias("_plain"), distinct.alias("_distinct")).select(
+        "_plain.*", "_distinct.*"
+    )
     rows = F.array(
         *[
             F.struct(

@@ -264,8 +264,10 @@ def destination_facts_bookings(spark: SparkSession, tables_dir: str) -> DataFram
         .cast("long").alias("same_language"),
     )
     total = per_lang.where(booked(F.col(LABEL))).agg(F.sum("k")).scalar()
-    return per_dest.withColumn(
-        "share", F.when(F.coalesce(total, F.lit(0)) > 0, F.col("bookings") / total)
+    return (
+        per_dest.withColumn("_total", total)
+        .withColumn("share", F.when(F.coalesce(F.col("_total"), F.lit(0)) > 0, F.col("bookings") / F.col("_total")))
+        .drop("_total")
     )
 
 
