@@ -3,9 +3,10 @@
 A dictionary is a DataFrame ``(column_name, value, code)``: per column every
 distinct raw value, null included, numbered from 0 with null first and then
 by ascending value (binary string order, i.e. Unicode code point order).
-Encoding replaces a value by its code (``-1`` when unseen) with a broadcast
-lookup or joins against the dictionary; values never pass through the Spark
-driver.
+Encoding replaces a value by its code (``-1`` when unseen) with a lookup
+value handed to every task, when the dictionary is under a checked size, or
+with joins against the dictionary otherwise; table rows never pass through
+the Spark driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dictionary side is broadcast to the encoding joins only below these
-# sizes; above them the join shuffles both sides instead.
+# Dictionaries are handed to every task (as a lookup value or a broadcast
+# join side) only below these sizes; above them the join shuffles instead.
 BROADCAST_MAX_ENTRIES = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
