@@ -60,3 +60,22 @@ def test_update_log_tombstones_and_reads_as_of_a_batch(spark):
     assert sorted(map(tuple, log.read(before=1).collect())) == [("a", 1), ("b", 2), ("c", 3)]
     log.write(spark.createDataFrame([("b", 4)], "k string, v int"), 2)
     assert sorted(map(tuple, log.read().collect())) == [("a", 9), ("b", 4), ("c", 3)]
+
+
+def test_bucketed_update_log_reads_only_the_keys_buckets(spark):
+    from wayfare.sources.versioned import UpdateLog
+
+    path = tempfile.mkdtemp(prefix="wayfare-log-")
+    schema = spark.createDataFrame([], "u string, t int, v int").schema
+    log = UpdateLog(spark, f"{path}/t", ["u", "t"], schema, bucket_by=["u"], buckets=8)
+    rows = [(f"user{i}", j, i * j) for i in range(40) for j in range(3)]
+    log.write(spark.createDataFrame(rows, schema), 0)
+    log.write(spark.createDataFrame([("user3", 1, 99)], schema), 1, removed=spark.createDataFrame([("user3", 2)], "u string, t int"))
+    whole = sorted(map(tuple, log.read().collect()))
+    expected = sorted([r for r in rows if r[:2] not in {("user3", 1), ("user3", 2)}] + [("user3", 1, 99)])
+    assert whole == expected
+    keys = spark.createDataFrame([("user3",), ("user7",)], "u string")
+    part = log.read(keys=keys)
+    got = sorted(tuple(r) for r in part.where("u in ('user3', 'user7')").collect())
+    assert got == sorted(r for r in expected if r[0] in ("user3", "user7"))
+    assert part.count() < len(expected)

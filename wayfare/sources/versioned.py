@@ -110,11 +110,24 @@ class UpdateLog:
     aggregation in update mode emits.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        schema: T.StructType,
+        bucket_by: list[str] | None = None,
+        buckets: int = 64,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.schema = schema
+        self.bucket_by = list(bucket_by) if bucket_by else None
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         cols = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
@@ -129,20 +142,32 @@ class UpdateLog:
                     F.lit(True).alias("_deleted"),
                 )
             )
-        out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of the end of the newest batch (before ``before`` if given)."""
+        target = f"{self.path}/batch_id={batch_id}"
+        if self.bucket_by:
+            out.withColumn("bucket", self._bucket()).write.partitionBy("bucket").mode("overwrite").parquet(target)
+        else:
+            out.write.mode("overwrite").parquet(target)
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as of the end of the newest batch (before ``before`` if given).
+
+        With ``bucket_by`` and ``keys`` (rows holding the ``bucket_by``
+        columns), only the buckets those keys hash to are read: the result
+        holds every row of those keys, and possibly rows of other keys that
+        share their buckets. The bucket list is at most ``buckets`` numbers.
+        """
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType(
-            self.schema.fields
-            + [T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.LongType())]
-        )
-        updates = self.spark.read.schema(stored).parquet(self.path)
+        extra = [T.StructField("_deleted", T.BooleanType()), T.StructField("batch_id", T.LongType())]
+        if self.bucket_by:
+            extra.append(T.StructField("bucket", T.IntegerType()))
+        updates = self.spark.read.schema(T.StructType(self.schema.fields + extra)).parquet(self.path)
         if before is not None:
             updates = updates.where(F.col("batch_id") < before)
+        if self.bucket_by and keys is not None:
+            wanted = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            updates = updates.where(F.col("bucket").isin(wanted))
         values = [f.name for f in self.schema.fields if f.name not in self.key] + ["_deleted"]
         newest = updates.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
         return newest.where(~F.col("_row._deleted")).select(

@@ -168,19 +168,20 @@ def visit_stream(
     """Visits (30-minute gaps) kept as an update log ``<out>/visits``.
 
     Stored visits of the batch's users within one gap of the batch's rows
-    are read back and merged with those rows; the batch writes only the
+    are read back (only the log's user buckets those users hash to) and
+    merged with those rows; the batch writes only the
     merged visits and tombstones for the stored visits they replace, so late
     rows of any age extend or join nothing but the visits they touch.
     Returns (user_id, visit_start, visit_end, rows, total_secs).
     """
     log = file_stream(spark, source, SESSION_SCHEMA, max_files).where(F.col("user_id").isNotNull())
-    table = UpdateLog(spark, f"{out}/visits", ["user_id", "visit_start"], VISIT_SCHEMA)
+    table = UpdateLog(spark, f"{out}/visits", ["user_id", "visit_start"], VISIT_SCHEMA, bucket_by=["user_id"])
     gap = F.make_interval(secs=F.lit(gap_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         touched = batch.groupBy("user_id").agg(F.min("logged_at").alias("_lo"), F.max("logged_at").alias("_hi"))
-        base = table.read(before=batch_id)
+        base = table.read(before=batch_id, keys=touched)
         near = base.join(touched, "user_id").where(
             (F.col("visit_start") - gap <= F.col("_hi")) & (F.col("visit_last") + gap >= F.col("_lo"))
         ).select(*[f.name for f in VISIT_SCHEMA.fields]).persist()
