@@ -87,3 +87,23 @@ def test_visit_plan_stays_in_the_jvm(spark):
     df = spark.createDataFrame(make_rows(), "user_id string, logged_at timestamp, secs_elapsed double")
     plan = visits(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_visits_with_one_user_holding_a_third_of_the_log(spark):
+    # Made-up log: 60,000 rows, one shared account holds a third of them.
+    rnd = random.Random(11)
+    base = dt.datetime(2014, 2, 1)
+    rows = []
+    t = base
+    for _ in range(20000):
+        rows.append(("shared", t, float(rnd.randint(0, 60))))
+        t += dt.timedelta(seconds=rnd.choice([0, 5, 60, 600, 1800, 1801, 7200]))
+    for u in range(4000):
+        t = base + dt.timedelta(hours=rnd.randint(0, 2000))
+        for _ in range(10):
+            rows.append((f"u{u}", t, None if rnd.random() < 0.2 else 1.0))
+            t += dt.timedelta(minutes=rnd.choice([1, 20, 30, 31, 240]))
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "user_id string, logged_at timestamp, secs_elapsed double").repartition(16)
+    got = {tuple(r) for r in visits(df).collect()}
+    assert got == brute_visits(rows)
