@@ -27,8 +27,6 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, grades: int, per_grade:
     """
 
     def fit(x: Hashed, y: np.ndarray, n: int) -> np.ndarray:
-        balance = 1 / (np.bincount(y, minlength=grades)[y] * len(set(y)))
-
         def cuts(gaps: np.ndarray) -> np.ndarray:
             return np.concatenate([[-np.inf], np.cumsum([gaps[0], *np.exp(gaps[1:])]), [np.inf]])
 
@@ -38,13 +36,13 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, grades: int, per_grade:
             upper, lower = (sigmoid(cuts(gaps)[y + k] - score) for k in (1, 0))
             # d log P(grade) / d cut, for the cut above and the one below.
             likely = np.maximum(upper - lower, 1e-9)
-            up, down = upper * (1 - upper) / likely * balance, lower * (1 - lower) / likely * balance
+            up, down = upper * (1 - upper) / likely / n, lower * (1 - lower) / likely / n
             cut = np.bincount(y, weights=-up, minlength=grades)[:-1] + np.bincount(y, weights=down, minlength=grades)[1:]
             tail = np.cumsum(cut[::-1])[::-1]
             weights = np.bincount(x.features, weights=(up - down)[x.docs] * x.values, minlength=2 * SIZE)
-            return np.concatenate([weights + 1e-6 * w, tail[:1], tail[1:] * np.exp(gaps[1:])])
+            return np.concatenate([weights + 1e-4 * np.sign(w), tail[:1], tail[1:] * np.exp(gaps[1:])])
 
-        p = descend(gradient, np.concatenate([np.zeros(2 * SIZE), [-1.0], np.zeros(grades - 2)]), 0.05, 100)
+        p = descend(gradient, np.concatenate([np.zeros(2 * SIZE), [-1.0], np.zeros(grades - 2)]), 0.2, 200)
         return np.concatenate([p[: 2 * SIZE], cuts(p[2 * SIZE :])[1:-1]])
 
     model = trained(sample(documents, ratings, "grade", per_grade), fit)

@@ -1,8 +1,10 @@
 """Hashed word and character n-gram features, and the bounded samples that classifiers train on.
 
-A text's features are the counts of its hashed lower-case words and of its
-hashed 4-byte character n-grams, each divided by the square root of how many
-there are. Scores are sums of weights over a whole text, so they are computed
+A text's features are the counts of its hashed lower-case words, with one
+feature for all words that repeat the word before them, and of its hashed 4-byte
+character n-grams. Counts are divided by a power of how many there are: the
+fourth root for words, so that a few telling ones still count in a long text,
+and the square root for n-grams. Scores are sums of weights over a whole text, so they are computed
 without building feature vectors.
 """
 
@@ -16,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.text import LOWER, Texts, texts_of, word_hashes, words_of
+from wayfare.llm.text import FOLDED, Texts, texts_of, word_hashes, words_of
 
-BITS = 18
+BITS = 16
 SIZE = 1 << BITS
+POWERS = (0.25, 0.5)
 
 
 class Hashed(NamedTuple):
@@ -32,8 +35,10 @@ class Hashed(NamedTuple):
 
 def _parts(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
     words = words_of(texts)
-    hashes = word_hashes(LOWER[texts.data], words.starts, words.ends)
-    parts = [((hashes >> np.uint64(64 - BITS)).astype(np.int64), words.docs)]
+    hashes = word_hashes(texts.data, words.starts, words.ends, FOLDED)
+    features = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    features[1:][(hashes[1:] == hashes[:-1]) & (words.docs[1:] == words.docs[:-1])] = 0
+    parts = [(features, words.docs)]
     data = texts.data.astype(np.uint32)
     if len(data) >= 4:
         grams = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
@@ -46,12 +51,13 @@ def _parts(texts: Texts) -> list[tuple[np.ndarray, np.ndarray]]:
 
 def hashed(texts: Texts) -> Hashed:
     """Distinct features of each text with their values."""
-    out = []
-    for features, docs in _parts(texts):
-        counts = np.bincount(docs, minlength=len(texts))
-        keys, n = np.unique(docs * (2 * SIZE) + features, return_counts=True)
-        docs = keys // (2 * SIZE)
-        out.append((keys % (2 * SIZE), docs, n / np.sqrt(counts[docs])))
+    out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for first, part in texts.slices():
+        for (features, docs), power in zip(_parts(part), POWERS):
+            counts = np.bincount(docs, minlength=len(part))
+            keys, n = np.unique(docs * (2 * SIZE) + features, return_counts=True)
+            docs = keys // (2 * SIZE)
+            out.append((keys % (2 * SIZE), first + docs, n / counts[docs] ** power))
     return Hashed(*(np.concatenate(x) for x in zip(*out)))
 
 
@@ -59,9 +65,9 @@ def scores(texts: Texts, weights: np.ndarray) -> np.ndarray:
     """Weighted feature sum of every text; 0 for an empty one."""
     out = np.zeros(len(texts))
     for first, part in texts.slices():
-        for features, docs in _parts(part):
+        for (features, docs), power in zip(_parts(part), POWERS):
             total = np.bincount(docs, weights=weights[features], minlength=len(part))
-            out[first : first + len(part)] += total / np.sqrt(np.maximum(np.bincount(docs, minlength=len(part)), 1))
+            out[first : first + len(part)] += total / np.maximum(np.bincount(docs, minlength=len(part)), 1) ** power
     return out
 
 

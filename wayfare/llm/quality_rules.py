@@ -41,9 +41,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 
         def gradient(w: np.ndarray) -> np.ndarray:
             error = np.where(held, 0, (sigmoid(score(w)) - y) * balance)
-            return np.bincount(x.features, weights=error[x.docs] * x.values, minlength=2 * SIZE) + 1e-6 * w
+            return np.bincount(x.features, weights=error[x.docs] * x.values, minlength=2 * SIZE) + 1e-4 * np.sign(w)
 
-        weights = descend(gradient, np.zeros(2 * SIZE), 0.05, 60)
+        weights = descend(gradient, np.zeros(2 * SIZE), 0.1, 100)
         found = score(weights)
 
         def calibration(p: np.ndarray) -> np.ndarray:

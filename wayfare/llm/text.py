@@ -7,6 +7,7 @@ A word is a run of bytes other than the space and the control characters
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,12 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
-#: Bytes hashed at a time: bounds the 8-byte temporaries.
-CHUNK = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes hashed at a time. Small temporaries are reused by the allocator; large ones cost page faults.
+CHUNK = 1 << 16
+_BASE = 0x9E3779B97F4A7C15
+#: One random 64-bit value per byte, and the same with A-Z as a-z.
+EXACT = np.random.default_rng(7).integers(1, 1 << 64, 256, dtype=np.uint64)
+FOLDED = EXACT[LOWER]
 
 
 class Texts(NamedTuple):
@@ -31,7 +35,7 @@ class Texts(NamedTuple):
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def slices(self, limit: int = 4 << 20) -> Iterator[tuple[int, Texts]]:
+    def slices(self, limit: int = 1 << 18) -> Iterator[tuple[int, Texts]]:
         """Runs of whole documents of about `limit` bytes, with the index of their first document."""
         first = 0
         while first < len(self):
@@ -76,7 +80,8 @@ def words_of(texts: Texts) -> Words:
     after = np.zeros(n, dtype=bool)
     after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    docs = np.searchsorted(texts.offsets, starts, side="right") - 1
+    counts = np.diff(np.searchsorted(starts, texts.offsets))
+    docs = np.repeat(np.arange(len(texts)), counts)
     return Words(starts, ends, docs)
 
 
@@ -87,25 +92,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    out = np.full(n, _BASE, dtype=np.uint64)
-    out[:1] = 1
+@cache
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each word's bytes, the same in every task."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
+    """A 64-bit polynomial hash of each word's bytes, the same in every task.
+
+    Words are differences of running sums; multiplying by the inverse power of
+    their first place makes the hash independent of where a word stands.
+    """
     out = np.empty(len(starts), dtype=np.uint64)
-    power = powers(int((ends - starts).max(initial=0)))
     first = 0
     while first < len(starts):
         last = max(first + 1, int(np.searchsorted(ends, starts[first] + CHUNK, side="right")))
-        lo, lengths = starts[first], ends[first:last] - starts[first:last]
-        begins = np.cumsum(lengths) - lengths
-        place = np.arange(int(lengths.sum())) - np.repeat(begins, lengths)
-        at = place + np.repeat(starts[first:last] - lo, lengths)
-        values = (data[lo : ends[last - 1]][at].astype(np.uint64) + np.uint64(1)) * power[place]
-        out[first:last] = np.add.reduceat(values, begins)
+        lo, hi = int(starts[first]), int(ends[last - 1])
+        size = max(CHUNK, 1 << (hi - lo).bit_length())
+        running = np.zeros(hi - lo + 1, dtype=np.uint64)
+        np.cumsum(values[data[lo:hi]] * _powers(_BASE, size)[: hi - lo], out=running[1:])
+        back = _powers(pow(_BASE, -1, 1 << 64), size)
+        begins = starts[first:last] - lo
+        out[first:last] = (running[ends[first:last] - lo] - running[begins]) * back[begins]
         first = last
     return mix(out)
 
@@ -120,12 +130,7 @@ def window_hashes(words: np.ndarray, docs: np.ndarray, size: int) -> tuple[np.nd
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     rolling = np.zeros(n, dtype=np.uint64)
     for k in range(size):
-        rolling *= _BASE
+        rolling *= np.uint64(_BASE)
         rolling += words[k : k + n]
     starts = np.flatnonzero(docs[:n] == docs[size - 1 :])
     return starts, mix(rolling[starts])
-
-
-def sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
-    """Sum of values per group number below n."""
-    return np.bincount(groups, weights=values, minlength=n)
