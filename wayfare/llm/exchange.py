@@ -44,6 +44,13 @@ def ordered(table: pa.Table) -> pa.StructArray:
     return row.take(pc.sort_indices(keys, sort_keys=[("id", "ascending"), ("text", "ascending")]))
 
 
+def firsts_of(keys: np.ndarray) -> np.ndarray:
+    """Where each distinct value of sorted keys begins, as a mask."""
+    first = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=first[1:])
+    return first
+
+
 def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins and ends in sorted 64-bit keys."""
     firsts = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64)
@@ -84,5 +91,3 @@ def beside(texts: DataFrame, answers: DataFrame, use: Callable, schema: str) ->
         return use(left["block"][0].as_py(), ordered(left), payloads)
 
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(read, schema)
-
-

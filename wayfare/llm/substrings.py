@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from wayfare.llm.exchange import ask, beside, block_count, bucket_bounds, in_blocks
-from wayfare.llm.text import Texts, Words, texts_of, window_hashes, word_hashes, words_of
+from wayfare.llm.exchange import ask, beside, block_count, bucket_bounds, firsts_of, in_blocks
+from wayfare.llm.text import Texts, Words, texts_of, window_hashes, window_starts, word_hashes, words_of
 
 _INTERVALS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
 
@@ -38,8 +38,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     texts = in_blocks(documents, blocks)
 
     def request(_: int, rows: pa.StructArray) -> list[tuple[int, bytes]]:
-        _, _, keys = _windows(texts_of(rows.field("text")), window)
-        keys = np.unique(keys)
+        keys = _keys(texts_of(rows.field("text")), window)
+        keys.sort()
+        keys = keys[firsts_of(keys)]
         bounds = bucket_bounds(keys, blocks)
         return [(k, keys[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
 
@@ -53,15 +54,16 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     def use(_: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         column = rows.field("text")
         source = texts_of(column)
-        words, starts, keys = _windows(source, window)
-        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        bounds = bucket_bounds(distinct, blocks)
-        sizes = [n for n in np.diff(bounds) if n]
+        keys = _keys(source, window)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = firsts_of(keys)
+        sizes = [n for n in np.diff(bucket_bounds(keys[first], blocks)) if n]
         bits = [np.unpackbits(np.frombuffer(p, np.uint8), count=n) for p, n in zip(payloads, sizes, strict=True)]
-        repeated = np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)[inverse]
-        again = np.ones(len(keys), dtype=bool)
-        again[first] = False
-        return _cut(rows, column, source, words, starts[repeated | again], window)
+        repeated = np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)
+        marked = np.empty(len(keys), dtype=bool)
+        marked[order] = ~first | repeated[np.cumsum(first) - 1]
+        return _without(rows, column, source, marked, window)
 
     out = StructType(
         [
@@ -78,38 +80,60 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     return found.select(*kept, *made)
 
 
-def _windows(texts: Texts, size: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    words = words_of(texts)
-    hashes = word_hashes(texts.data, words.starts, words.ends)
-    return words, *window_hashes(hashes, words.docs, size)
+def _keys(texts: Texts, size: int) -> np.ndarray:
+    """Hashes of all windows, in order."""
+    out = [np.zeros(0, np.uint64)]
+    for _, part in texts.slices():
+        words = words_of(part)
+        out.append(window_hashes(word_hashes(part.data, words.starts, words.ends), words.docs, size)[1])
+    return np.concatenate(out)
+
+
+def _without(rows: pa.StructArray, column: pa.Array, texts: Texts, marked: np.ndarray, size: int) -> pa.Table:
+    """The rows with every word cut that a marked window covers."""
+    done, pieces, lengths, spans, columns = 0, [], [0], [], []
+    for _, part in texts.slices():
+        words = words_of(part)
+        starts = window_starts(words.docs, size)
+        mine = starts[marked[done : done + len(starts)]]
+        done += len(starts)
+        data, *facts = _cut(part, words, mine, size)
+        pieces.append(data)
+        lengths[-1:] = [lengths[-1], *(lengths[-1] + facts.pop(0))]
+        spans.append(facts.pop(0))
+        columns.append(facts)
+    data = np.concatenate([*pieces, np.zeros(0, np.uint8)])
+    text = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.array(lengths, np.int64)), pa.py_buffer(data))
+    text = pc.if_else(column.is_valid(), text.cast(pa.string()), None)
+    n_words, n_removed, n_spans = (np.concatenate(x) for x in zip(*columns))
+    firsts, lasts = np.concatenate(spans, axis=1)
+    removed = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (firsts, lasts)], names=["first", "last"])
+    removed = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_spans)).astype(np.int32), removed)
+    return pa.table({"row": rows, "text": text, "n_words": n_words, "n_removed": n_removed, "removed": removed})
 
 
-def _cut(rows: pa.StructArray, column: pa.Array, texts: Texts, words: Words, starts: np.ndarray, size: int) -> pa.Table:
+def _cut(texts: Texts, words: Words, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """What is left of some texts: bytes, where each text ends, removed intervals, and counts per text."""
     n, count = len(texts), len(words.starts)
-    steps = np.zeros(count + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + size, -1)
+    n_words = np.bincount(words.docs, minlength=n)
+    if not len(starts):
+        none = np.zeros(n, np.int64)
+        return texts.data, texts.offsets[1:], np.zeros((2, 0), np.int64), n_words, none, none
+    steps = np.bincount(starts, minlength=count + 1) - np.bincount(starts + size, minlength=count + 1)
     gone = np.cumsum(steps[:-1]) > 0
-    # A removed word goes with the white space after it.
-    nexts = np.append(words.starts[1:], len(texts.data))[:count]
-    nexts = np.minimum(nexts, texts.offsets[1:][words.docs])
-    edges = np.zeros(len(texts.data) + 1, np.int64)
-    np.add.at(edges, words.starts[gone], 1)
-    np.add.at(edges, nexts[gone], -1)
-    kept = np.cumsum(edges[:-1]) == 0
-    offsets = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
-    text = pa.LargeStringArray.from_buffers(n, pa.py_buffer(offsets), pa.py_buffer(texts.data[kept]))
-    text = pc.if_else(column.is_valid(), text.cast(pa.string()), None)
     # Maximal runs of removed words, cut where a document ends.
-    before = np.append(False, gone[:-1] & (words.docs[1:] == words.docs[:-1]))[:count]
-    after = np.append(gone[1:] & (words.docs[1:] == words.docs[:-1]), False)[:count]
-    firsts, lasts = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after) + 1
-    base = np.searchsorted(words.docs, np.arange(n))
+    joined = gone[1:] & gone[:-1] & (words.docs[1:] == words.docs[:-1])
+    firsts = np.flatnonzero(gone & ~np.append(False, joined))
+    lasts = np.flatnonzero(gone & ~np.append(joined, False))
     owner = words.docs[firsts]
-    spans = pa.StructArray.from_arrays([pa.array((x - base[owner]).astype(np.int32)) for x in (firsts, lasts)], names=["first", "last"])
-    ends = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
-    counts = [np.bincount(words.docs, minlength=n), np.bincount(words.docs[gone], minlength=n)]
-    return pa.table({"row": rows, "text": text, "n_words": counts[0], "n_removed": counts[1], "removed": pa.ListArray.from_arrays(ends, spans)})
+    # A removed word goes with the white space after it.
+    ends = np.minimum(np.append(words.starts[1:], len(texts.data))[lasts], texts.offsets[1:][owner])
+    kept = np.ones(len(texts.data), dtype=bool)
+    for a, b in zip(words.starts[firsts].tolist(), ends.tolist()):
+        kept[a:b] = False
+    lengths = np.append(0, np.cumsum(kept))[texts.offsets[1:]]
+    spans = np.stack([firsts, lasts + 1]) - np.searchsorted(words.docs, owner)
+    return texts.data[kept], lengths, spans, n_words, np.bincount(words.docs[gone], minlength=n), np.bincount(owner, minlength=n)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -120,6 +120,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix(out)
 
 
+def window_starts(docs: np.ndarray, size: int) -> np.ndarray:
+    """First words of all windows of `size` consecutive words of one document."""
+    return np.flatnonzero(docs[: max(0, len(docs) - size + 1)] == docs[size - 1 :])
+
+
 def window_hashes(words: np.ndarray, docs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rabin-Karp hashes of every `size` consecutive words of one document.
 
@@ -132,5 +137,5 @@ def window_hashes(words: np.ndarray, docs: np.ndarray, size: int) -> tuple[np.nd
     for k in range(size):
         rolling *= np.uint64(_BASE)
         rolling += words[k : k + n]
-    starts = np.flatnonzero(docs[:n] == docs[size - 1 :])
+    starts = window_starts(docs, size)
     return starts, mix(rolling[starts])
