@@ -37,3 +37,14 @@ def test_dropout_decodes_losslessly(spark, sf001):
     assert sum(first[i].pieces != other[i].pieces for i, *_ in rows) > 50
     assert sum(r.n_pieces for r in first.values()) > sum(r.n_pieces for r in plain.values())
     assert encode_documents(table.limit(0), MODEL).count() == 0
+
+
+def test_both_agendas_agree():
+    pick = random.Random(8)
+    pieces = Pieces(MODEL, 0.3, seed=5)
+    for _ in range(300):
+        parts = pick.choices("▁thea in", k=30)
+        other = list(parts)
+        pieces._merge_short(parts, 77)
+        pieces._merge(other, 77)
+        assert parts == [x for x in other if x]

@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,17 @@ from sentencepiece import SentencePieceProcessor
 
 from wayfare.llm.text import Texts, texts_of
 
-#: No piece reaches across these, so they are cut apart and remembered.
-CHUNKS = re.compile(r" *[^ \n]+| +|\n")
+#: Texts are taken apart where no piece reaches across, and what a chunk gives is remembered.
+CHUNKS = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ \nA-Za-zÀ-ɏ]+| +|\n")
 SPACE = "▁"
 #: Stands for a space sign of the text itself, which no piece may hold.
 _LITERAL = "\0" + SPACE
 #: Chunks remembered per variant before starting afresh: bounds a task's memory.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
+#: Characters up to which a chunk's agenda is a plain list, which is faster than a heap there.
+SHORT = 40
+NEVER = float("inf")
+NONE = (NEVER, -1)
 
 
 class _Known(dict):
@@ -47,12 +53,15 @@ class _Known(dict):
 class Pieces:
     """Encoder and decoder for the pieces of a byte-pair model with byte fallback."""
 
-    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 4) -> None:
+    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 2) -> None:
         """dropout: share of candidate merges skipped. variants: ways to cut the same word."""
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in ids]
         self.pieces = {model.id_to_piece(i): (-model.get_score(i), i) for i in ids if not special[i]}
+        crossing = [p for p in self.pieces if CHUNKS.fullmatch(p.replace(SPACE, " ")) is None]
+        if crossing:
+            raise ValueError(f"pieces that mix letters with other signs are not supported: {crossing[:3]}")
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.written = [b"" if special[i] else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.bytes.items():
@@ -78,16 +87,47 @@ class Pieces:
         return b"".join(map(self.written.__getitem__, pieces))[1:]
 
     def cut(self, chunk: str, variant: int) -> bytes:
-        parts: list[str] = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in chunk]
-        n, key = len(parts), zlib.crc32(chunk.encode(), self.seed + variant)
-        after, before, get = list(range(1, n + 1)), list(range(-1, n - 1)), self.pieces.get
-        agenda = [(found[0], k, found[1], k + 1, both) for k in range(n - 1) if (found := get(both := parts[k] + parts[k + 1]))]
+        parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in chunk]
+        # The hash of a candidate depends on the chunk, where it begins, and what it merges to.
+        key = zlib.crc32(chunk.encode(), self.seed + variant) if self.skipped else None
+        (self._merge_short if len(parts) <= SHORT else self._merge)(parts, key)
+        out = array("i")
+        for part in parts:
+            if found := self.pieces.get(part):
+                out.append(found[1])
+            elif part:
+                out.extend([self.bytes[b] for b in (SPACE if part == _LITERAL else part).encode()])
+        return out.tobytes()
+
+    def _skips(self, key: int | None, place: int, score: float) -> bool:
+        return key is not None and ((key ^ int(score) * 0x9E3779B1) + place * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 24 & 0xFFFFFFFF < self.skipped
+
+    def _merge_short(self, parts: list[str], key: int | None) -> None:
+        """Merge with a plain list as the agenda; its cost grows with the square of the length."""
+        get = self.pieces.get
+        agenda = [get(a + b, NONE)[0] for a, b in pairwise(parts)]
+        places = list(range(len(parts)))
+        while agenda and (score := min(agenda)) < NEVER:
+            k = agenda.index(score)
+            if self._skips(key, places[k], score):
+                agenda[k] = NEVER
+                continue
+            parts[k] += parts.pop(k + 1)
+            del agenda[k], places[k + 1]
+            if k:
+                agenda[k - 1] = get(parts[k - 1] + parts[k], NONE)[0]
+            if k < len(agenda):
+                agenda[k] = get(parts[k] + parts[k + 1], NONE)[0]
+
+    def _merge(self, parts: list[str], key: int | None) -> None:
+        """Merge with a heap as the agenda; parts merged into the one before them become empty."""
+        n, get = len(parts), self.pieces.get
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        agenda = [(found[0], k, k + 1, both) for k in range(n - 1) if (found := get(both := parts[k] + parts[k + 1]))]
         heapify(agenda)
         while agenda:
-            _, left, piece, right, both = heappop(agenda)
-            if after[left] != right or parts[left] + parts[right] != both:
-                continue
-            if self.skipped and (((key ^ piece * 0x9E3779B1) + left * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 24) & 0xFFFFFFFF < self.skipped:
+            score, left, right, both = heappop(agenda)
+            if after[left] != right or parts[left] + parts[right] != both or self._skips(key, left, score):
                 continue
             parts[left], parts[right] = both, ""
             after[left] = last = after[right]
@@ -95,16 +135,9 @@ class Pieces:
             if last < n:
                 before[last] = left
                 if found := get(more := both + parts[last]):
-                    heappush(agenda, (found[0], left, found[1], last, more))
+                    heappush(agenda, (found[0], left, last, more))
             if (first := before[left]) >= 0 and (found := get(more := parts[first] + both)):
-                heappush(agenda, (found[0], first, found[1], left, more))
-        out: list[int] = []
-        for part in filter(None, parts):
-            if found := get(part):
-                out.append(found[1])
-            else:
-                out += [self.bytes[b] for b in part.removeprefix("\0" if part == _LITERAL else "").encode()]
-        return np.array(out, np.int32).tobytes()
+                heappush(agenda, (found[0], first, left, more))
 
 
 def encoded(text: Column, pieces: Pieces) -> Column:
