@@ -68,19 +68,37 @@ def ask(texts: DataFrame, request: Callable, answer: Callable) -> DataFrame:
     Args:
         texts: from in_blocks.
         request: (block number, rows by doc_id) -> [(bucket, payload)].
-        answer: (payloads by block) -> one payload for each of them.
+        answer: see answered.
     """
 
     def send(table: pa.Table) -> pa.Table:
         block = table["block"][0].as_py()
         return packed(block, request(block, ordered(table)))
 
+    return answered(texts.groupBy("block").applyInArrow(send, PACKED), answer)
+
+
+def answered(requests: DataFrame, answer: Callable) -> DataFrame:
+    """Call answer(payloads of one bucket by block) -> one payload for each of them."""
+
     def reply(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         payload = pa.array(answer([x.as_buffer() for x in table["payload"]]), pa.binary())
         return table.set_column(2, "payload", payload)
 
-    return texts.groupBy("block").applyInArrow(send, PACKED).groupBy("bucket").applyInArrow(reply, PACKED)
+    return requests.groupBy("bucket").applyInArrow(reply, PACKED)
+
+
+def joined(*arrays: np.ndarray) -> bytes:
+    """Some arrays as one payload."""
+    return b"".join([np.array([x.nbytes for x in arrays], np.int64).tobytes(), *(x.tobytes() for x in arrays)])
+
+
+def parted(payload: pa.Buffer, *types: type) -> list[np.ndarray]:
+    """The arrays of a payload made by joined."""
+    sizes = np.frombuffer(payload, np.int64, len(types))
+    ends = np.cumsum(sizes) + 8 * len(types)
+    return [np.frombuffer(payload, t, n // np.dtype(t).itemsize, end - n) for t, n, end in zip(types, sizes.tolist(), ends.tolist())]
 
 
 def beside(texts: DataFrame, answers: DataFrame, use: Callable, schema: str) -> DataFrame:
