@@ -27,6 +27,9 @@ def block_count(documents: DataFrame) -> int:
 
 def in_blocks(documents: DataFrame, blocks: int) -> DataFrame:
     """(block, row): whole rows dealt into blocks that follow the order of doc_id, nulls last."""
+    # Blocks need arrays of many megabytes again and again. Keep their memory in the task's process.
+    kept = str(1 << 30)
+    documents.sparkSession.sparkContext.environment |= {"NUMPY_MADVISE_HUGEPAGE": "0", "MALLOC_MMAP_THRESHOLD_": kept, "MALLOC_TRIM_THRESHOLD_": kept}
     points = [k / blocks for k in range(1, blocks)]
     bounds = documents.agg(F.percentile_approx("doc_id", points, 10 * blocks)).first()[0] or []
     splits = [-float("inf"), *sorted({float(x) for x in bounds}), float("inf")]

@@ -2,9 +2,9 @@
 
 Every word has a restaurant for what follows it. A customer is an occurrence,
 and a dish a word. New tables send a customer to the one parent restaurant that
-all contexts share, whose own new tables draw on a uniform base. Gibbs sweeps
-seat all customers anew, given the tables of the sweep before, and predictive
-probabilities are averaged over sweeps.
+all contexts share, whose own new tables draw on a uniform base. In several
+chains, Gibbs sweeps seat all customers anew, given the tables of the sweep
+before, and predictive probabilities are averaged over chains and sweeps.
 
 Texts stay in blocks. Counts of words and pairs, and sums of tables, are
 exchanged between blocks and buckets of the key space. The random draws of a
@@ -96,14 +96,31 @@ def summed(keys: list[np.ndarray], *values: list[np.ndarray]) -> list[np.ndarray
     return [place, *(np.bincount(place, weights=np.concatenate(v)).astype(np.int64) for v in values)]
 
 
-def score_texts(documents: DataFrame, discount: float = 0.75, strength: float = 20.0, sweeps: int = 2) -> DataFrame:
+def short(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts in a byte each, and those of 255 and more in full."""
+    return np.minimum(counts, 255).astype(np.uint8), counts[counts >= 255].astype(np.int64)
+
+
+def counts_of(payload: pa.Buffer, *types: type | None) -> list[np.ndarray]:
+    """Arrays of a payload; None stands for counts written by short."""
+    arrays, out = iter(parted(payload, *(t for x in types for t in ([x] if x else [np.uint8, np.int64])))), []
+    for x in types:
+        out.append(next(arrays))
+        if x is None:
+            out[-1] = out[-1].astype(np.int64)
+            out[-1][out[-1] == 255] = next(arrays)
+    return out
+
+
+def score_texts(documents: DataFrame, discount: float = 0.75, strength: float = 20.0, chains: int = 2, sweeps: int = 1) -> DataFrame:
     """Log10 probability of every text under the model and under add-one word counts.
 
     Args:
         documents: doc_id, text and held_out, whether the model must not learn
             from the row; other columns are ignored.
         discount, strength: of all restaurants.
-        sweeps: Gibbs sweeps, all of which enter the average.
+        chains, sweeps: independent samplers, and Gibbs sweeps of each. Another
+            sweep reads the texts once more.
 
     Returns the columns of SCORES. Words are compared with A-Z as a-z; a null
     text is empty and has one token, its end. Rows without doc_id are scored
@@ -119,12 +136,12 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         learn = ~rows.field("held_out").to_numpy(zero_copy_only=False)[tokens.docs]
         out = [tokens.words, np.bincount(tokens.word[learn], minlength=len(tokens.words)), tokens.pairs, np.bincount(tokens.pair[learn], minlength=len(tokens.pairs))]
         cuts = [bucket_bounds(x, blocks) for x in (tokens.words, tokens.pairs)]
-        parts = [[x.astype(np.uint32 if k % 2 else np.uint64)[a:b] for a, b in zip(cuts[k // 2], cuts[k // 2][1:])] for k, x in enumerate(out)]
-        return [(k, joined(*arrays)) for k, arrays in enumerate(zip(*parts))]
+        parts = [[x[a:b] for a, b in zip(cuts[k // 2], cuts[k // 2][1:])] for k, x in enumerate(out)]
+        return [(k, joined(words, *short(c), pairs, *short(n))) for k, (words, c, pairs, n) in enumerate(zip(*parts))]
 
     def counted(payloads: list[pa.Buffer]) -> list[bytes]:
         """All counts, whether a block is the first to hold a pair, and the tokens and distinct words learned."""
-        words, word_counts, pairs, pair_counts = zip(*(parted(p, np.uint64, np.uint32, np.uint64, np.uint32) for p in payloads))
+        words, word_counts, pairs, pair_counts = zip(*(counts_of(p, np.uint64, None, np.uint64, None) for p in payloads))
         word, c = summed(words, word_counts)
         pair, n = summed(pairs, pair_counts)
         first = np.zeros(len(pair), bool)
@@ -133,8 +150,8 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         first[at] = True
         totals = np.array([c.sum(), (c > 0).sum()])
         a, b = (np.cumsum([len(x) for x in lists])[:-1] for lists in (words, pairs))
-        parts = np.split(c[word].astype(np.uint32), a), np.split(n[pair].astype(np.uint32), b), np.split(first, b)
-        return [joined(totals, *x) for x in zip(*parts)]
+        parts = np.split(c[word], a), np.split(n[pair], b), np.split(first, b)
+        return [joined(totals, *short(c), *short(n), np.packbits(owned)) for c, n, owned in zip(*parts)]
 
     class State(NamedTuple):
         """What a block knows after some exchanges; see `known`."""
@@ -145,48 +162,56 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         counts: np.ndarray
         owned: np.ndarray
         chances: list[np.ndarray]
-        tables: np.ndarray
+        seats: list[np.ndarray]
 
     def known(rows: pa.StructArray, payloads: list[pa.Buffer]) -> State:
         """Replay the sweeps so far: the pairs' probabilities after each, and their tables in the next."""
         tokens = tokens_of(texts_of(rows.field("text")))
-        totals, c, n, owned = zip(*(parted(p, np.int64, np.uint32, np.uint32, bool) for p in payloads[:blocks]))
+        totals, c, n, owned = zip(*(counts_of(p, np.int64, None, None, np.uint8) for p in payloads[:blocks]))
         total, words = np.sum(totals, axis=0).tolist()
-        c, n, owned = np.concatenate(c).astype(np.int64), np.concatenate(n).astype(np.int64), np.concatenate(owned)
+        owned = np.concatenate([np.unpackbits(x, count=len(y)) for x, y in zip(owned, n)])
+        c, n = np.concatenate(c), np.concatenate(n)
         before, word = tokens.ends_of_pairs()
         # The first sweep draws on plain counts and assumes tables for most customers of rare words.
-        parent, tables = (c + 1) / (total + words + 1), c**0.8
-        chances = []
+        parents, tables = [(c + 1) / (total + words + 1)] * chains, [c**0.8] * chains
+        chances, seats = [], []
         for sweep in range(len(payloads) // blocks):
             if sweep:
-                sums, k, t, tables = zip(*(parted(p, np.int64, np.int64, np.int64, np.int64) for p in payloads[sweep * blocks : (sweep + 1) * blocks]))
-                (customers, all_tables), k, t, tables = np.sum(sums, axis=0).tolist(), *(np.concatenate(x) for x in (k, t, tables))
-                parent = (k - discount * t + (strength + discount * all_tables) / (words + 1)) / (strength + customers)
-                own = np.maximum(n - discount * seats, 0)
-                chances.append((own + (strength + discount * tables[before]) * parent[word]) / (strength + c[before]))
-            seats = seated(n, (strength + discount * tables[before]) * parent[word], discount, tokens.pairs, sweep)
+                sums, *found = zip(*(parted(p, np.int64, *[np.int32] * 3 * chains) for p in payloads[sweep * blocks : (sweep + 1) * blocks]))
+                sums, found = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found]
+                for chain, (customers, all_tables) in enumerate(sums):
+                    k, t, tables[chain] = found[3 * chain : 3 * chain + 3]
+                    parents[chain] = (k - discount * t + (strength + discount * all_tables) / (words + 1)) / (strength + customers)
+                    own = np.maximum(n - discount * seats[chain], 0)
+                    chances.append((own + (strength + discount * tables[chain][before]) * parents[chain][word]) / (strength + c[before]))
+            if sweep < sweeps:
+                new = [(strength + discount * tables[k][before]) * parents[k][word] for k in range(chains)]
+                seats = [seated(n, new[k], discount, tokens.pairs, sweep * chains + k) for k in range(chains)]
         return State(tokens, total, words, c, owned, chances, seats)
 
     def seat(block: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         """Send the tables of the pairs that this block holds first: by dish and by restaurant."""
         state = known(rows, payloads)
         before, word = state.tokens.ends_of_pairs()
-        tables = np.where(state.owned, state.tables, 0)
         words = state.tokens.words
-        sums = [np.bincount(x, weights=tables, minlength=len(words)).astype(np.int64) for x in (word, before)]
+        sums = [np.bincount(x, weights=tables * state.owned, minlength=len(words)).astype(np.int32) for tables in state.seats for x in (word, before)]
         cuts = bucket_bounds(words, blocks)
         return packed(block, [(k, joined(words[a:b], *(x[a:b] for x in sums))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
     def shared(payloads: list[pa.Buffer]) -> list[bytes]:
         """Seat the parent's customers; answer with its customers and tables per dish, and tables per context."""
-        words, k, t = zip(*(parted(p, np.uint64, np.int64, np.int64) for p in payloads))
-        place, customers, tables = summed(words, k, t)
-        keys = np.empty(len(customers), np.uint64)
+        words, *sums = zip(*(parted(p, np.uint64, *[np.int32] * 2 * chains) for p in payloads))
+        place, *sums = summed(words, *sums)
+        keys = np.empty(len(sums[0]), np.uint64)
         keys[place] = np.concatenate(words)
-        parent = seated(customers, np.full(len(keys), discount), discount, keys, 0)
-        sums = np.array([customers.sum(), parent.sum()])
+        totals, out = [], []
+        for chain in range(chains):
+            customers, tables = sums[2 * chain : 2 * chain + 2]
+            parent = seated(customers, np.full(len(keys), discount), discount, keys, chain)
+            totals += [customers.sum(), parent.sum()]
+            out += [customers, parent, tables]
         ends = np.cumsum([len(x) for x in words])[:-1]
-        return [joined(sums, *x) for x in zip(*(np.split(x[place], ends) for x in (customers, parent, tables)))]
+        return [joined(np.array(totals), *x) for x in zip(*(np.split(x[place].astype(np.int32), ends) for x in out))]
 
     def score(_: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         state = known(rows, payloads)
