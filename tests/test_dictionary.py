@@ -59,14 +59,11 @@ def test_decode_inverts_encode(spark, values):
     assert all(r.found and r.value == r.c for r in back)
 
 
-def test_join_path_above_the_broadcast_limit_agrees(spark, monkeypatch):
-    import wayfare.operators.dictionary as dictionary_module
-
+def test_shuffled_join_agrees(spark):
     df = spark.createDataFrame([("b", "x"), (None, "y"), ("a", None), ("b", "q")], "c string, e string")
     d = build_dictionary(df, ["c", "e"])
     probe = spark.createDataFrame([(1, "a", "y"), (2, None, None), (3, "z", "x")], "k int, c string, e string")
     small = sorted(map(tuple, encode(probe, d, ["c", "e"]).collect()))
-    monkeypatch.setattr(dictionary_module, "BROADCAST_MAX_ENTRIES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = encode(probe, d, ["c", "e"])
@@ -77,9 +74,9 @@ def test_join_path_above_the_broadcast_limit_agrees(spark, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_both_numbering_paths_agree(spark):
+def test_numbers_follow_a_sort_over_many_partitions(spark):
     rows = [(f"v{i % 37}", f"w{(i * 7) % 53}" if i % 11 else None) for i in range(400)]
-    df = spark.createDataFrame(rows, "a string, b string")
-    local = sorted(map(tuple, build_dictionary(df, ["a", "b"]).collect()), key=repr)
-    spread = sorted(map(tuple, build_dictionary(df, ["a", "b"], local_max=0).collect()), key=repr)
-    assert local == spread
+    found = build_dictionary(spark.createDataFrame(rows, "a string, b string"), ["a", "b"]).collect()
+    for k, column in enumerate("ab"):
+        values = sorted({r[k] for r in rows}, key=lambda v: (v is not None, v or ""))
+        assert {r.value: r.code for r in found if r.column_name == column} == {v: i for i, v in enumerate(values)}

@@ -55,7 +55,13 @@ def test_orphans_aggregate_the_log_before_the_anti_join(spark, sf01):
     assert "HashAggregate" in plan[join:]
 
 
-def test_feature_encoding_needs_no_join(spark, sf01):
-    plan = plan_of(feat.feature_table_b(spark, sf01))
-    assert "Join" not in plan
-    assert "Subquery" in plan
+def test_feature_encoding_broadcasts_small_dictionaries(spark, sf01):
+    plan = plan_of(feat.rule_metrics(spark, sf01)) + plan_of(feat.encode_prospects(spark, sf01))
+    assert "SortMergeJoin" not in plan
+
+
+def test_results_outlive_the_next_run(spark, sf001):
+    first = tabs.clean_signups(spark, sf001)
+    n = first.count()
+    assert tabs.clean_signups(spark, sf001).count() == n
+    assert len(first.collect()) == n

@@ -8,6 +8,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,18 +94,22 @@ def test_class_counts_stream(spark, signups):
     assert as_bag(got.collect()) == as_bag(exp.collect())
 
 
-def test_sessions_streams_equal_batch(spark, log):
-    # Arrival in event-time order, late rows kept within the allowance.
-    ordered = log.withColumn("_d", F.to_date("logged_at"))
+def test_sessions_streams_equal_batch(spark, log, sf01):
+    # The log lies grouped by user, so event times jump back by months from file to file.
     root = tempfile.mkdtemp(prefix="wayfare-stream-")
     landing = f"{root}/landing"
-    months = sorted(r._m for r in ordered.select(F.date_format("_d", "yyyy-MM").alias("_m")).distinct().collect())
-    for i, m in enumerate(months):
-        land_file(ordered.where(F.date_format("_d", "yyyy-MM") == m).drop("_d"), f"{landing}/m{i:02d}.parquet")
-    hourly = jobs.hourly_count_stream(spark, landing, f"{root}/hourly", max_files=2)
+    os.makedirs(landing)
+    rows = pq.read_table(f"{sf01}/web_sessions.parquet")
+    size = len(rows) // 5 + 1
     exp = log.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "device_type").agg(F.count(F.lit(1)).alias("rows"))
+    for first, last in ((0, 3), (3, 5)):
+        for i in range(first, last):
+            pq.write_table(rows.slice(i * size, size), f"{landing}/part{i}.parquet")
+        hourly = jobs.hourly_count_stream(spark, landing, f"{root}/hourly", max_files=1)
+        dedup = jobs.dedupe_session_stream(spark, landing, f"{root}/dedupe", max_files=1)
+        for name in ("hourly", "dedupe"):
+            replay_last_batch(f"{root}/{name}/_checkpoint")
     assert as_bag(hourly.collect()) == as_bag(exp.collect())
-    dedup = jobs.dedupe_session_stream(spark, landing, f"{root}/dedupe", max_files=2)
     assert as_bag(dedup.collect()) == as_bag(log.distinct().collect())
     per_user = jobs.user_activity_stream(spark, landing, f"{root}/activity", max_files=3)
     exp_user = log.where("user_id is not null").groupBy("user_id").agg(

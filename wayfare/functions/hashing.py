@@ -18,4 +18,4 @@ def key_fraction_bucket(key: Column, seed: int) -> Column:
 
 def in_first_share(key: Column, weight: float, seed: int) -> Column:
     """True for about ``weight`` of the keys: bucket < weight * 2^32."""
-    return key_fraction_bucket(key, seed) < F.lit(int(weight * 2**32))
+    return key_fraction_bucket(key, seed) < F.lit(weight * 2**32)

@@ -3,10 +3,8 @@
 A dictionary is a DataFrame ``(column_name, value, code)``: per column every
 distinct raw value, null included, numbered from 0 with null first and then
 by ascending value (binary string order, i.e. Unicode code point order).
-Encoding replaces a value by its code (``-1`` when unseen) with a lookup
-value handed to every task, when the dictionary is under a checked size, or
-with joins against the dictionary otherwise; table rows never pass through
-the Spark driver.
+Encoding replaces a value by its code (``-1`` when unseen) with one join per
+column; Spark decides from the dictionary's size whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -15,14 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dictionaries are handed to every task (as a lookup value or a broadcast
-# join side) only below these sizes; above them the join shuffles instead.
-BROADCAST_MAX_ENTRIES = 2_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-# Columns with at most this many distinct values are numbered in one task.
-LOCAL_NUMBERING_MAX = 1_000_000
-
 
 def long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) for every cell of ``columns``, values as text."""
@@ -65,35 +55,12 @@ def number_sorted(values: DataFrame, group: str, order: str) -> DataFrame:
     )
 
 
-def build_dictionary(df: DataFrame, columns: list[str], local_max: int | None = None) -> DataFrame:
-    """The dictionary of ``columns`` in ``df`` (before any cleaning).
-
-    The distinct (column, value) pairs are counted per column first. A column
-    with at most ``local_max`` values is numbered by one sort of its values in
-    a single task, a group whose size has just been checked; larger columns
-    go through the distributed ``number_sorted``.
-    """
-    local_max = LOCAL_NUMBERING_MAX if local_max is None else local_max
-    distinct = long_values(df, columns).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r["column_name"]: r["n"] for r in distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = [c for c, n in counts.items() if n <= local_max]
-    large = [c for c, n in counts.items() if n > local_max]
-    parts = []
-    if small:
-        w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-        parts.append(
-            distinct.where(F.col("column_name").isin(small))
-            .select("column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"))
-        )
-    if large:
-        parts.append(number_sorted(distinct.where(F.col("column_name").isin(large)), "column_name", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # Written to the checkpoint folder, so the cached pairs can be released.
-    out = out.select("column_name", "value", "code").checkpoint(eager=True)
-    distinct.unpersist()
-    return out
+def build_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The dictionary of ``columns`` in ``df`` (before any cleaning), numbered
+    by a distributed sort of the distinct (column, value) pairs."""
+    numbered = number_sorted(long_values(df, columns).distinct(), "column_name", "value")
+    # Written to the checkpoint folder, so that every use sees the same codes.
+    return numbered.select("column_name", "value", "code").checkpoint()
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
@@ -104,64 +71,20 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, tuple[int, int]]:
     return {r["column_name"]: (int(r["n"]), int(r["bytes"])) for r in rows}
 
 
-def _fits_broadcast(size: tuple[int, int] | None) -> bool:
-    return size is not None and size[0] <= BROADCAST_MAX_ENTRIES and size[1] <= BROADCAST_MAX_BYTES
-
-
-def _lookup_maps(dictionary: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: per column a value -> code map and the code of its null entry."""
-    aggs = []
-    for c in columns:
-        mine = F.col("column_name") == c
-        entry = F.when(mine & F.col("value").isNotNull(), F.struct("value", "code"))
-        aggs.append(F.map_from_entries(F.collect_list(entry)).alias(f"_map_{c}"))
-        aggs.append(F.max(F.when(mine & F.col("value").isNull(), F.col("code"))).alias(f"_null_{c}"))
-    return dictionary.where(F.col("column_name").isin(columns)).agg(*aggs)
-
-
 def encode(
-    df: DataFrame,
-    dictionary: DataFrame,
-    columns: list[str],
-    suffix: str = "_code",
-    unseen: float = -1.0,
-    sizes: dict[str, tuple[int, int]] | None = None,
+    df: DataFrame, dictionary: DataFrame, columns: list[str], suffix: str = "_code", unseen: float = -1.0
 ) -> DataFrame:
     """Add ``<column><suffix>``: the value's code as a double, ``unseen`` if absent.
 
-    Null matches the dictionary's null entry. When every requested column's
-    dictionary is under the broadcast limits, the dictionaries travel as one
-    row of lookup maps, a scalar subquery computed once and handed to every
-    task (a hash lookup per cell inside the projection, no join). Otherwise each column is a left join on a
-    null-safe key, broadcast where its own dictionary is small enough and
-    shuffled where it is not.
+    Null matches the dictionary's null entry.
     """
-    if not columns:
-        return df
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    total = (sum(sizes.get(c, (0, 0))[0] for c in columns), sum(sizes.get(c, (0, 0))[1] for c in columns))
-    if _fits_broadcast(total):
-        maps = _lookup_maps(dictionary, columns)
-        # The subquery is attached once as a column, then read per column.
-        with_lookup = df.select("*", maps.select(F.struct(*maps.columns)).scalar().alias("_lookup"))
-        lookup = F.col("_lookup")
-        codes = []
-        for c in columns:
-            value = F.col(c).cast("string")
-            code = F.when(value.isNull(), lookup.getField(f"_null_{c}")).otherwise(
-                F.try_element_at(lookup.getField(f"_map_{c}"), value)
-            )
-            codes.append(F.coalesce(code.cast("double"), F.lit(unseen)).alias(f"{c}{suffix}"))
-        return with_lookup.select(*[F.col(c) for c in df.columns], *codes)
     out = df
     for c in columns:
         side = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias("_dict_value"), F.col("code").alias("_dict_code")
         )
-        if _fits_broadcast(sizes.get(c, (0, 0))):
-            side = F.broadcast(side)
         out = (
-            out.join(side, out[c].cast("string").eqNullSafe(side["_dict_value"]), "left")
+            out.join(side, F.col(c).cast("string").eqNullSafe(F.col("_dict_value")), "left")
             .withColumn(f"{c}{suffix}", F.coalesce(F.col("_dict_code").cast("double"), F.lit(unseen)))
             .drop("_dict_value", "_dict_code")
         )
@@ -173,7 +96,6 @@ def decode(
     dictionary: DataFrame,
     column: str = "column_name",
     code: str = "code",
-    sizes: dict[str, tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Add ``found`` and ``value`` for numeric codes of named columns.
 
@@ -181,15 +103,11 @@ def decode(
     is exactly -1 or its rounded value is outside the column's dictionary; the
     value is then null, as it is for the dictionary's null entry.
     """
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    total = (sum(n for n, _ in sizes.values()), sum(b for _, b in sizes.values()))
     side = dictionary.select(
         F.col("column_name").alias("_dict_column"),
         F.col("code").alias("_dict_code"),
         F.col("value").alias("_dict_value"),
     )
-    if _fits_broadcast(total):
-        side = F.broadcast(side)
     rounded = F.floor(F.col(code) + F.lit(0.5)).cast("long")
     keyed = codes.withColumn("_rounded", F.when(F.col(code) != F.lit(-1.0), rounded))
     joined = keyed.join(

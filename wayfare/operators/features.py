@@ -85,7 +85,6 @@ def feature_table(
     layout: Layout = LAYOUT_A,
     key: str = "id",
     label: str | None = LABEL,
-    sizes: dict | None = None,
 ) -> DataFrame:
     """``key``, the layout's features in order, and ``label`` (the label's code),
     all as doubles. Category codes come from ``dictionary``; unseen values get -1.
@@ -93,7 +92,7 @@ def feature_table(
     to_encode = [c for c in CATEGORY_FEATURES if f"{c}_code" in layout.features]
     if label is not None:
         to_encode.append(label)
-    encoded = encode(df, dictionary, to_encode, sizes=sizes)
+    encoded = encode(df, dictionary, to_encode)
     base = _base_features()
     cols = [F.col(key)]
     for f in layout.features:

@@ -27,7 +27,7 @@ from wayfare.plans.prepare import (
     signups,
 )
 from wayfare.schema import LABEL
-from wayfare.session import job_dir
+from wayfare.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,7 @@ def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_d
 
 def run_destination_model(spark: SparkSession, tables_dir: str, job: str, preset: str) -> Report:
     """``run_preset`` on the ``signups`` table of a table folder."""
-    return run_preset(spark, signups(spark, tables_dir), preset, job_dir(spark, job, tables_dir))
+    return run_preset(spark, signups(spark, tables_dir), preset, run_dir(spark, job, tables_dir))
 
 
 def feature_importance(spark: SparkSession, model, features: list[str]) -> DataFrame:
@@ -276,4 +276,4 @@ def svm_hard_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_confusion_for(spark: SparkSession, raw: DataFrame, job: str, source: str) -> DataFrame:
     """The depth-4 tree job on any table with the sign-up columns: its own raw
     dictionary, the seven cleaning rules, 80/20 keyed split, test confusion."""
-    return run_preset(spark, raw, "tree", job_dir(spark, job, source)).confusion
+    return run_preset(spark, raw, "tree", run_dir(spark, job, source)).confusion

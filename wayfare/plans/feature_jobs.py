@@ -22,7 +22,7 @@ from wayfare.plans.evaluation import confusion_wide, metrics
 from wayfare.plans.prepare import Dictionary, prospects, signup_dictionary, signups
 from wayfare.plans.sql_common import CLEAN_SIGNUPS_SQL, DICTIONARY_SQL
 from wayfare.schema import CATEGORY_FEATURES, ENCODED_COLUMNS, LABEL
-from wayfare.session import job_dir
+from wayfare.session import run_dir
 
 CATEGORY_DICTIONARY_SQL = DICTIONARY_SQL
 
@@ -44,7 +44,7 @@ FROM prospects p
 def encode_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prospects' nine category columns as sign-up dictionary codes, -1 when unseen."""
     dictionary = signup_dictionary(spark, tables_dir, "encode_prospects")
-    coded = encode(prospects(spark, tables_dir), dictionary.table, CATEGORY_FEATURES, sizes=dictionary.sizes)
+    coded = encode(prospects(spark, tables_dir), dictionary.table, CATEGORY_FEATURES)
     return coded.select("id", *[f"{c}_code" for c in CATEGORY_FEATURES])
 
 
@@ -108,7 +108,7 @@ def _features(spark: SparkSession, tables_dir: str, job: str, layout, exclude_nd
     rows = clean(signups(spark, tables_dir))
     if exclude_ndf:
         rows = exclude_labels(rows)
-    return feature_table(rows, dictionary.table, layout, sizes=dictionary.sizes), dictionary
+    return feature_table(rows, dictionary.table, layout), dictionary
 
 
 def _persist_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -120,7 +120,7 @@ def feature_table_a(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned sign-ups as id, the 14 layout-A features and the label code;
     the table is written under the job folder."""
     table, _ = _features(spark, tables_dir, "feature_table_a", LAYOUT_A, False)
-    return _persist_table(spark, table, f"{job_dir(spark, 'feature_table_a', tables_dir)}/features")
+    return _persist_table(spark, table, f"{run_dir(spark, 'feature_table_a', tables_dir)}/features")
 
 
 FEATURE_TABLE_B_SQL = _layout_a_sql() + """
@@ -176,7 +176,7 @@ def min_max_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout-B features scaled to [0, 1] by bounds over all selected rows
     (a constant feature gives 0.5); the bounds are written for scoring."""
     table, _ = _features(spark, tables_dir, "min_max_scaled_features", LAYOUT_B, True)
-    path = f"{job_dir(spark, 'min_max_scaled_features', tables_dir)}/bounds"
+    path = f"{run_dir(spark, 'min_max_scaled_features', tables_dir)}/bounds"
     bounds = _persist_table(spark, fit_bounds(table, LAYOUT_B.features), path)
     return apply_bounds(table, bounds, LAYOUT_B.features)
 
@@ -236,10 +236,9 @@ def rule_confusion_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionary = signup_dictionary(spark, tables_dir, "rule_confusion_wide")
     rows = _rule_rows(spark, tables_dir)
     coded = encode(rows.select("actual", "predicted"), dictionary.table.where(F.col("column_name") == LABEL)
-                   .withColumn("column_name", F.lit("actual")), ["actual"], suffix="_code", sizes={"actual": dictionary.sizes[LABEL]})
+                   .withColumn("column_name", F.lit("actual")), ["actual"], suffix="_code")
     coded = encode(coded, dictionary.table.where(F.col("column_name") == LABEL)
-                   .withColumn("column_name", F.lit("predicted")), ["predicted"], suffix="_code",
-                   sizes={"predicted": dictionary.sizes[LABEL]})
+                   .withColumn("column_name", F.lit("predicted")), ["predicted"], suffix="_code")
     predictions = coded.select(F.col("actual_code").alias("label"), F.col("predicted_code").alias("prediction"))
     return confusion_wide(predictions, dictionary.names(LABEL), dictionary.num_classes(LABEL))
 

@@ -24,7 +24,7 @@ from wayfare.operators.features import (
 from wayfare.operators.sampling import cap_per_class, with_side
 from wayfare.plans.evaluation import class_names
 from wayfare.schema import ENCODED_COLUMNS, LABEL, PROSPECT_SCHEMA, SIGNUP_SCHEMA
-from wayfare.session import configure, job_dir
+from wayfare.session import configure, run_dir
 from wayfare.sources.tables import bind_schema, read_table
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def persisted_dictionary(spark: SparkSession, raw: DataFrame, path: str, columns
 
 def signup_dictionary(spark: SparkSession, tables_dir: str, job: str) -> Dictionary:
     configure(spark)
-    return persisted_dictionary(spark, signups(spark, tables_dir), f"{job_dir(spark, job, tables_dir)}/dictionary")
+    return persisted_dictionary(spark, signups(spark, tables_dir), f"{run_dir(spark, job, tables_dir)}/dictionary")
 
 
 @dataclass
@@ -112,7 +112,7 @@ def build_examples(
 ) -> Examples:
     """Encode, optionally min-max scale (bounds over all selected rows),
     split by key and pack into cached ``(id, features, label, side)`` rows."""
-    table = feature_table(rows, dictionary.table, layout, sizes=dictionary.sizes)
+    table = feature_table(rows, dictionary.table, layout)
     if scale:
         bounds = fit_bounds(table, layout.features)
         if bounds_path is not None:

@@ -16,7 +16,7 @@ from wayfare.operators.sessions import hour_start, per_user_totals, visits
 from wayfare.plans.prepare import one_per_id, prospects, signups
 from wayfare.plans.sql_common import UNIQUE_SIGNUPS_SQL
 from wayfare.schema import LABEL, SESSION_SCHEMA
-from wayfare.session import configure, job_dir
+from wayfare.session import configure, run_dir
 from wayfare.sources.tables import bind_schema, read_table
 
 # DuckDB reads logged_at as a zoned timestamp; the reference queries compare
@@ -86,7 +86,7 @@ FROM web_sessions
 
 def dedupe_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct log line (null equal to null); the result is written."""
-    out = f"{job_dir(spark, 'dedupe_sessions', tables_dir)}/sessions"
+    out = f"{run_dir(spark, 'dedupe_sessions', tables_dir)}/sessions"
     session_log(spark, tables_dir).distinct().write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -11,7 +11,7 @@ from wayfare.operators.sampling import cap_per_class as cap_rows
 from wayfare.plans.prepare import signups
 from wayfare.plans.sql_common import CLEAN_SIGNUPS_SQL, UNIQUE_SIGNUPS_SQL
 from wayfare.schema import SIGNUP_RECORD_SCHEMA, SIGNUP_SCHEMA
-from wayfare.session import configure, job_dir
+from wayfare.session import configure, run_dir
 from wayfare.sources.ingest import validate
 from wayfare.sources.tables import bind_schema, read_table
 from wayfare.sources.versioned import VersionedTable
@@ -48,7 +48,7 @@ WHERE id IS NOT NULL AND id <> ''
 def ingest_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw export: good rows become the typed users table, bad
     rows go with their reason to a quarantine table. Returns the users table."""
-    out = job_dir(spark, "ingest_signups", tables_dir)
+    out = run_dir(spark, "ingest_signups", tables_dir)
     good, bad = validate(read_table(spark, tables_dir, "signups"))
     _write(spark, bad, f"{out}/quarantine")
     return _write(spark, good, f"{out}/users")
@@ -59,7 +59,7 @@ CLEAN_SIGNUPS_TABLE_SQL = CLEAN_SIGNUPS_SQL
 
 def clean_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven cleaning rules applied; the cleaned table is written."""
-    out = job_dir(spark, "clean_signups", tables_dir)
+    out = run_dir(spark, "clean_signups", tables_dir)
     return _write(spark, clean(signups(spark, tables_dir)), f"{out}/clean")
 
 
@@ -92,7 +92,7 @@ WHERE date_first_booking IS NULL
 
 def quarantine_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, first_rule, rules_broken) of every removed row; the list is written."""
-    out = job_dir(spark, "quarantine_signups", tables_dir)
+    out = run_dir(spark, "quarantine_signups", tables_dir)
     return _write(spark, quarantine(signups(spark, tables_dir)), f"{out}/quarantine")
 
 
@@ -119,7 +119,7 @@ SELECT * EXCLUDE (rn) FROM (
 def cap_per_class(spark: SparkSession, tables_dir: str, cap: int = 1299) -> DataFrame:
     """At most ``cap`` cleaned rows per destination, smallest ids first; written."""
     configure(spark)
-    out = job_dir(spark, "cap_per_class", tables_dir)
+    out = run_dir(spark, "cap_per_class", tables_dir)
     return _write(spark, cap_rows(clean(signups(spark, tables_dir)), cap), f"{out}/capped")
 
 
@@ -134,7 +134,7 @@ def merge_batch(users: VersionedTable, batch: DataFrame) -> DataFrame:
 def merge_signup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the sign-up export into a users table keyed by id, twice: the
     second merge of the same batch leaves the table unchanged."""
-    path = f"{job_dir(spark, 'merge_signup_batch', tables_dir)}/users"
+    path = f"{run_dir(spark, 'merge_signup_batch', tables_dir)}/users"
     users = VersionedTable(spark, f"{path}/{_run_tag()}", ["id"], SIGNUP_SCHEMA)
     batch = read_table(spark, tables_dir, "signups")
     merge_batch(users, batch)

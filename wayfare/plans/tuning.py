@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfare.operators.features import LAYOUT_B
 from wayfare.plans.prepare import build_examples, select_rows, signup_dictionary, signups
-from wayfare.session import job_dir
+from wayfare.session import run_dir
 
 
 def grid_search(train: DataFrame, test: DataFrame, impurities=("gini", "entropy"), depths=(1, 20), bins=(20, 300), seed: int = 42) -> DataFrame:
@@ -46,7 +46,7 @@ def tree_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     dictionary = signup_dictionary(spark, tables_dir, job)
     rows = select_rows(signups(spark, tables_dir), exclude_ndf=True)
     ex = build_examples(rows, dictionary, LAYOUT_B, scale=True, weight=0.7,
-                        bounds_path=f"{job_dir(spark, job, tables_dir)}/bounds")
+                        bounds_path=f"{run_dir(spark, job, tables_dir)}/bounds")
     try:
         return grid_search(ex.train, ex.test).checkpoint(eager=True)
     finally:

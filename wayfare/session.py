@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,9 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
         return base
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{base}/{digest}"
+
+
+def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A new folder in the job's folder, so that a later run leaves this one's
+    tables alone. Runs are kept until someone deletes their folders."""
+    return f"{job_dir(spark, job, source)}/run={uuid.uuid4().hex}"

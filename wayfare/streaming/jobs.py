@@ -21,13 +21,9 @@ from wayfare.plans.scoring import PREDICTION_SCHEMA, ProspectScorer, model_dir,
 from wayfare.schema import LABEL, PROSPECT_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import job_dir
 from wayfare.sources.tables import table_path
-from wayfare.sources.versioned import UpdateLog
+from wayfare.sources.versioned import UpdateLog, null_safe_key_match
 from wayfare.streaming.runner import file_stream, read_batches, run_batches
 
-# Event-time allowance for late log rows: rows arrive up to 20 days after
-# rows logged later than them.
-LATE_ALLOWANCE = "21 days"
-
 QUARANTINE_SCHEMA = T.StructType(
     SIGNUP_SCHEMA.fields
     + [T.StructField("first_rule", T.StringType()), T.StructField("rules_broken", T.IntegerType())]
@@ -42,11 +38,9 @@ def clean_signup_stream(spark: SparkSession, source: str, out: str, max_files: i
     stream = file_stream(spark, source, SIGNUP_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         good, bad = split_clean(batch)
         good.write.mode("overwrite").parquet(f"{out}/clean/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
 
     run_batches(stream, write, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/clean", SIGNUP_SCHEMA)
@@ -83,20 +77,21 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def hourly_count_stream(
-    spark: SparkSession, source: str, out: str, max_files: int | None = None, allowance: str = LATE_ALLOWANCE
-) -> DataFrame:
-    """Rows per event-time hour and device, kept open for late rows within
-    ``allowance`` of the newest event time, upserted into ``<out>/hourly``."""
-    log = file_stream(spark, source, SESSION_SCHEMA, max_files).withWatermark("logged_at", allowance)
-    counts = log.groupBy(F.window("logged_at", "1 hour"), "device_type").agg(F.count(F.lit(1)).alias("rows"))
-    table = UpdateLog(spark, f"{out}/hourly", ["window_start", "device_type"], HOURLY_SCHEMA)
+def hourly_count_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Rows per event-time hour and device.
+
+    Each micro-batch stores its own counts under ``<out>/hourly``, which add up
+    on read. So a row counts however late it arrives, and no state is kept.
+    """
+    log = file_stream(spark, source, SESSION_SCHEMA, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.select(F.col("window.start").alias("window_start"), "device_type", "rows"), batch_id)
+        counts = batch.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "device_type")
+        counts.agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out}/hourly/batch_id={batch_id}")
 
-    run_batches(counts, write, f"{out}/_checkpoint", "update")
-    return table.read()
+    run_batches(log, write, f"{out}/_checkpoint")
+    stored = read_batches(spark, f"{out}/hourly", HOURLY_SCHEMA)
+    return stored.groupBy("window_start", "device_type").agg(F.sum("rows").alias("rows"))
 
 
 def stream_hourly_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,21 +99,25 @@ def stream_hourly_session_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return hourly_count_stream(spark, table_path(tables_dir, "web_sessions"), out)
 
 
-def dedupe_session_stream(
-    spark: SparkSession, source: str, out: str, max_files: int | None = None, allowance: str = LATE_ALLOWANCE
-) -> DataFrame:
+def dedupe_session_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Each distinct log line once, appended to ``<out>/sessions``.
 
-    The state remembers lines until the event-time watermark passes them,
-    so state stays bounded while copies within ``allowance`` are dropped.
+    A micro-batch is compared with the stored lines of the days it touches, so
+    copies are found however late they arrive.
     """
-    log = file_stream(spark, source, SESSION_SCHEMA, max_files).withWatermark("logged_at", allowance)
-    distinct = log.dropDuplicates(SESSION_COLUMNS)
+    log = file_stream(spark, source, SESSION_SCHEMA, max_files)
+    stored_schema = T.StructType(SESSION_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/sessions/batch_id={batch_id}")
+        fresh = batch.distinct().withColumn("day", F.to_date("logged_at"))
+        # One date per day of the log, however many rows it has.
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        stored = read_batches(spark, f"{out}/sessions", stored_schema).where(F.col("batch_id") < batch_id)
+        stored = stored.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
+        fresh = fresh.join(stored, null_safe_key_match(fresh, stored, SESSION_COLUMNS), "left_anti")
+        fresh.write.partitionBy("day").mode("overwrite").parquet(f"{out}/sessions/batch_id={batch_id}")
 
-    run_batches(distinct, write, f"{out}/_checkpoint")
+    run_batches(log, write, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/sessions", SESSION_SCHEMA)
 
 

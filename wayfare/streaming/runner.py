@@ -12,13 +12,15 @@ from wayfare.session import configure
 from wayfare.sources.tables import stream_path
 
 
+# Files of a micro-batch unless a job is told otherwise.
+MAX_FILES = 64
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files arriving under ``source`` (a folder, glob or one file),
     read with a fixed schema: no inference pass."""
     configure(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or MAX_FILES)
     return reader.parquet(stream_path(source))
 
 
