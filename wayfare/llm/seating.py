@@ -26,6 +26,8 @@ from wayfare.llm.text import FOLDED, Texts, mix, texts_of, word_hashes, words_of
 
 #: Ends every text and is the context of its first word.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Pairs travel as seven bytes. Among 10^12 of them, one in 10^5 shares its hash with another.
+PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -67,7 +69,7 @@ def tokens_of(texts: Texts) -> Tokens:
         docs.append(np.repeat(np.arange(first, first + len(part)), n))
     tokens = np.concatenate(hashes)
     words, word = distinct(tokens)
-    pairs, pair = distinct(mix(np.append(END, tokens[:-1]) * np.uint64(0x9E3779B97F4A7C15) + tokens))
+    pairs, pair = distinct(mix(np.append(END, tokens[:-1]) * np.uint64(0x9E3779B97F4A7C15) + tokens) & PAIR_BITS)
     return Tokens(np.concatenate(docs), word, pair, words, pairs)
 
 
@@ -137,11 +139,12 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         out = [tokens.words, np.bincount(tokens.word[learn], minlength=len(tokens.words)), tokens.pairs, np.bincount(tokens.pair[learn], minlength=len(tokens.pairs))]
         cuts = [bucket_bounds(x, blocks) for x in (tokens.words, tokens.pairs)]
         parts = [[x[a:b] for a, b in zip(cuts[k // 2], cuts[k // 2][1:])] for k, x in enumerate(out)]
-        return [(k, joined(words, *short(c), pairs, *short(n))) for k, (words, c, pairs, n) in enumerate(zip(*parts))]
+        return [(k, joined(words, *short(c), pairs.view(np.uint8).reshape(-1, 8)[:, 1:], *short(n))) for k, (words, c, pairs, n) in enumerate(zip(*parts))]
 
     def counted(payloads: list[pa.Buffer]) -> list[bytes]:
         """All counts, whether a block is the first to hold a pair, and the tokens and distinct words learned."""
-        words, word_counts, pairs, pair_counts = zip(*(counts_of(p, np.uint64, None, np.uint64, None) for p in payloads))
+        words, word_counts, pairs, pair_counts = zip(*(counts_of(p, np.uint64, None, np.uint8, None) for p in payloads))
+        pairs = [np.pad(x.reshape(-1, 7), ((0, 0), (1, 0))).view(np.uint64).ravel() for x in pairs]
         word, c = summed(words, word_counts)
         pair, n = summed(pairs, pair_counts)
         first = np.zeros(len(pair), bool)
@@ -177,10 +180,11 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         chances, seats = [], []
         for sweep in range(len(payloads) // blocks):
             if sweep:
-                sums, *found = zip(*(parted(p, np.int64, *[np.int32] * 3 * chains) for p in payloads[sweep * blocks : (sweep + 1) * blocks]))
+                sums, *found = zip(*(counts_of(p, np.int64, *[None] * 2 * chains) for p in payloads[sweep * blocks : (sweep + 1) * blocks]))
                 sums, found = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found]
                 for chain, (customers, all_tables) in enumerate(sums):
-                    k, t, tables[chain] = found[3 * chain : 3 * chain + 3]
+                    k, tables[chain] = found[2 * chain : 2 * chain + 2]
+                    t = parent_tables(k, tokens.words, chain)
                     parents[chain] = (k - discount * t + (strength + discount * all_tables) / (words + 1)) / (strength + customers)
                     own = np.maximum(n - discount * seats[chain], 0)
                     chances.append((own + (strength + discount * tables[chain][before]) * parents[chain][word]) / (strength + c[before]))
@@ -189,29 +193,27 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
                 seats = [seated(n, new[k], discount, tokens.pairs, sweep * chains + k) for k in range(chains)]
         return State(tokens, total, words, c, owned, chances, seats)
 
+    def parent_tables(customers: np.ndarray, words: np.ndarray, chain: int) -> np.ndarray:
+        return seated(customers, np.full(len(words), discount), discount, words, chain)
+
     def seat(block: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         """Send the tables of the pairs that this block holds first: by dish and by restaurant."""
         state = known(rows, payloads)
         before, word = state.tokens.ends_of_pairs()
         words = state.tokens.words
-        sums = [np.bincount(x, weights=tables * state.owned, minlength=len(words)).astype(np.int32) for tables in state.seats for x in (word, before)]
+        sums = [np.bincount(x, weights=tables * state.owned, minlength=len(words)).astype(np.int64) for tables in state.seats for x in (word, before)]
         cuts = bucket_bounds(words, blocks)
-        return packed(block, [(k, joined(words[a:b], *(x[a:b] for x in sums))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+        return packed(block, [(k, joined(words[a:b], *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
     def shared(payloads: list[pa.Buffer]) -> list[bytes]:
-        """Seat the parent's customers; answer with its customers and tables per dish, and tables per context."""
-        words, *sums = zip(*(parted(p, np.uint64, *[np.int32] * 2 * chains) for p in payloads))
+        """The parent's customers per dish and the tables per context, with the parent's customers and tables in all."""
+        words, *sums = zip(*(counts_of(p, np.uint64, *[None] * 2 * chains) for p in payloads))
         place, *sums = summed(words, *sums)
         keys = np.empty(len(sums[0]), np.uint64)
         keys[place] = np.concatenate(words)
-        totals, out = [], []
-        for chain in range(chains):
-            customers, tables = sums[2 * chain : 2 * chain + 2]
-            parent = seated(customers, np.full(len(keys), discount), discount, keys, chain)
-            totals += [customers.sum(), parent.sum()]
-            out += [customers, parent, tables]
+        totals = np.array([n for chain, k in enumerate(sums[::2]) for n in (k.sum(), parent_tables(k, keys, chain).sum())])
         ends = np.cumsum([len(x) for x in words])[:-1]
-        return [joined(np.array(totals), *x) for x in zip(*(np.split(x[place].astype(np.int32), ends) for x in out))]
+        return [joined(totals, *(y for x in parts for y in short(x))) for parts in zip(*(np.split(x[place], ends) for x in sums))]
 
     def score(_: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         state = known(rows, payloads)
