@@ -98,6 +98,16 @@ def summed(keys: list[np.ndarray], *values: list[np.ndarray]) -> list[np.ndarray
     return [place, *(np.bincount(place, weights=np.concatenate(v)).astype(np.int64) for v in values)]
 
 
+def planes(pairs: np.ndarray) -> np.ndarray:
+    """Steps between sorted pairs, as their first bytes, then their second ones and so on, which compresses well."""
+    return np.diff(pairs, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T[1:]
+
+
+def from_planes(data: np.ndarray) -> np.ndarray:
+    steps = np.ascontiguousarray(np.pad(data.reshape(7, -1), ((1, 0), (0, 0))).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def short(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts in a byte each, and those of 255 and more in full."""
     return np.minimum(counts, 255).astype(np.uint8), counts[counts >= 255].astype(np.int64)
@@ -139,12 +149,12 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         out = [tokens.words, np.bincount(tokens.word[learn], minlength=len(tokens.words)), tokens.pairs, np.bincount(tokens.pair[learn], minlength=len(tokens.pairs))]
         cuts = [bucket_bounds(x, blocks) for x in (tokens.words, tokens.pairs)]
         parts = [[x[a:b] for a, b in zip(cuts[k // 2], cuts[k // 2][1:])] for k, x in enumerate(out)]
-        return [(k, joined(words, *short(c), pairs.view(np.uint8).reshape(-1, 8)[:, 1:], *short(n))) for k, (words, c, pairs, n) in enumerate(zip(*parts))]
+        return [(k, joined(words, *short(c), planes(pairs), *short(n))) for k, (words, c, pairs, n) in enumerate(zip(*parts))]
 
     def counted(payloads: list[pa.Buffer]) -> list[bytes]:
         """All counts, whether a block is the first to hold a pair, and the tokens and distinct words learned."""
         words, word_counts, pairs, pair_counts = zip(*(counts_of(p, np.uint64, None, np.uint8, None) for p in payloads))
-        pairs = [np.pad(x.reshape(-1, 7), ((0, 0), (1, 0))).view(np.uint64).ravel() for x in pairs]
+        pairs = [from_planes(x) for x in pairs]
         word, c = summed(words, word_counts)
         pair, n = summed(pairs, pair_counts)
         first = np.zeros(len(pair), bool)
