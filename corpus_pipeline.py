@@ -6,7 +6,7 @@ before it kept. All but the last return the columns of `docs`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.mixing import mix_sources
@@ -45,8 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of every document."""
-    return encode_documents(docs)
+    """Pieces of every document; the copies that the mix made of one are cut differently."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return encode_documents(docs.withColumn("repeat", F.row_number().over(same))).drop("repeat")
 
 
 STAGES = [

@@ -39,6 +39,26 @@ def test_dropout_decodes_losslessly(spark, sf001):
     assert encode_documents(table.limit(0), MODEL).count() == 0
 
 
+def test_dropout_varies_by_place_document_and_copy(spark):
+    pieces, word = Pieces(MODEL, 0.1, seed=3), "international\n"
+    assert len({pieces.encode(word.encode(), key) for key in range(500)}) > 20
+    found = memoryview(pieces.encode((word * 500).encode())).cast("i").tolist()
+    assert len(set("|".join(pieces.written[i].decode() for i in found).split("\n"))) > 20
+    rows = [(i, k, word * 50) for i in range(3) for k in range(2)]
+    table = spark.createDataFrame(rows, "doc_id long, repeat int, text string")
+    assert len({tuple(r.pieces) for r in encode_documents(table, MODEL).collect()}) == 6
+
+
+def test_skips_are_independent_coins():
+    pieces, chunk = Pieces(MODEL, 0.1), " international"
+    taken, n = pieces.cut(chunk, 0)[1], 20_000
+    plain = sum(pieces.skipped(key, 100)[0] >= taken for key in range(n)) / n
+    assert abs(plain - 0.9**taken) < 0.02
+    # What is remembered changes nothing.
+    text = (chunk + " of the" + "a" * 60) * 40
+    assert [pieces.encode(text.encode(), key) for key in range(50)] == [Pieces(MODEL, 0.1).encode(text.encode(), key) for key in range(50)]
+
+
 def test_both_agendas_agree():
     pick = random.Random(8)
     pieces = Pieces(MODEL, 0.3, seed=5)

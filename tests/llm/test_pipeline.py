@@ -5,7 +5,7 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).parents[2]))
 
-from corpus_pipeline import STAGES, cut_repeated_passages, keep_good, keep_one_of_each_group, run
+from corpus_pipeline import STAGES, cut_repeated_passages, encode, keep_good, keep_one_of_each_group, run
 
 
 def test_stages_keep_the_columns(spark, odd):
@@ -35,6 +35,13 @@ def test_one_copy_stays(spark):
     assert [r.text for r in cut] == [text, ""]
 
 
+def test_copies_are_cut_differently(spark):
+    docs = spark.createDataFrame([(1, "international relations " * 30)] * 2, "doc_id long, text string")
+    out = encode(spark, docs, "")
+    assert out.columns == ["doc_id", "pieces", "n_pieces", "lossless"]
+    assert len({tuple(r.pieces) for r in out.collect()}) == 2
+
+
 def test_run_encodes_every_kept_document(spark, sf001):
     out = run(spark, sf001)
     assert out.where("not lossless").count() == 0

@@ -1,17 +1,16 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
-Words are cut by byte-pair merges taken from an agenda, best score first. A
-keyed hash skips some candidates, so texts of different variants cut the same
-word differently; every cut decodes to the same text.
+Words are cut by byte-pair merges taken from an agenda, best score first. Each
+candidate taken is skipped with a fixed chance, drawn anew at every place of every
+document, so a word is cut differently from one place to the next; every cut
+decodes to the same text.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
-from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -22,39 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
 
-from wayfare.llm.text import Texts, texts_of
+from wayfare.llm.text import Texts, mix, texts_of
 
 #: Texts are taken apart where no piece reaches across, and what a chunk gives is remembered.
 CHUNKS = re.compile(r" *[A-Za-zÀ-ɏ]+| *[^ \nA-Za-zÀ-ɏ]+| +|\n")
 SPACE = "▁"
 #: Stands for a space sign of the text itself, which no piece may hold.
 _LITERAL = "\0" + SPACE
-#: Chunks remembered per variant before starting afresh: bounds a task's memory.
-REMEMBERED = 250_000
+#: Cuts remembered before starting afresh: bounds a task's memory.
+REMEMBERED = 500_000
 #: Characters up to which a chunk's agenda is a plain list, which is faster than a heap there.
 SHORT = 40
 NEVER = float("inf")
 NONE = (NEVER, -1)
-
-
-class _Known(dict):
-    """Encoded chunks of one variant."""
-
-    def __init__(self, cut: Callable[[str], bytes]) -> None:
-        self.cut = cut
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self[chunk] = self.cut(chunk)
-        return found
+_WORD = (1 << 64) - 1
 
 
 class Pieces:
     """Encoder and decoder for the pieces of a byte-pair model with byte fallback."""
 
-    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0, variants: int = 2) -> None:
-        """dropout: share of candidate merges skipped. variants: ways to cut the same word."""
+    def __init__(self, model_file: str, dropout: float = 0.0, seed: int = 0) -> None:
+        """dropout: share of candidate merges skipped."""
         model = SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         special = [model.is_byte(i) or model.is_control(i) or model.is_unknown(i) for i in ids]
@@ -66,68 +53,119 @@ class Pieces:
         self.written = [b"" if special[i] else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
-        self.skipped = int(dropout * (1 << 32))
-        self.seed, self.variants = seed, variants if dropout else 1
-        self.known: dict[int, _Known] = {}
-
-    def variant(self, text: bytes) -> _Known:
-        number = zlib.crc32(text, self.seed) % self.variants
-        if number not in self.known:
-            self.known[number] = _Known(lambda chunk: self.cut(chunk, number))
-        return self.known[number]
+        self.dropout, self.seed = dropout, seed
+        #: Cuts by chunk, and by chunk and skipped candidates; see cut.
+        self.known: dict[str | tuple[str, int], tuple[bytes, int]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def encode(self, text: bytes) -> bytes:
-        """Piece numbers, as packed 32-bit integers, of a text with one space put before it."""
-        return b"".join(map(self.variant(text).__getitem__, CHUNKS.findall(" " + text.decode()))) if text else b""
+    def skipped(self, key: int, most: int) -> list[int]:
+        """Which of a document's candidates are skipped, in order; the last one is `most` or above."""
+        if not self.dropout:
+            return [most]
+        start = mix(mix(np.array([key & _WORD], np.uint64)) + np.uint64(self.seed & _WORD))
+        many, last, out = 16 + int(1.1 * most * self.dropout), -1, []
+        while last < most:
+            draws = mix(start + np.arange(len(out), len(out) + many, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            chances = ((draws >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+            # Gaps between independent events are geometric.
+            gaps = np.minimum(np.log(chances) / np.log1p(-self.dropout), most).astype(np.int64)
+            out += (last + np.cumsum(gaps + 1)).tolist()
+            last = out[-1]
+        return out
+
+    def encode(self, text: bytes, key: int = 0) -> bytes:
+        """Piece numbers, as packed 32-bit integers, of a text with one space put before it.
+
+        key: of the document. What is skipped depends on it, the seed and the place in the text.
+        """
+        if not text:
+            return b""
+        known, out, done, k = self.known, [], 0, 0
+        skipped = self.skipped(key, 3 * len(text) + 3)
+        for chunk in CHUNKS.findall(" " + text.decode()):
+            found = known.get(chunk)
+            if found is None or skipped[k] - done < found[1]:
+                found = self._cut_anew(chunk, found, skipped, k, done)
+            out.append(found[0])
+            done += found[1]
+            while skipped[k] < done:
+                k += 1
+        return b"".join(out)
+
+    def _cut_anew(self, chunk: str, found: tuple[bytes, int] | None, skipped: list[int], k: int, done: int) -> tuple[bytes, int]:
+        """The cut of a chunk that begins after `done` candidates, the k-th skip being the next."""
+        skips, known, first = 0, self.known, k
+        if len(chunk) <= SHORT:
+            # A skip changes which candidates follow it, and how many, but none before it.
+            while found and skipped[k] - done < found[1]:
+                skips |= 1 << skipped[k] - done
+                found = known.get((chunk, skips))
+                k += 1
+            if found:
+                return found
+        # A merge brings two candidates at most, so a chunk has fewer than this.
+        most = 3 * len(chunk)
+        marks = bytearray(b"0" * most)
+        while skipped[first] - done < most:
+            marks[done - skipped[first] - 1] = ord("1")
+            first += 1
+        skips = int(marks, 2)
+        found = self.cut(chunk, skips)
+        skips &= (1 << found[1]) - 1
+        if len(known) >= REMEMBERED:
+            known.clear()
+        if not skips or len(chunk) <= SHORT:
+            known[(chunk, skips) if skips else chunk] = found
+        return found
 
     def decode(self, pieces: list[int]) -> bytes:
         return b"".join(map(self.written.__getitem__, pieces))[1:]
 
-    def cut(self, chunk: str, variant: int) -> bytes:
+    def cut(self, chunk: str, skips: int) -> tuple[bytes, int]:
+        """Packed piece numbers, and how many candidates were taken; bit k of `skips` skips the k-th of them."""
         parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in chunk]
-        # The hash of a candidate depends on the chunk, where it begins, and what it merges to.
-        key = zlib.crc32(chunk.encode(), self.seed + variant) if self.skipped else None
-        (self._merge_short if len(parts) <= SHORT else self._merge)(parts, key)
+        taken = (self._merge_short if len(parts) <= SHORT else self._merge)(parts, skips)
         out = array("i")
         for part in parts:
             if found := self.pieces.get(part):
                 out.append(found[1])
             elif part:
                 out.extend([self.bytes[b] for b in (SPACE if part == _LITERAL else part).encode()])
-        return out.tobytes()
+        return out.tobytes(), taken
 
-    def _skips(self, key: int | None, place: int, score: float) -> bool:
-        return key is not None and ((key ^ int(score) * 0x9E3779B1) + place * 0x85EBCA77) * 0x9E3779B97F4A7C15 >> 24 & 0xFFFFFFFF < self.skipped
-
-    def _merge_short(self, parts: list[str], key: int | None) -> None:
+    def _merge_short(self, parts: list[str], skips: int) -> int:
         """Merge with a plain list as the agenda; its cost grows with the square of the length."""
-        get = self.pieces.get
+        get, taken = self.pieces.get, 0
         agenda = [get(a + b, NONE)[0] for a, b in pairwise(parts)]
-        places = list(range(len(parts)))
         while agenda and (score := min(agenda)) < NEVER:
             k = agenda.index(score)
-            if self._skips(key, places[k], score):
+            taken += 1
+            if skips >> taken - 1 & 1:
                 agenda[k] = NEVER
                 continue
             parts[k] += parts.pop(k + 1)
-            del agenda[k], places[k + 1]
+            del agenda[k]
             if k:
                 agenda[k - 1] = get(parts[k - 1] + parts[k], NONE)[0]
             if k < len(agenda):
                 agenda[k] = get(parts[k] + parts[k + 1], NONE)[0]
+        return taken
 
-    def _merge(self, parts: list[str], key: int | None) -> None:
+    def _merge(self, parts: list[str], skips: int) -> int:
         """Merge with a heap as the agenda; parts merged into the one before them become empty."""
-        n, get = len(parts), self.pieces.get
+        n, get, taken = len(parts), self.pieces.get, 0
+        marks = f"{skips:b}"[::-1]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(found[0], k, k + 1, both) for k in range(n - 1) if (found := get(both := parts[k] + parts[k + 1]))]
         heapify(agenda)
         while agenda:
             score, left, right, both = heappop(agenda)
-            if after[left] != right or parts[left] + parts[right] != both or self._skips(key, left, score):
+            if after[left] != right or parts[left] + parts[right] != both:
+                continue
+            taken += 1
+            if marks[taken - 1 : taken] == "1":
                 continue
             parts[left], parts[right] = both, ""
             after[left] = last = after[right]
@@ -138,31 +176,32 @@ class Pieces:
                     heappush(agenda, (found[0], left, last, more))
             if (first := before[left]) >= 0 and (found := get(more := parts[first] + both)):
                 heappush(agenda, (found[0], first, left, more))
+        return taken
 
 
-def encoded(text: Column, pieces: Pieces) -> Column:
+def encoded(text: Column, key: Column, pieces: Pieces) -> Column:
     """Struct of the text's piece numbers and `lossless`, whether they decode to it.
 
     Null and empty texts have no pieces. Equal texts are encoded alike for one
-    seed.
+    seed and `key`, a long.
     """
     # A vocabulary's size doesn't depend on the data.
     shared = SparkSession.active().sparkContext.broadcast(pieces)
 
     @arrow_udf("struct<pieces:array<int>,lossless:boolean>")
-    def of(column: pa.Array) -> pa.Array:
-        found, lossless = _encoded(texts_of(column), shared.value)
+    def of(column: pa.Array, keys: pa.Array) -> pa.Array:
+        found, lossless = _encoded(texts_of(column), keys.to_pylist(), shared.value)
         return pa.StructArray.from_arrays([found, lossless], names=["pieces", "lossless"])
 
-    return of.asNondeterministic()(text)
+    return of.asNondeterministic()(text, key)
 
 
-def _encoded(texts: Texts, pieces: Pieces) -> tuple[pa.Array, pa.Array]:
+def _encoded(texts: Texts, keys: list[int], pieces: Pieces) -> tuple[pa.Array, pa.Array]:
     out, lossless = [], []
-    for _, part in texts.slices():
+    for first, part in texts.slices():
         data, bounds = part.data.tobytes(), part.offsets.tolist()
-        for a, b in zip(bounds, bounds[1:]):
-            out.append(np.frombuffer(pieces.encode(data[a:b]), np.int32))
+        for key, a, b in zip(keys[first:], bounds, bounds[1:]):
+            out.append(np.frombuffer(pieces.encode(data[a:b], key), np.int32))
             lossless.append(pieces.decode(out[-1].tolist()) == data[a:b])
     offsets = np.append(0, np.cumsum([len(x) for x in out])).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([*out, np.zeros(0, np.int32)])), pa.array(lossless, pa.bool_())
@@ -172,12 +211,15 @@ def encode_documents(documents: DataFrame, model_file: str | None = None, dropou
     """The rows without their text, plus pieces, n_pieces and lossless.
 
     model_file defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR
-    names. Input columns named like the new ones are replaced.
+    names. Input columns named like the new ones are replaced. Merges are skipped
+    anew for every document: by doc_id, text and, where there is such a column,
+    `repeat`, the number of a copy.
     """
     pieces = Pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout, seed)
     made = ("text", "pieces", "n_pieces", "lossless")
     others = [c for c in documents.columns if c not in made]
-    found = documents.select(*others, encoded(F.col("text"), pieces).alias("made"))
+    key = F.xxhash64(*(c for c in ("doc_id", "repeat", "text") if c in documents.columns))
+    found = documents.select(*others, encoded(F.col("text"), key, pieces).alias("made"))
     return found.select(*others, "made.pieces", F.size("made.pieces").alias("n_pieces"), "made.lossless")
 
 
