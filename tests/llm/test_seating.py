@@ -2,8 +2,9 @@
 
 import itertools
 import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,64 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.95 < total < 1 + 1e-9
 
 
+def one_by_one(texts: list[str], discount: float, strength: float, sweeps: int) -> float:
+    """Probability of a new word after a new word, by a sampler that moves one customer at a time."""
+    pick, end = random.Random(4), "."
+    words = [[*t.split(), end] for t in texts]
+    pairs = [(a, b) for text in words for a, b in zip([end, *text], text)]
+    n = len({b for _, b in pairs}) + 1
+    tables = defaultdict(lambda: defaultdict(list))
+
+    def weight(place: str | None) -> float:
+        return strength + discount * sum(map(len, tables[place].values()))
+
+    def chance(word: str) -> float:
+        here = tables[None]
+        return (sum(here[word]) - discount * len(here[word]) + weight(None) / n) / (strength + sum(map(sum, here.values())))
+
+    def sit(place: str | None, word: str) -> None:
+        sizes = tables[place][word]
+        new = weight(place) * (chance(word) if place else 1 / n)
+        k = pick.choices(range(len(sizes) + 1), [*(x - discount for x in sizes), new])[0]
+        if k < len(sizes):
+            sizes[k] += 1
+        else:
+            sizes.append(1)
+            if place:
+                sit(None, word)
+
+    def leave(place: str | None, word: str) -> None:
+        sizes = tables[place][word]
+        k = pick.choices(range(len(sizes)), sizes)[0]
+        sizes[k] -= 1
+        if not sizes[k]:
+            del sizes[k]
+            if place:
+                leave(None, word)
+
+    for pair in pairs:
+        sit(*pair)
+    found = []
+    for sweep in range(sweeps):
+        for pair in pairs:
+            leave(*pair)
+            sit(*pair)
+        if sweep >= sweeps // 4:
+            found.append(chance("new"))
+    return sum(found) / len(found)
+
+
+def test_sweeps_agree_with_moving_one_customer_at_a_time(spark):
+    pick = random.Random(1)
+    texts = [" ".join(pick.choices("abcdefgh", [30, 20, 9, 5, 3, 2, 1, 1], k=12)) for _ in range(60)]
+    rows = [(i, t, False, "") for i, t in enumerate(texts)] + [(100, "x y", True, ""), (101, "x y z", True, "")]
+    table = spark.createDataFrame(rows, SCHEMA)
+
+    found = {r.doc_id: r.score for r in score_texts(table, 0.5, 5.0).where("held_out").collect()}
+    # Pairs are seated at the same time, which gives a corpus of so few words more tables.
+    assert abs(found[101] - found[100] - math.log10(one_by_one(texts, 0.5, 5.0, 100))) < math.log10(1.5)
+
+
 def test_held_out_texts_gain(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", (F.col("doc_id") % 7 == 2).alias("held_out"))
     gain = score_texts(docs).where("held_out").select(F.sum("score") - F.sum("base_score")).first()[0]
@@ -43,9 +102,9 @@ def test_held_out_texts_gain(spark, sf01):
 
 def test_tables_follow_the_restaurant():
     keys = np.arange(20_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    random, customers = np.random.default_rng(0), 60
+    draws, customers = np.random.default_rng(0), 60
     tables = seated(np.full(len(keys), customers), np.full(len(keys), 2.0), 0.5, keys, 1)
     plain = np.ones(len(keys))
     for there in range(1, customers):
-        plain += random.random(len(keys)) < 2.0 / (2.0 + there - 0.5 * plain)
+        plain += draws.random(len(keys)) < 2.0 / (2.0 + there - 0.5 * plain)
     assert abs(tables.mean() - plain.mean()) < 0.05 * plain.mean()

@@ -4,7 +4,8 @@ Every word has a restaurant for what follows it. A customer is an occurrence,
 and a dish a word. New tables send a customer to the one parent restaurant that
 all contexts share, whose own new tables draw on a uniform base. In several
 chains, Gibbs sweeps seat all customers anew, given the tables of the sweep
-before, and predictive probabilities are averaged over chains and sweeps.
+before. The first sweeps lead away from the guess that the chains begin with;
+predictive probabilities are averaged over chains and the later sweeps.
 
 Texts stay in blocks. Counts of words and pairs, and sums of tables, are
 exchanged between blocks and buckets of the key space. The random draws of a
@@ -13,7 +14,7 @@ pair depend on its hash alone, so that all blocks that hold it agree.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -73,18 +74,20 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(np.concatenate(docs), word, pair, words, pairs)
 
 
-def seated(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray, sweep: int) -> np.ndarray:
+def seated(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray, sweep: int, more: np.ndarray | float = 0.0) -> np.ndarray:
     """Tables that each dish has once its customers have sat down one after another.
 
-    new: the weight of a new table against that of the customers seated. Draws
-    depend on keys and sweep. From the 32nd customer on, groups of up to a
+    new: the weight of a new table against that of the customers seated; each
+    table of the dish adds `more` to it. Draws depend on keys and sweep. From the 32nd customer on, groups of up to a
     sixteenth of those seated choose at once.
     """
     tables = (customers > 0).astype(np.int64)
     left, there = np.flatnonzero(customers > 1), 1
+    more = np.broadcast_to(more, len(customers))
     while len(left):
         group = np.minimum(max(1, there // 16), customers[left] - there)
-        chance = new[left] / (new[left] + there - discount * tables[left])
+        weight = new[left] + more[left] * tables[left]
+        chance = weight / (weight + there - discount * tables[left])
         draw = mix(keys[left] + np.uint64(there * 1024 + sweep)) * 2.0**-64
         tables[left] += np.floor(group * chance + draw).astype(np.int64)
         there += max(1, there // 16)
@@ -124,7 +127,7 @@ def counts_of(payload: pa.Buffer, *types: type | None) -> list[np.ndarray]:
     return out
 
 
-def score_texts(documents: DataFrame, discount: float = 0.75, strength: float = 20.0, chains: int = 2, sweeps: int = 1) -> DataFrame:
+def score_texts(documents: DataFrame, discount: float = 0.75, strength: float = 20.0, chains: int = 2, sweeps: int = 4, unused: int = 2) -> DataFrame:
     """Log10 probability of every text under the model and under add-one word counts.
 
     Args:
@@ -133,6 +136,7 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         discount, strength: of all restaurants.
         chains, sweeps: independent samplers, and Gibbs sweeps of each. Another
             sweep reads the texts once more.
+        unused: first sweeps of each chain that scores are not taken from.
 
     Returns the columns of SCORES. Words are compared with A-Z as a-z; a null
     text is empty and has one token, its end. Rows without doc_id are scored
@@ -140,6 +144,8 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
     false. Without training rows all words are alike. An empty table gives an
     empty one.
     """
+    if not 0 <= unused < sweeps:
+        raise ValueError(f"{unused} of {sweeps} sweeps unused")
     blocks = block_count(documents)
     texts = in_blocks(documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")), blocks)
 
@@ -176,35 +182,47 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         owned: np.ndarray
         chances: list[np.ndarray]
         seats: list[np.ndarray]
+        weights: np.ndarray
 
     def known(rows: pa.StructArray, payloads: list[pa.Buffer]) -> State:
-        """Replay the sweeps so far: the pairs' probabilities after each, and their tables in the next."""
+        """Replay the sweeps so far: the pairs' probabilities after each used one, and their tables in the next."""
         tokens = tokens_of(texts_of(rows.field("text")))
         totals, c, n, owned = zip(*(counts_of(p, np.int64, None, None, np.uint8) for p in payloads[:blocks]))
         total, words = np.sum(totals, axis=0).tolist()
         owned = np.concatenate([np.unpackbits(x, count=len(y)) for x, y in zip(owned, n)])
         c, n = np.concatenate(c), np.concatenate(n)
         before, word = tokens.ends_of_pairs()
-        # The first sweep draws on plain counts and assumes tables for most customers of rare words.
+        # The first sweep draws on plain counts and assumes tables for most customers of rare words, and one for each word in the parent.
         parents, tables = [(c + 1) / (total + words + 1)] * chains, [c**0.8] * chains
-        chances, seats = [], []
-        for sweep in range(len(payloads) // blocks):
-            if sweep:
-                sums, *found = zip(*(counts_of(p, np.int64, *[None] * 2 * chains) for p in payloads[sweep * blocks : (sweep + 1) * blocks]))
-                sums, found = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found]
-                for chain, (customers, all_tables) in enumerate(sums):
-                    k, tables[chain] = found[2 * chain : 2 * chain + 2]
-                    t = parent_tables(k, tokens.words, chain)
-                    parents[chain] = (k - discount * t + (strength + discount * all_tables) / (words + 1)) / (strength + customers)
+        weights = np.full(chains, (strength + discount * words) / (words + 1))
+        seats, chances = [n**0.8] * chains, []
+
+        def seat_all(sweep: int) -> None:
+            for k in range(chains):
+                # A pair's own tables of the sweep before are gone when its customers sit down.
+                others, share = np.maximum(tables[k][before] - seats[k], 0), parents[k][word]
+                seats[k] = seated(n, (strength + discount * others) * share, discount, tokens.pairs, sweep * chains + k, discount * share)
+
+        for sweep in range(len(payloads) // blocks - 1):
+            seat_all(sweep)
+            sums, weights, *found = zip(*(counts_of(p, np.int64, np.float64, *[None] * 2 * chains) for p in payloads[(sweep + 1) * blocks : (sweep + 2) * blocks]))
+            sums, found = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found]
+            for chain, (customers, all_tables) in enumerate(sums):
+                k, tables[chain] = found[2 * chain : 2 * chain + 2]
+                t = parent_tables(k, tokens.words, weights[0][chain], sweep * chains + chain)
+                base = (strength + discount * all_tables) / (words + 1)
+                parents[chain] = (k - discount * t + base) / (strength + customers)
+                if sweep >= unused:
                     own = np.maximum(n - discount * seats[chain], 0)
                     chances.append((own + (strength + discount * tables[chain][before]) * parents[chain][word]) / (strength + c[before]))
-            if sweep < sweeps:
-                new = [(strength + discount * tables[k][before]) * parents[k][word] for k in range(chains)]
-                seats = [seated(n, new[k], discount, tokens.pairs, sweep * chains + k) for k in range(chains)]
-        return State(tokens, total, words, c, owned, chances, seats)
+            weights = np.array([(strength + discount * all_tables) / (words + 1) for _, all_tables in sums])
+        if len(payloads) // blocks <= sweeps:
+            seat_all(len(payloads) // blocks - 1)
+        return State(tokens, total, words, c, owned, chances, seats, weights)
 
-    def parent_tables(customers: np.ndarray, words: np.ndarray, chain: int) -> np.ndarray:
-        return seated(customers, np.full(len(words), discount), discount, words, chain)
+    def parent_tables(customers: np.ndarray, words: np.ndarray, weight: float, draw: int) -> np.ndarray:
+        """weight: of a new table, by the parent's tables in the sweep before."""
+        return seated(customers, np.full(len(words), weight), discount, words, draw)
 
     def seat(block: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         """Send the tables of the pairs that this block holds first: by dish and by restaurant."""
@@ -213,17 +231,18 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         words = state.tokens.words
         sums = [np.bincount(x, weights=tables * state.owned, minlength=len(words)).astype(np.int64) for tables in state.seats for x in (word, before)]
         cuts = bucket_bounds(words, blocks)
-        return packed(block, [(k, joined(words[a:b], *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+        return packed(block, [(k, joined(words[a:b], state.weights, *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
-    def shared(payloads: list[pa.Buffer]) -> list[bytes]:
+    def shared(sweep: int, payloads: list[pa.Buffer]) -> list[bytes]:
         """The parent's customers per dish and the tables per context, with the parent's customers and tables in all."""
-        words, *sums = zip(*(counts_of(p, np.uint64, *[None] * 2 * chains) for p in payloads))
+        words, weights, *sums = zip(*(counts_of(p, np.uint64, np.float64, *[None] * 2 * chains) for p in payloads))
         place, *sums = summed(words, *sums)
         keys = np.empty(len(sums[0]), np.uint64)
         keys[place] = np.concatenate(words)
-        totals = np.array([n for chain, k in enumerate(sums[::2]) for n in (k.sum(), parent_tables(k, keys, chain).sum())])
+        drawn = [parent_tables(k, keys, weights[0][chain], sweep * chains + chain) for chain, k in enumerate(sums[::2])]
+        totals = np.array([n for k, t in zip(sums[::2], drawn) for n in (k.sum(), t.sum())])
         ends = np.cumsum([len(x) for x in words])[:-1]
-        return [joined(totals, *(y for x in parts for y in short(x))) for parts in zip(*(np.split(x[place], ends) for x in sums))]
+        return [joined(totals, weights[0], *(y for x in parts for y in short(x))) for parts in zip(*(np.split(x[place], ends) for x in sums))]
 
     def score(_: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
         state = known(rows, payloads)
@@ -237,10 +256,10 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         return pa.table([rows.field("doc_id"), rows.field("held_out"), *map(pa.array, sums)], names=names)
 
     rounds = [ask(texts, count, counted)]
-    for sweep in range(1, sweeps + 1):
-        found = answered(beside(texts, reduce(DataFrame.union, rounds), seat, PACKED), shared)
+    for sweep in range(sweeps):
+        found = answered(beside(texts, reduce(DataFrame.union, rounds), seat, PACKED), partial(shared, sweep))
         # Later rounds follow earlier ones when payloads are put in order.
-        rounds.append(found.withColumn("bucket", (F.col("bucket") + sweep * blocks).cast("int")))
+        rounds.append(found.withColumn("bucket", (F.col("bucket") + (sweep + 1) * blocks).cast("int")))
     return beside(texts, reduce(DataFrame.union, rounds), score, SCORES)
 
 
