@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.mixing import mix_sources
 from wayfare.llm.pieces import encode_documents
-from wayfare.llm.quality_rules import fit_quality, judge
+from wayfare.llm.quality_rules import fit_quality, judge, with_good
 from wayfare.llm.simhash import near_duplicates
 from wayfare.llm.substrings import remove_repeats
 from wayfare.session import shared_root
@@ -19,7 +19,7 @@ from wayfare.session import shared_root
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules and the model trained on labelled ones."""
-    model = fit_quality(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    model = fit_quality(docs, with_good(spark.read.parquet(f"{tables}/labels.parquet")), "good")
     return judge(docs, model).where("rules.kept").select(docs.columns)
 
 

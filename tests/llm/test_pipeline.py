@@ -22,8 +22,8 @@ def test_good_documents_stay(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     kept = keep_good(spark, docs, sf01).select("doc_id").join(labels, "doc_id")
     assert kept.where("quality = 0").count() == 0
-    clean = docs.join(labels, "doc_id").where("quality = 1 and size(split(trim(text), '[ \\n]+')) >= 50")
-    assert kept.where("quality = 1").count() >= 0.98 * clean.count()
+    clean = docs.join(labels, "doc_id").where("quality = 1 and toxic = 0 and size(split(trim(text), '[ \\n]+')) >= 50")
+    assert kept.where("quality = 1 and toxic = 0").count() >= 0.98 * clean.count()
 
 
 def test_one_copy_stays(spark):

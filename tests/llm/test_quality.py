@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.llm.graded_quality import fit_grades, grade
-from wayfare.llm.quality_rules import fit_quality, judge
+from wayfare.llm.quality_rules import fit_quality, judge, with_good
 
 SCHEMA = "doc_id long, text string, rules string"
 
@@ -48,6 +48,14 @@ def test_quality_model_on_held_out_rows(corpus):
     assert right > 0.9
 
 
+def test_toxic_documents_are_dropped(corpus):
+    documents, labels = corpus
+    model = fit_quality(documents, with_good(labels).where("doc_id % 3 != 0"), "good")
+    held = judge(documents, model).where("not rules.base_failed").join(labels.where("doc_id % 3 = 0 and quality = 1"), "doc_id")
+    kept = dict(held.groupBy(F.coalesce("toxic", F.lit(0))).agg(F.avg(F.col("rules.kept").cast("int"))).collect())
+    assert kept[1] < 0.7 and kept[0] > 0.9
+
+
 def test_grades_on_held_out_rows(spark, corpus):
     documents, labels = corpus
     labels = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2))

@@ -56,6 +56,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     return model if model is not None and len(model) else None
 
 
+def with_good(labels: DataFrame) -> DataFrame:
+    """Labels with `good`: 1 for good quality that isn't toxic, 0 for the others, null where that is unknown."""
+    good = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 0).when(F.col("quality") == 1, 1)
+    return labels.withColumn("good", good)
+
+
 def text_facts(texts: Texts, model: np.ndarray | None) -> list[np.ndarray]:
     """The columns of FACTS for some texts."""
     out = [np.zeros(len(texts), np.int64) for _ in range(5)]
@@ -115,5 +121,5 @@ def judge(documents: DataFrame, model: np.ndarray | None, min_words: int = 50, m
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Rule figures, quality probability and verdict of every document, trained on the labelled ones."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    model = fit_quality(documents, spark.read.parquet(f"{tables}/labels.parquet"))
+    model = fit_quality(documents, with_good(spark.read.parquet(f"{tables}/labels.parquet")), "good")
     return judge(documents, model).select("doc_id", "rules.*")
