@@ -47,6 +47,14 @@ def test_given_pages(spark, sf001):
         assert r.n_chars == len(r.text)
 
 
+def test_head_without_end_tag():
+    # Made-up pages for the test.
+    for opening in ("<body>", ""):
+        page = f"<html><head><title>Name</title><meta charset=utf-8>{opening}<p>One two.</p><p>Three.</p></html>"
+        assert [b.text for b in blocks_of(page)] == ["One two.", "Three."]
+    assert [b.text for b in blocks_of("<head><template><p>no</p></template></head><p>yes")] == ["yes"]
+
+
 def test_odd_pages(spark, model):
     # Made-up pages for the test.
     article = "<article><h1>A &lt;b&gt;</h1><p>One  two\n<i>th</i>ree&nbsp;four.<p>It ends &amp; stops"

@@ -40,6 +40,9 @@ class PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
+            # The end tag of a head may be left out.
+            if tag == "body" or self.open and self.open[-1][0] == "head":
+                self.end("head")
             self.end(ENDS[tag])
         elif tag in ("br", "img"):
             self.text.append(" ")
