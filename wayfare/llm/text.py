@@ -69,8 +69,9 @@ class Words(NamedTuple):
     docs: np.ndarray
 
 
-def words_of(texts: Texts) -> Words:
-    inside = ~SPACE[texts.data]
+def words_of(texts: Texts, between: np.ndarray = SPACE) -> Words:
+    """Runs of bytes for which the table `between` is false."""
+    inside = ~between[texts.data]
     n = len(inside)
     edge = np.zeros(n + 1, dtype=bool)
     edge[texts.offsets] = True
