@@ -9,8 +9,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from wayfare.llm.resampling import grams_of, interned, resample
+from wayfare.llm.resampling import Bytes, grams_of, interned, resample
 from wayfare.llm.text import texts_of
 
 SCHEMA = "doc_id long, text string, score string, rank string"
@@ -68,8 +69,16 @@ def test_empty_tables(spark):
 
 def test_equal_keys_are_told_apart_by_their_bytes():
     grams = grams_of(texts_of(pa.array(["ab cd ab abcdefgh1 abcdefgh2 ab", "cd", ""])), 2)
-    table = interned(grams, 1000, lambda _: 5)
+    table = interned(grams, 1000, np.full(len(grams.starts), 5, np.uint64))
     texts = [grams.data[a:b] for a, b in zip(grams.starts, grams.ends)]
     assert len({*zip(texts, table.slot.tolist())}) == len(set(texts)) == len(set(table.slot.tolist()))
     assert table.count[table.slot[0]] == 3
     assert np.array_equal(table.bucket[table.slot], [crc32(t) % 1000 for t in texts])
+
+
+def test_hashes_equal_the_libraries():
+    grams = grams_of(texts_of(pa.array([" ".join("é" * (n // 2) + "ab"[: n % 2 + 1] for n in range(80))])), 2)
+    places, every = Bytes(grams), np.arange(len(grams.starts))
+    texts = [grams.data[a:b] for a, b in zip(grams.starts, grams.ends)]
+    assert places.xxh64().tolist() == [xxhash.xxh64_intdigest(t) for t in texts]
+    assert places.crc32(every).tolist() == [crc32(t) for t in texts]

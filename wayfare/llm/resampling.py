@@ -30,7 +30,11 @@ from wayfare.llm.text import LOWER, Texts, texts_of, words_of
 BETWEEN = np.ones(256, dtype=bool)
 BETWEEN[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", *range(128, 256)]] = False
 #: Bytes of text whose n-grams share a table.
-TABLE_TEXT = 1 << 20
+TABLE_TEXT = 1 << 18
+#: The five multipliers of XXH64.
+_PRIMES = tuple(map(np.uint64, (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)))
+#: What a byte adds to a CRC-32, worked out from one-byte texts.
+_CRC_STEPS = np.array([~crc32(bytes([k ^ 255])) & 0xFFFFFFFF ^ 0x00FFFFFF for k in range(256)], np.uint32)
 
 
 class Grams(NamedTuple):
@@ -70,52 +74,98 @@ class Table(NamedTuple):
     slot: np.ndarray
 
 
-def interned(grams: Grams, buckets: int, digest: Callable[[bytes], int] = xxhash.xxh64_intdigest) -> Table:
-    data, pairs = grams.data, list(zip(grams.starts.tolist(), grams.ends.tolist()))
-    keys = np.array([digest(data[a:b]) for a, b in pairs], dtype=np.uint64)
+class Bytes:
+    """Hashes and compares n-gram occurrences, all of them at once."""
+
+    def __init__(self, grams: Grams) -> None:
+        self.data, self.starts, self.lengths = grams.data, grams.starts, grams.ends - grams.starts
+        self.single = np.frombuffer(grams.data + bytes(16), np.uint8)
+        data = self.single.astype(np.uint64)
+        #: The eight bytes that begin at each place, as one number.
+        self.eight = np.zeros(len(data) - 8, np.uint64)
+        for k in range(8):
+            self.eight |= data[k : k + len(self.eight)] << np.uint64(8 * k)
+
+    def xxh64(self) -> np.ndarray:
+        """XXH64 with seed 0. The few n-grams of 32 bytes and more go through the library."""
+        p1, p2, p3, p4, p5 = _PRIMES
+        out = p5 + self.lengths.astype(np.uint64)
+        for done in range(0, 24, 8):
+            at = np.flatnonzero(self.lengths >= done + 8)
+            lane = _turned(self.eight[self.starts[at] + done] * p2, 31) * p1
+            out[at] = _turned(out[at] ^ lane, 27) * p1 + p4
+        at = np.flatnonzero(self.lengths & 4)
+        half = self.eight[self.starts[at] + (self.lengths[at] & ~7)] & np.uint64(0xFFFFFFFF)
+        out[at] = _turned(out[at] ^ half * p1, 23) * p2 + p3
+        for k in range(3):
+            at = np.flatnonzero(self.lengths & 3 > k)
+            byte = self.single[self.starts[at] + (self.lengths[at] & ~3) + k].astype(np.uint64)
+            out[at] = _turned(out[at] ^ byte * p5, 11) * p1
+        out = (out ^ out >> np.uint64(33)) * p2
+        out = (out ^ out >> np.uint64(29)) * p3
+        out ^= out >> np.uint64(32)
+        for k in np.flatnonzero(self.lengths >= 32).tolist():
+            out[k] = xxhash.xxh64_intdigest(self.text(k))
+        return out
+
+    def text(self, k: int) -> bytes:
+        return self.data[self.starts[k] : self.starts[k] + self.lengths[k]]
+
+    def crc32(self, which: np.ndarray) -> np.ndarray:
+        """CRC-32 of some occurrences, a byte of each at a time; long ones go through the library."""
+        out = np.full(len(which), 0xFFFFFFFF, np.uint32)
+        lengths, starts = self.lengths[which], self.starts[which]
+        left = np.flatnonzero(lengths < 64)
+        for done in range(64):
+            left = left[lengths[left] > done]
+            now = out[left]
+            out[left] = _CRC_STEPS[(now ^ self.single[starts[left] + done]) & np.uint32(255)] ^ now >> np.uint32(8)
+        out = ~out
+        for k in np.flatnonzero(lengths >= 64).tolist():
+            out[k] = crc32(self.text(which[k]))
+        return out
+
+    def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of occurrences have the same bytes."""
+        equal = self.lengths[a] == self.lengths[b]
+        left, done = np.flatnonzero(equal), 0
+        while len(left):
+            spare = np.maximum(done + 8 - self.lengths[a[left]], 0).astype(np.uint64) * np.uint64(8)
+            differs = (self.eight[self.starts[a[left]] + done] ^ self.eight[self.starts[b[left]] + done]) << spare != 0
+            equal[left[differs]] = False
+            done += 8
+            left = left[~differs]
+            left = left[self.lengths[a[left]] > done]
+        return equal
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def interned(grams: Grams, buckets: int, keys: np.ndarray | None = None) -> Table:
+    """keys: XXH64 of the occurrences if not given."""
+    places = Bytes(grams)
+    keys = places.xxh64() if keys is None else keys
     size = 1 << (2 * len(keys)).bit_length()
     # The occurrence that claimed a slot stands for its n-gram.
     owner = np.full(size, -1, np.int64)
     slot = (keys & np.uint64(size - 1)).astype(np.int64)
-    same = _comparer(grams)
     left = np.arange(len(keys))
     while len(left):
         free = left[owner[slot[left]] < 0]
         owner[slot[free]] = free
         holder = owner[slot[left]]
         found = keys[holder] == keys[left]
-        found[found] = same(holder[found], left[found])
+        found[found] = places.same(holder[found], left[found])
         left = left[~found]
         slot[left] = (slot[left] + 1) & (size - 1)
     bucket = np.zeros(size, np.int64)
     used = np.flatnonzero(owner >= 0)
-    bucket[used] = [crc32(data[slice(*pairs[k])]) % buckets for k in owner[used].tolist()]
+    bucket[used] = places.crc32(owner[used]) % buckets
     return Table(bucket, np.bincount(slot, minlength=size), slot)
 
 
-def _comparer(grams: Grams) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Tells which pairs of occurrences have the same bytes, eight at a time."""
-    data = np.frombuffer(grams.data + bytes(8), np.uint8).astype(np.uint64)
-    eight = np.zeros(len(data) - 7, np.uint64)
-    for k in range(8):
-        eight |= data[k : k + len(eight)] << np.uint64(8 * k)
-    lengths = grams.ends - grams.starts
-
-    def same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        equal = lengths[a] == lengths[b]
-        left, done = np.flatnonzero(equal), 0
-        while len(left):
-            spare = np.maximum(done + 8 - lengths[a[left]], 0).astype(np.uint64) * np.uint64(8)
-            differs = (eight[grams.starts[a[left]] + done] ^ eight[grams.starts[b[left]] + done]) << spare != 0
-            equal[left[differs]] = False
-            done += 8
-            left = left[~differs]
-            left = left[lengths[a[left]] > done]
-        return equal
-
-    return same
-
-
 def bucket_counts(texts: DataFrame, longest: int, buckets: int) -> DataFrame:
     """(bucket, n) with the n-gram occurrences of the column `text`."""
 
