@@ -146,7 +146,7 @@ def shingles_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame
 
 def links(stars: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes of a star whose sets are similar enough."""
-    held = _blocks(stars.join(shingles, "node").withColumn("root", F.col("node")))
+    held = _blocks(stars.withColumn("root", F.col("node")), shingles)
     centres = stars.select("centre").distinct().join(shingles, F.col("centre") == F.col("node"))
     centres = centres.select("centre", F.array(F.struct("node", F.col("node").alias("root"), "n", "shingles")).alias("asks"))
     first = centres.join(held, "centre").mapInArrow(_comparing(percent), "a long, b long").checkpoint()
@@ -156,18 +156,20 @@ def links(stars: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     own = stars.select("centre").distinct().join(roots, F.col("centre") == F.col("node"), "left").select("centre", F.coalesce("root", "centre").alias("own"))
     apart = rooted.join(own, "centre").where("root != own").select("centre", "node", "root").checkpoint()
     # A star of two has no more pairs to compare.
-    open_stars = stars.groupBy("centre").agg(F.count("*").alias("size")).where("size > 1").select("centre").join(apart, "centre", "left_semi")
-    asks = _blocks(apart.join(open_stars, "centre", "left_semi").join(shingles, "node")).withColumnRenamed("rows", "asks")
-    rest = _blocks(rooted.join(open_stars, "centre", "left_semi").join(shingles, "node"))
+    open_stars = stars.groupBy("centre").agg(F.count("*").alias("size")).where("size > 1").select("centre").join(apart, "centre", "left_semi").checkpoint()
+    asks = _blocks(apart.join(open_stars, "centre", "left_semi"), shingles).withColumnRenamed("rows", "asks")
+    rest = _blocks(rooted.join(open_stars, "centre", "left_semi"), shingles)
     return first.union(asks.join(rest, "centre").mapInArrow(_comparing(percent), "a long, b long"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """(centre, rows) with about STAR_ROWS members of one star in each row."""
+def _blocks(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """(centre, rows) with about STAR_ROWS members of one star, and their sets, in each row."""
     sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / STAR_ROWS).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    row = F.struct("node", "root", "n", "shingles")
-    return members.join(sizes, "centre").groupBy("centre", block.alias("block")).agg(F.collect_list(row).alias("rows")).drop("block")
+    # Grouped by a key of its own, each block of a large star goes to another task.
+    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = members.join(sizes, "centre").select("centre", "node", "root", block.alias("block"))
+    rows = F.collect_list(F.struct("node", "root", "n", "shingles")).alias("rows")
+    return dealt.join(shingles, "node").groupBy("block").agg(F.first("centre").alias("centre"), rows).drop("block")
 
 
 def _comparing(percent: int) -> Callable:
