@@ -14,11 +14,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wayfare.plans import destination, embeddings, feature_jobs, scoring, session_reports, signup_reports
-from wayfare.plans import signup_tables, tuning
+from wayfare.plans import comparisons, destination, embeddings, feature_jobs, new_users, scoring, session_features
+from wayfare.plans import session_reports, signup_reports, signup_tables, tuning
 from wayfare.streaming import jobs as streaming
 
-MODULES = [signup_reports, feature_jobs, signup_tables, session_reports, destination, tuning, embeddings, scoring, streaming]
+MODULES = [
+    signup_reports, feature_jobs, signup_tables, session_reports, session_features, destination, comparisons, tuning,
+    embeddings, scoring, new_users, streaming,
+]
 
 
 def available_jobs() -> dict:

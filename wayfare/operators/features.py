@@ -9,6 +9,7 @@ nominal metadata, so trees split codes as ordered values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -85,9 +86,11 @@ def feature_table(
     layout: Layout = LAYOUT_A,
     key: str = "id",
     label: str | None = LABEL,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``key``, the layout's features in order, and ``label`` (the label's code),
-    all as doubles. Category codes come from ``dictionary``; unseen values get -1.
+    all as doubles, then the input columns named in ``keep``. Category codes come
+    from ``dictionary``; unseen values get -1.
     """
     to_encode = [c for c in CATEGORY_FEATURES if f"{c}_code" in layout.features]
     if label is not None:
@@ -99,7 +102,7 @@ def feature_table(
         cols.append((base[f] if f in base else F.col(f)).alias(f))
     if label is not None:
         cols.append(F.col(f"{label}_code").alias("label"))
-    return encoded.select(*cols)
+    return encoded.select(*cols, *keep)
 
 
 def assemble(df: DataFrame, features: list[str], key: str = "id", label: str = "label") -> DataFrame:

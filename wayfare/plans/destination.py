@@ -54,7 +54,7 @@ def _materialise(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _fit(kind: str, ex: Examples, params: dict):
+def fit(kind: str, ex: Examples, params: dict):
     train = ex.train
     if kind == "tree":
         return models.fit_tree(train, **params)
@@ -72,7 +72,7 @@ def _fit(kind: str, ex: Examples, params: dict):
     raise ValueError(f"unknown model kind: {kind}")
 
 
-def _score(model, df: DataFrame, vote: str = "margin") -> DataFrame:
+def score(model, df: DataFrame, vote: str = "margin") -> DataFrame:
     if isinstance(model, models.OneVsRestSvm):
         return model.transform(df, vote=vote).select("id", "label", "prediction", "side")
     return model.transform(df).select("id", "label", "prediction", "side")
@@ -131,10 +131,10 @@ def run_preset(spark: SparkSession, raw: DataFrame, preset: Preset | str, work_d
     bounds_path = f"{work_dir}/bounds" if p.scale else None
     ex = build_examples(rows, dictionary, p.layout, scale=p.scale, weight=p.weight, seed=seed, bounds_path=bounds_path)
     try:
-        model = _fit(p.kind, ex, dict(p.params))
+        model = fit(p.kind, ex, dict(p.params))
         if hasattr(model, "featureImportances"):
             extras["feature_importance"] = feature_importance(spark, model, p.layout.features)
-        scored = _score(model, ex.frame if p.score_train else ex.test)
+        scored = score(model, ex.frame if p.score_train else ex.test)
         names = dictionary.names()
         if p.score_train:
             conf = confusion_long_by_side(scored, names)
@@ -266,7 +266,7 @@ def svm_hard_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     lowest class whose model gives a positive margin, else class 0."""
     ex = _feature_a_examples(spark, tables_dir, "svm_hard_vote")
     try:
-        model = _fit("svm", ex, {"reg_param": 0.01, "max_iter": 100})
+        model = fit("svm", ex, {"reg_param": 0.01, "max_iter": 100})
         out = _materialise(model.transform(ex.test, vote="hard").select("id", "label", "prediction"))
     finally:
         ex.release()

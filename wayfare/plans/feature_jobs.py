@@ -19,7 +19,7 @@ from wayfare.operators.features import (
 )
 from wayfare.operators.sampling import with_side
 from wayfare.plans.evaluation import confusion_wide, metrics
-from wayfare.plans.prepare import Dictionary, prospects, signup_dictionary, signups
+from wayfare.plans.prepare import Dictionary, prospects, scaled, signup_dictionary, signups
 from wayfare.plans.sql_common import CLEAN_SIGNUPS_SQL, DICTIONARY_SQL
 from wayfare.schema import CATEGORY_FEATURES, ENCODED_COLUMNS, LABEL
 from wayfare.session import run_dir
@@ -181,6 +181,31 @@ def min_max_scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_bounds(table, bounds, LAYOUT_B.features)
 
 
+TRAIN_FITTED_SCALING_SQL = (
+    "WITH b AS (SELECT *, CASE WHEN CAST('0x' || substr(md5('42:' || id), 1, 8) AS BIGINT) < "
+    + f"{int(0.7 * 2**32)} THEN 'train' ELSE 'test' END AS side FROM ("
+    + FEATURE_TABLE_B_SQL
+    + ")), bounds AS (SELECT "
+    + ", ".join(f"min({f}) AS lo_{f}, max({f}) AS hi_{f}" for f in LAYOUT_B.features)
+    + " FROM b WHERE side = 'train')\nSELECT id, side, "
+    + ", ".join(
+        f"CASE WHEN hi_{f} = lo_{f} THEN 0.5 ELSE ({f} - lo_{f}) / (hi_{f} - lo_{f}) END AS {f}"
+        for f in LAYOUT_B.features
+    )
+    + ", label FROM b, bounds"
+)
+
+
+def train_fitted_scaling(spark: SparkSession, tables_dir: str, weight: float = 0.7, seed: int = 42) -> DataFrame:
+    """Layout-B features of both sides of the split, scaled by bounds over the
+    training side alone, so test values may lie outside [0, 1]. The bounds are
+    written for scoring."""
+    table, _ = _features(spark, tables_dir, "train_fitted_scaling", LAYOUT_B, True)
+    path = f"{run_dir(spark, 'train_fitted_scaling', tables_dir)}/bounds"
+    rows = with_side(scaled(table, LAYOUT_B, path, weight, seed, fit_on="train"), weight=weight, seed=seed)
+    return rows.select("id", "side", *LAYOUT_B.features, "label")
+
+
 def one_vs_rest_labels(spark: SparkSession, tables_dir: str, positive: str = "US") -> DataFrame:
     """(id, label, binary_label): 1.0 where the label is the code of ``positive``."""
     table, dictionary = _features(spark, tables_dir, "one_vs_rest_labels", LAYOUT_A, False)

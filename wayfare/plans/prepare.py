@@ -21,7 +21,7 @@ from wayfare.operators.features import (
     to_vector,
     with_label_classes,
 )
-from wayfare.operators.sampling import cap_per_class, with_side
+from wayfare.operators.sampling import cap_per_class, split, with_side
 from wayfare.plans.evaluation import class_names
 from wayfare.schema import ENCODED_COLUMNS, LABEL, PROSPECT_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import configure, run_dir
@@ -101,6 +101,21 @@ def select_rows(raw: DataFrame, exclude_ndf: bool = False, cap: int | None = Non
     return rows
 
 
+def scaled(
+    table: DataFrame, layout: Layout, bounds_path: str | None, weight: float, seed: int, fit_on: str = "all"
+) -> DataFrame:
+    """Min-max scale a feature table. The bounds are written to ``bounds_path``,
+    from where new rows can be scaled alike."""
+    if fit_on not in ("all", "train"):
+        raise ValueError(f"bounds are fitted on all rows or on train, not on {fit_on}")
+    known = table if fit_on == "all" else split(table, weight=weight, seed=seed)[0]
+    bounds = fit_bounds(known, layout.features)
+    if bounds_path is not None:
+        bounds.write.mode("overwrite").parquet(bounds_path)
+        bounds = table.sparkSession.read.parquet(bounds_path)
+    return apply_bounds(table, bounds, layout.features)
+
+
 def build_examples(
     rows: DataFrame,
     dictionary: Dictionary,
@@ -109,16 +124,14 @@ def build_examples(
     weight: float = 0.8,
     seed: int = 42,
     bounds_path: str | None = None,
+    fit_on: str = "all",
 ) -> Examples:
-    """Encode, optionally min-max scale (bounds over all selected rows),
-    split by key and pack into cached ``(id, features, label, side)`` rows."""
+    """Encode, optionally min-max scale, split by key and pack into cached
+    ``(id, features, label, side)`` rows. Scaling bounds come from all selected
+    rows or, with ``fit_on="train"``, from the training side alone."""
     table = feature_table(rows, dictionary.table, layout)
     if scale:
-        bounds = fit_bounds(table, layout.features)
-        if bounds_path is not None:
-            bounds.write.mode("overwrite").parquet(bounds_path)
-            bounds = rows.sparkSession.read.parquet(bounds_path)
-        table = apply_bounds(table, bounds, layout.features)
+        table = scaled(table, layout, bounds_path, weight, seed, fit_on)
     packed = to_vector(assemble(table, layout.features))
     frame = with_side(packed, weight=weight, seed=seed)
     frame = with_label_classes(frame, dictionary.num_classes()).persist(StorageLevel.MEMORY_AND_DISK)

@@ -339,6 +339,12 @@ def describe_signups_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe(clean(signups(spark, tables_dir)))
 
 
+def describe_signups_capped(spark: SparkSession, tables_dir: str, cap: int = 1299) -> DataFrame:
+    """The same statistics of the cleaned rows left when each destination keeps
+    at most ``cap``, those with the smallest ids."""
+    return describe(cap_per_class(clean(signups(spark, tables_dir)), cap))
+
+
 def signup_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, NaN, sentinels, padded values and out-of-range values per column."""
     raw = signups(spark, tables_dir)
@@ -403,6 +409,11 @@ def _describe_sql(source: str) -> str:
 
 DESCRIBE_SIGNUPS_RAW_SQL = _describe_sql("SELECT * FROM signups")
 DESCRIBE_SIGNUPS_CLEAN_SQL = _describe_sql(CLEAN_SIGNUPS_SQL)
+DESCRIBE_SIGNUPS_CAPPED_SQL = _describe_sql(f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_destination ORDER BY id) AS rn FROM ({CLEAN_SIGNUPS_SQL})
+) WHERE rn <= 1299
+""")
 
 
 def _quality_sql() -> str:

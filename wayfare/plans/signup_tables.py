@@ -12,6 +12,7 @@ from wayfare.plans.prepare import signups
 from wayfare.plans.sql_common import CLEAN_SIGNUPS_SQL, UNIQUE_SIGNUPS_SQL
 from wayfare.schema import SIGNUP_RECORD_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import configure, run_dir
+from wayfare.sources.csv_export import read_cells, split_readable
 from wayfare.sources.ingest import validate
 from wayfare.sources.tables import bind_schema, read_table
 from wayfare.sources.versioned import VersionedTable
@@ -54,6 +55,17 @@ def ingest_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write(spark, good, f"{out}/users")
 
 
+def ingest_csv(spark: SparkSession, export: str, out: str) -> DataFrame:
+    """Read a CSV sign-up export into a typed users table under ``out``, a new
+    folder. Rows with an unreadable cell go to ``out/quarantine`` as text, with the
+    names of those columns; no cell turns into null unseen. Returns the users table."""
+    configure(spark)
+    good, bad = split_readable(read_cells(spark, export), SIGNUP_SCHEMA)
+    bad.write.parquet(f"{out}/quarantine")
+    good.write.parquet(f"{out}/users")
+    return spark.read.parquet(f"{out}/users")
+
+
 CLEAN_SIGNUPS_TABLE_SQL = CLEAN_SIGNUPS_SQL
 
 
