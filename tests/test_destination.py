@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from wayfare.operators.cleaning import clean, exclude_labels
-from wayfare.operators.sampling import with_side
+from wayfare.operators.features import to_vector
+from wayfare.operators.sampling import cap_per_class, with_side
 from wayfare.plans import destination as dest
 from wayfare.plans import embeddings, scoring, tuning
+from wayfare.plans.models import fit_svm_ovr
 from wayfare.schema import SIGNUP_SCHEMA
 from wayfare.sources.tables import bind_schema, read_csv
 
@@ -113,3 +117,45 @@ def test_forest_feature_importance(spark, sf001):
     ranked = sorted(rows, key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked] == list(range(1, 15))
     assert all(a.importance >= b.importance for a, b in zip(ranked, ranked[1:]))
+
+
+@pytest.mark.parametrize("preset", ["forest", "forest_capped", "logistic", "mlp", "mlp_deep", "svm"])
+def test_presets_count_every_row_of_their_sides(spark, sf001, preset, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/signups.parquet")
+    chosen = dest.PRESETS[preset]
+    cap = chosen.cap and 9
+    if cap:
+        chosen = replace(chosen, cap=cap)
+    report = dest.run_preset(spark, raw, chosen, str(tmp_path))
+    rows = clean(raw)
+    if chosen.exclude_ndf:
+        rows = exclude_labels(rows)
+    kept = [r.country_destination for r in rows.select("country_destination").collect()]
+    if cap:
+        assert max(Counter(kept).values()) > cap
+        rows = cap_per_class(rows, cap)
+    want = Counter((r.side, r.country_destination) for r in with_side(rows, weight=chosen.weight).collect())
+    assert {(r.side, r.name): r["count"] for r in report.class_counts.collect()} == want
+    sides = Counter()
+    for r in report.confusion.collect():
+        sides[r["split"] if chosen.score_train else "test", r.actual] += r.n
+    assert sides == {key: n for key, n in want.items() if chosen.score_train or key[0] == "test"}
+    for r in report.metrics.collect():
+        side = r["side"] if chosen.score_train else "test"
+        hits = sum(c.n for c in report.confusion.collect() if c.actual == c.predicted and (not chosen.score_train or c["split"] == side))
+        assert r.rows == sum(n for (s, _), n in want.items() if s == side)
+        assert abs(r.accuracy - hits / r.rows) < 1e-12
+
+
+def test_hard_vote_is_the_lowest_class_that_says_yes(spark):
+    """Made-up points where none, one or several of three classes say yes."""
+    rows = [(i, float(1 + i % 3), [float(i % 3 == k) + 0.01 * (i % 7) for k in range(3)]) for i in range(60)]
+    rows += [(100 + i, 1.0, [(-1.0) ** (i >> k) for k in range(3)]) for i in range(8)]
+    table = to_vector(spark.createDataFrame(rows, "id long, label double, features array<double>")).cache()
+    model = fit_svm_ovr(table.where("id < 100"), 4, [1, 2, 3], max_iter=5)
+    voted = {r.id: r.prediction for r in model.transform(table, vote="hard").collect()}
+    lowest = dict.fromkeys(voted, 0.0)
+    for code in (3, 2, 1):
+        for r in model.models[code].transform(table).where("prediction = 1").select("id").collect():
+            lowest[r.id] = float(code)
+    assert voted == lowest and set(voted.values()) == {0.0, 1.0, 2.0, 3.0}

@@ -20,6 +20,7 @@ from wayfare.operators.sessions import GAP_SECONDS, merge_intervals, row_interva
 from wayfare.plans.scoring import PREDICTION_SCHEMA, ProspectScorer, model_dir, train_prospect_model
 from wayfare.schema import LABEL, PROSPECT_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import job_dir
+from wayfare.sources.model_store import ModelStore
 from wayfare.sources.tables import table_path
 from wayfare.sources.versioned import UpdateLog, null_safe_key_match
 from wayfare.streaming.runner import file_stream, read_batches, run_batches
@@ -223,9 +224,7 @@ def stream_score_prospects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the prospects table through the model saved by the batch
     scoring job (trained first if it has not been saved yet)."""
     saved = model_dir(spark, tables_dir)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{saved}/metadata")
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if ModelStore(spark, saved).served() is None:
         train_prospect_model(spark, tables_dir, saved)
     out = job_dir(spark, "stream_score_prospects", tables_dir)
     return prospect_score_stream(spark, table_path(tables_dir, "prospects"), out, saved)
