@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from wayfare.llm import top_matches
 from wayfare.llm.top_matches import best_matches, whole_numbers
 
 SCHEMA = "vec_id long, embedding array<float>, v string"
@@ -20,7 +22,9 @@ def brute(rows: list, k: int, every: int) -> list:
     return sorted(out)
 
 
-def test_equals_full_sort(spark):
+@pytest.mark.parametrize("slice_rows", [4096, 40])
+def test_equals_full_sort(spark, slice_rows, monkeypatch):
+    monkeypatch.setattr(top_matches, "SLICE_ROWS", slice_rows)
     random = np.random.default_rng(4)
     vectors = np.round(random.normal(size=(300, 7)), 1).astype(np.float32)
     vectors[100:180] = vectors[0]

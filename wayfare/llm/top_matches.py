@@ -1,9 +1,10 @@
 """Exact best inner products, by a three-phase uniform threshold.
 
 A score is the sum of two partial scores, one per half of the vector. First,
-every slice of the vectors sends what its best partial scores give in full. The
-k-th best of these is a safe cutoff. A vector that reaches it has a half that
-reaches half of it, so only such entries are collected and resolved exactly.
+every slice of the vectors ranks the first halves alone, and sends what the best
+give in full. The k-th best of these is a safe cutoff, sent to all slices. Each
+then collects the vectors whose first half leaves a chance to reach it, given the
+lengths of the second halves, and only for these resolves the rest exactly.
 """
 
 from __future__ import annotations
@@ -44,15 +45,16 @@ def best_matches(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFram
     order = Window.partitionBy("v").orderBy("vec_id")
     first = vectors.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     points = first.groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    number = F.pmod(F.xxhash64("v"), F.lit(_blocks(vectors, SLICE_ROWS)))
+    count = _blocks(vectors, SLICE_ROWS)
+    number = F.pmod(F.xxhash64("v"), F.lit(count)).cast("int")
     slices = points.groupBy(F.size("v").alias("width"), number.alias("slice")).agg(F.collect_list(F.struct("ids", "v")).alias("points"))
     slices = slices.checkpoint()
     blocks = _blocks(queries, QUERY_ROWS)
 
-    gathered = _ranked(_compared(slices, queries.withColumn("cutoff", F.lit(None).cast("long")), blocks, k), k)
+    gathered = _ranked(_compared(slices, count, queries.withColumn("cutoff", F.lit(None).cast("long")), blocks, k), k)
     cutoffs = gathered.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
     known = queries.join(cutoffs, queries["vec_id"] == cutoffs["query_id"]).select("vec_id", "v", F.coalesce("cutoff", F.lit(-(1 << 62))).alias("cutoff"))
-    return _ranked(_compared(slices, known, blocks, k), k)
+    return _ranked(_compared(slices, count, known, blocks, k), k)
 
 
 def _blocks(rows: DataFrame, size: int) -> int:
@@ -64,11 +66,12 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _compared(slices: DataFrame, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+def _compared(slices: DataFrame, count: int, queries: DataFrame, blocks: int, k: int) -> DataFrame:
     """Exact scores worth knowing of every query against every slice of vectors."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     asked = queries.groupBy(F.size("v").alias("width"), block.alias("block")).agg(F.collect_list(F.struct("vec_id", "v", "cutoff")).alias("queries"))
-    met = slices.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, ["width", "block"])
+    # Queries travel to the slices, which are many and of one size.
+    met = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(slices, ["width", "slice"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,19 +87,19 @@ def _scored(points: pa.StructArray, asks: pa.StructArray, k: int) -> pa.RecordBa
     if float(np.abs(v).max()) * float(np.abs(q).max()) * v.shape[1] < 1 << 53:
         v, q = v.astype(np.float64), q.astype(np.float64)  # exact, and much faster
     half = v.shape[1] // 2
-    left, right = q[:, :half] @ v[:, :half].T, q[:, half:] @ v[:, half:].T
+    left = q[:, :half] @ v[:, :half].T
     cutoff = asks.field("cutoff")
     if cutoff.null_count:
         n = min(k + 1, len(v))
-        best = [np.argpartition(-x, n - 1, axis=1)[:, :n] for x in (left, right)]
-        hits = np.zeros(left.shape, bool)
-        np.put_along_axis(hits, np.concatenate(best, axis=1), True, axis=1)
+        asker = np.repeat(np.arange(len(q)), n)
+        point = np.argpartition(-left, n - 1, axis=1)[:, :n].ravel()
         least = np.full(len(q), -(1 << 62))
     else:
         least = cutoff.to_numpy()
-        hits = (2 * left >= least[:, None]) | (2 * right >= least[:, None])
-    asker, point = np.nonzero(hits)
-    score = (left[asker, point] + right[asker, point]).astype(np.int64)
+        # No product exceeds that of the lengths; one more covers rounding.
+        lengths = [np.sqrt((x[:, half:].astype(np.float64) ** 2).sum(axis=1)) for x in (q, v)]
+        asker, point = np.nonzero(left + np.multiply.outer(*lengths) * (1 + 1e-9) + 1 >= least[:, None])
+    score = (left[asker, point] + _products(q[:, half:], v[:, half:], asker, point)).astype(np.int64)
     enough = score >= least[asker]
     asker, point, score = asker[enough], point[enough], score[enough]
     # Expand every vector to its ids, without the query's own.
@@ -110,6 +113,13 @@ def _scored(points: pa.StructArray, asks: pa.StructArray, k: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (query_id, vec_id, score[pair])], names=["query_id", "vec_id", "score"])
 
 
+def _products(q: np.ndarray, v: np.ndarray, asker: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Inner products of some pairs; where these are many, one product of the matrices is faster."""
+    if 8 * len(asker) > len(q) * len(v):
+        return (q @ v.T)[asker, point]
+    return np.einsum("ij,ij->i", q[asker], v[point])
+
+
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     rows = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", whole_numbers(F.col("embedding")).alias("v"))
