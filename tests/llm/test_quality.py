@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from wayfare.llm.graded_quality import fit_grades, grade
 from wayfare.llm.quality_rules import fit_quality, judge, with_good
 
@@ -56,6 +57,24 @@ def test_toxic_documents_are_dropped(corpus):
     assert kept[1] < 0.7 and kept[0] > 0.9
 
 
+def test_probabilities_are_calibrated(spark):
+    tables = f"{data_root()}/sf0.1"
+    documents, labels = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), with_good(spark.read.parquet(f"{tables}/labels.parquet"))
+    held = judge(documents, fit_quality(documents, labels.where("doc_id % 3 != 0"), "good")).join(labels.where("doc_id % 3 = 0 and good is not null"), "doc_id")
+    p = F.col("rules.quality_probability")
+    bins = held.groupBy((p >= 0.4).cast("int") + (p >= 0.8).cast("int")).agg(F.avg(p).alias("said"), F.avg("good").alias("true")).collect()
+    assert len(bins) == 3 and all(abs(r.said - r.true) < 0.12 for r in bins)
+    scored = held.where("not rules.base_failed and quality = 1").groupBy(F.coalesce("toxic", F.lit(0))).agg(F.avg(F.col("rules.kept").cast("int")))
+    kept = dict(scored.collect())
+    assert kept[0] > 0.98 and kept[1] < 0.2
+
+
+def test_too_many_classes_are_an_error(spark):
+    labels = spark.range(200).select(F.col("id").alias("doc_id"), F.col("id").alias("quality"))
+    with pytest.raises(ValueError, match="classes"):
+        fit_quality(spark.createDataFrame([], SCHEMA), labels)
+
+
 def test_grades_on_held_out_rows(spark, corpus):
     documents, labels = corpus
     labels = labels.withColumn("grade", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2))

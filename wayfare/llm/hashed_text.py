@@ -23,6 +23,7 @@ from wayfare.llm.text import FOLDED, Texts, texts_of, word_hashes, words_of
 BITS = 16
 SIZE = 1 << BITS
 POWERS = (0.25, 0.5)
+MOST_CLASSES = 100
 
 
 class Hashed(NamedTuple):
@@ -72,9 +73,14 @@ def scores(texts: Texts, weights: np.ndarray) -> np.ndarray:
 
 
 def sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
-    """(label, text) of at most `per_class` labelled documents per class, chosen by a hash of doc_id."""
+    """(label, text) of at most `per_class` labelled documents per class, chosen by a hash of doc_id.
+
+    More than MOST_CLASSES classes are an error.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
-    classes = [r[0] for r in known.select("label").distinct().limit(100).collect()]
+    classes = [r[0] for r in known.select("label").distinct().limit(MOST_CLASSES + 1).collect()]
+    if len(classes) > MOST_CLASSES:
+        raise ValueError(f"{label} has more than {MOST_CLASSES} classes")
     order = F.xxhash64("doc_id")
     picked = [known.where(F.col("label") == c).orderBy(order, "doc_id").limit(per_class) for c in sorted(classes)]
     if not picked:
@@ -82,7 +88,7 @@ def sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int)
     chosen = picked[0]
     for more in picked[1:]:
         chosen = chosen.union(more)
-    # At most 100 * per_class ids.
+    # At most MOST_CLASSES * per_class ids.
     return documents.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").select("label", "text")
 
 

@@ -1,7 +1,8 @@
 """Keep or reject documents by fixed text rules and a trained quality model.
 
 The model is a logistic regression on hashed words and character n-grams,
-trained on labelled rows and calibrated on rows it was not fitted to.
+trained on labelled rows. Its probabilities are calibrated on rows it was not
+fitted to, each class weighing what it weighs among all labelled rows.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
         per_class: training rows per class at most, chosen by a hash of doc_id.
     """
 
+    known = labels.where("doc_id is not null")
+    bad, good = known.agg(*(F.count(F.when(F.col(label) == k, 1)) for k in (0, 1))).first()
+
     def fit(x: Hashed, y: np.ndarray, n: int) -> np.ndarray:
         if len(set(y)) < 2:
             return np.zeros(0)
         held = np.arange(n) % 5 == 0
+        weight = np.where(y == 1, good / max(1, (held & (y == 1)).sum()), bad / max(1, (held & (y == 0)).sum())) / (bad + good)
         balance = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
 
         def score(w: np.ndarray) -> np.ndarray:
@@ -47,7 +52,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
         found = score(weights)
 
         def calibration(p: np.ndarray) -> np.ndarray:
-            error = np.where(held, (sigmoid(p[0] * found + p[1]) - y) * balance, 0)
+            error = np.where(held, (sigmoid(p[0] * found + p[1]) - y) * weight, 0)
             return np.array([(error * found).sum(), error.sum()]) + np.array([1e-3 * (p[0] - 1), 0])
 
         return np.concatenate([weights, descend(calibration, np.array([1.0, 0.0]), 0.05, 200)])
@@ -100,7 +105,7 @@ def facts(text: Column, model: np.ndarray | None) -> Column:
     return of.asNondeterministic()(text)
 
 
-def judge(documents: DataFrame, model: np.ndarray | None, min_words: int = 50, max_repeat_percent: int = 50, min_quality: float = 0.5) -> DataFrame:
+def judge(documents: DataFrame, model: np.ndarray | None, min_words: int = 50, max_repeat_percent: int = 50, min_quality: float = 0.75) -> DataFrame:
     """Add a struct column `rules` to every row: the figures, base_failed and kept.
 
     A document fails the base rules with fewer than `min_words` words, or when
