@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from wayfare.llm.seating import score_texts, seated
+from wayfare.llm.seating import EXACT, gamma, score_texts, seated
+from wayfare.llm.text import mix
 
 SCHEMA = "doc_id long, text string, held_out boolean, score string"
 
@@ -88,10 +89,11 @@ def test_sweeps_agree_with_moving_one_customer_at_a_time(spark):
     texts = [" ".join(pick.choices("abcdefgh", [30, 20, 9, 5, 3, 2, 1, 1], k=12)) for _ in range(60)]
     rows = [(i, t, False, "") for i, t in enumerate(texts)] + [(100, "x y", True, ""), (101, "x y z", True, "")]
     table = spark.createDataFrame(rows, SCHEMA)
-
-    found = {r.doc_id: r.score for r in score_texts(table, 0.5, 5.0).where("held_out").collect()}
-    # Pairs are seated at the same time, which gives a corpus of so few words more tables.
-    assert abs(found[101] - found[100] - math.log10(one_by_one(texts, 0.5, 5.0, 100))) < math.log10(1.5)
+    want = math.log10(one_by_one(texts, 0.5, 5.0, 400))
+    for sweeps in (4, 8, 16):
+        # Many chains, so that what is left is the sampler's bias and not its noise.
+        found = {r.doc_id: r.score for r in score_texts(table, 0.5, 5.0, chains=256 // sweeps, sweeps=sweeps, unused=2).where("held_out").collect()}
+        assert abs(found[101] - found[100] - want) < math.log10(1.1)
 
 
 def test_held_out_texts_gain(spark, sf01):
@@ -100,11 +102,28 @@ def test_held_out_texts_gain(spark, sf01):
     assert gain > 0
 
 
-def test_tables_follow_the_restaurant():
-    keys = np.arange(20_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    draws, customers = np.random.default_rng(0), 60
-    tables = seated(np.full(len(keys), customers), np.full(len(keys), 2.0), 0.5, keys, 1)
-    plain = np.ones(len(keys))
-    for there in range(1, customers):
-        plain += draws.random(len(keys)) < 2.0 / (2.0 + there - 0.5 * plain)
-    assert abs(tables.mean() - plain.mean()) < 0.05 * plain.mean()
+def test_tables_follow_their_exact_distribution():
+    """Against the number of tables under all weights of ways to seat, summed with plain fractions."""
+    keys = mix(np.arange(40_000, dtype=np.uint64))
+    for customers, weight, discount in ((2, 0.3, 0.75), (9, 0.05, 0.75), (60, 2.0, 0.5), (100, 40.0, 0.75)):
+        ways = {1: 1.0}
+        for n in range(1, customers):
+            ways = {t: ways.get(t - 1, 0) + ways.get(t, 0) * (n - discount * t) for t in range(1, n + 2)}
+        total = sum(w * weight**t for t, w in ways.items())
+        mean = sum(t * w * weight**t for t, w in ways.items()) / total
+        tables = seated(np.full(len(keys), customers), np.full(len(keys), weight), discount, keys, 3)
+        assert abs(tables.mean() - mean) < 0.02 * mean
+
+
+def test_many_customers_go_on_where_few_end():
+    keys = mix(np.arange(40_000, dtype=np.uint64))
+    for weight in (0.01, 0.5, 5.0, 60.0):
+        exact, near = (seated(np.full(len(keys), n), np.full(len(keys), weight), 0.75, keys, 3).mean() for n in (EXACT, EXACT + 1))
+        assert abs(near - exact) < 0.05 * exact
+
+
+def test_gamma_moments():
+    keys = mix(np.arange(50_000, dtype=np.uint64))
+    for shape in (0.25, 1.0, 30.0):
+        found = gamma(np.full(len(keys), shape), keys, 5)
+        assert abs(found.mean() - shape) < 0.03 * shape and abs(found.var() - shape) < 0.08 * shape

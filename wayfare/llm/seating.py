@@ -2,23 +2,26 @@
 
 Every word has a restaurant for what follows it. A customer is an occurrence,
 and a dish a word. New tables send a customer to the one parent restaurant that
-all contexts share, whose own new tables draw on a uniform base. In several
-chains, Gibbs sweeps seat all customers anew, given the tables of the sweep
-before. The first sweeps lead away from the guess that the chains begin with;
-predictive probabilities are averaged over chains and the later sweeps.
+all contexts share, whose own new tables draw on a uniform base. Each Gibbs sweep
+first draws the parent's distribution, given all tables; given that and one
+auxiliary number per restaurant, the tables of all pairs are independent, so each
+is drawn from its exact conditional at the same time as the others. Predictive
+probabilities are averaged over chains and the later sweeps.
 
 Texts stay in blocks. Counts of words and pairs, and sums of tables, are
 exchanged between blocks and buckets of the key space. The random draws of a
-pair depend on its hash alone, so that all blocks that hold it agree.
+word or pair depend on its hash alone, so that all blocks that hold it agree.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import cache, partial
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from wayfare.llm.text import FOLDED, Texts, mix, texts_of, word_hashes, words_of
 END = np.uint64(0x5851F42D4C957F2D)
 #: Pairs travel as seven bytes. Among 10^12 of them, one in 10^5 shares its hash with another.
 PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
+#: Customers of a dish up to which the distribution of its tables is summed up in full.
+EXACT = 100
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -74,27 +79,81 @@ def tokens_of(texts: Texts) -> Tokens:
     return Tokens(np.concatenate(docs), word, pair, words, pairs)
 
 
-def seated(customers: np.ndarray, new: np.ndarray, discount: float, keys: np.ndarray, sweep: int, more: np.ndarray | float = 0.0) -> np.ndarray:
-    """Tables that each dish has once its customers have sat down one after another.
+def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
+    """One number between 0 and 1 per key and draw."""
+    return ((mix(keys + np.uint64(draw * 0x9E3779B97F4A7C15 & (1 << 64) - 1)) >> np.uint64(11)) + 0.5) * 2.0**-53
 
-    new: the weight of a new table against that of the customers seated; each
-    table of the dish adds `more` to it. Draws depend on keys and sweep. From the 32nd customer on, groups of up to a
-    sixteenth of those seated choose at once.
-    """
-    tables = (customers > 0).astype(np.int64)
-    left, there = np.flatnonzero(customers > 1), 1
-    more = np.broadcast_to(more, len(customers))
+
+def gamma(shape: np.ndarray, keys: np.ndarray, draw: int) -> np.ndarray:
+    """Gamma variates by squeezed normal ones (Marsaglia and Tsang)."""
+    d = np.where(shape < 1, shape + 1, shape) - 1 / 3
+    out, left, tries = np.ones(len(shape)), np.arange(len(shape)), 1000 * draw
     while len(left):
-        group = np.minimum(max(1, there // 16), customers[left] - there)
-        weight = new[left] + more[left] * tables[left]
-        chance = weight / (weight + there - discount * tables[left])
-        draw = mix(keys[left] + np.uint64(there * 1024 + sweep)) * 2.0**-64
-        tables[left] += np.floor(group * chance + draw).astype(np.int64)
-        there += max(1, there // 16)
-        left = left[customers[left] > there]
+        a, b, c = (uniform(keys[left], tries + k) for k in (1, 2, 3))
+        x = np.sqrt(-2 * np.log(a)) * np.cos(2 * np.pi * b)
+        v = np.maximum(1 + x / np.sqrt(9 * d[left]), 1e-12) ** 3
+        fits = np.log(c) < x * x / 2 + d[left] * (1 - v + np.log(v))
+        out[left[fits]] = (d[left] * v)[fits]
+        left, tries = left[~fits], tries + 3
+    return out * np.where(shape < 1, uniform(keys, 1000 * draw) ** (1 / np.minimum(shape, 1)), 1)
+
+
+@cache
+def log_seatings(discount: float) -> np.ndarray:
+    """Log weight of all ways to seat n customers at t tables, in row n and column t."""
+    out = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    out[1, 1] = 0
+    for n in range(1, EXACT):
+        stay = n - discount * np.arange(1, n + 1)
+        out[n + 1, 1 : n + 1] = out[n, 1 : n + 1] + np.log(stay)
+        out[n + 1, 1 : n + 2] = np.logaddexp(out[n + 1, 1 : n + 2], out[n, : n + 1])
+    return out
+
+
+def seated(customers: np.ndarray, weight: np.ndarray, discount: float, keys: np.ndarray, draw: int) -> np.ndarray:
+    """Tables of each dish, given its customers; another table multiplies the chance by `weight`.
+
+    Up to EXACT customers the distribution is summed up in full. Beyond, tables
+    follow the nearest Poisson or normal distribution, which by then differs by
+    less than a hundredth in its mean.
+    """
+    tables = np.minimum(customers, 1).astype(np.int64)
+    chance, order = uniform(keys, draw), np.argsort(customers, kind="stable")
+    sizes, firsts = np.unique(customers[order], return_index=True)
+    for n, at in zip(sizes.tolist(), np.split(order, firsts[1:])):
+        if 1 < n <= EXACT:
+            for part in np.array_split(at, len(at) * n // (1 << 20) + 1):
+                logs = log_seatings(discount)[n, 1 : n + 1] + np.multiply.outer(np.log(weight[part]), np.arange(1, n + 1))
+                sums = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+                tables[part] = 1 + (sums < (chance[part] * sums[:, -1])[:, None]).sum(axis=1)
+    many = np.flatnonzero(customers > EXACT)
+    if len(many):
+        tables[many] = _many(customers[many], weight[many], discount, chance[many])
     return tables
 
 
+def _many(customers: np.ndarray, weight: np.ndarray, discount: float, chance: np.ndarray) -> np.ndarray:
+    """Tables beside the largest one are nearly a Poisson number, thinned by the known total of customers."""
+    low, high = np.full(len(weight), -200.0), np.zeros(len(weight))
+    for _ in range(60):
+        at = (low + high) / 2
+        left = np.exp(at)
+        more = weight * (1 - left) * left ** (discount - 1) > customers
+        low, high = np.where(more, at, low), np.where(more, high, at)
+    mean = weight * (1 - left**discount) / discount
+    spread = weight * ((1 - left) * left ** (discount - 1) + (1 - left) ** 2 * (1 - discount) * left ** (discount - 2))
+    deviation = np.sqrt(np.maximum(mean - customers.astype(float) ** 2 / spread, 0))
+    term = np.exp(-np.minimum(mean, 30))
+    total, few = term.copy(), np.zeros(len(mean))
+    for k in range(1, 60):
+        few += chance > total
+        term = term * np.minimum(mean, 30) / k
+        total += term
+    normal = np.array([NormalDist().inv_cdf(x) for x in chance.tolist()])
+    found = np.where(mean < 15, few, np.round(mean + deviation * normal))
+    return np.clip(1 + found, 1, customers).astype(np.int64)
+
+
 def summed(keys: list[np.ndarray], *values: list[np.ndarray]) -> list[np.ndarray]:
     """Place of every key of all lists among the distinct ones, then sums of the values per distinct key."""
     _, place = distinct(np.concatenate(keys))
@@ -136,7 +195,8 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         discount, strength: of all restaurants.
         chains, sweeps: independent samplers, and Gibbs sweeps of each. Another
             sweep reads the texts once more.
-        unused: first sweeps of each chain that scores are not taken from.
+        unused: first sweeps of each chain that scores are not taken from, at
+            least one, since a chain begins with a guess.
 
     Returns the columns of SCORES. Words are compared with A-Z as a-z; a null
     text is empty and has one token, its end. Rows without doc_id are scored
@@ -144,10 +204,12 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
     false. Without training rows all words are alike. An empty table gives an
     empty one.
     """
-    if not 0 <= unused < sweeps:
+    if not 1 <= unused < sweeps:
         raise ValueError(f"{unused} of {sweeps} sweeps unused")
     blocks = block_count(documents)
     texts = in_blocks(documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")), blocks)
+    # Every sweep reads the texts again.
+    texts = texts.repartition("block").persist(StorageLevel.DISK_ONLY)
 
     def count(_: int, rows: pa.StructArray) -> list[tuple[int, bytes]]:
         tokens = tokens_of(texts_of(rows.field("text")))
@@ -172,95 +234,104 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         parts = np.split(c[word], a), np.split(n[pair], b), np.split(first, b)
         return [joined(totals, *short(c), *short(n), np.packbits(owned)) for c, n, owned in zip(*parts)]
 
-    class State(NamedTuple):
-        """What a block knows after some exchanges; see `known`."""
-
-        tokens: Tokens
-        total: int
-        distinct: int
-        counts: np.ndarray
-        owned: np.ndarray
-        chances: list[np.ndarray]
-        seats: list[np.ndarray]
-        weights: np.ndarray
-
-    def known(rows: pa.StructArray, payloads: list[pa.Buffer]) -> State:
-        """Replay the sweeps so far: the pairs' probabilities after each used one, and their tables in the next."""
+    def known(rows: pa.StructArray, payloads: list[pa.Buffer]) -> tuple[Tokens, int, int, np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens, how many were learned, distinct ones, counts of words and pairs, and pairs that this block holds first."""
         tokens = tokens_of(texts_of(rows.field("text")))
         totals, c, n, owned = zip(*(counts_of(p, np.int64, None, None, np.uint8) for p in payloads[:blocks]))
-        total, words = np.sum(totals, axis=0).tolist()
         owned = np.concatenate([np.unpackbits(x, count=len(y)) for x, y in zip(owned, n)])
-        c, n = np.concatenate(c), np.concatenate(n)
+        return tokens, *np.sum(totals, axis=0).tolist(), np.concatenate(c), np.concatenate(n), owned
+
+    def shares(payloads: list[pa.Buffer], words: int, keys: np.ndarray, draw: int) -> list[tuple[np.ndarray, ...]]:
+        """For each chain: tables per restaurant, the parent's drawn distribution and its mean, and its tables in all."""
+        sums, *found = zip(*(counts_of(p, np.int64, *[None] * 3 * chains) for p in payloads))
+        sums, found, out = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found], []
+        for chain, (customers, all_tables) in enumerate(sums):
+            k, t, tables = found[3 * chain : 3 * chain + 3]
+            # What the parent's own tables leave is spread over the base; its share of a word varies with these moments.
+            base = (strength + discount * all_tables) / (words + 1)
+            drawn = (1 - discount) * gamma(np.full(len(k), base / (1 - discount)), keys, 7 * (draw + chain) + 1)
+            seen = np.flatnonzero(k)
+            drawn[seen] += gamma(k[seen] - discount * t[seen], keys[seen], 7 * (draw + chain) + 2)
+            out.append((tables, drawn / (strength + customers), (k - discount * t + base) / (strength + customers), all_tables))
+        return out
+
+    def seats_of(sweep: int, tokens: Tokens, n: np.ndarray, given: list[tuple[np.ndarray, ...]] | None) -> list[np.ndarray]:
+        """Tables of every pair in each chain, drawn given the sums of the sweep before; a guess in the first sweep."""
+        if given is None:
+            return [np.ceil(n ** (0.4 + 0.6 * discount)).astype(np.int64)] * chains
         before, word = tokens.ends_of_pairs()
-        # The first sweep draws on plain counts and assumes tables for most customers of rare words, and one for each word in the parent.
-        parents, tables = [(c + 1) / (total + words + 1)] * chains, [c**0.8] * chains
-        weights = np.full(chains, (strength + discount * words) / (words + 1))
-        seats, chances = [n**0.8] * chains, []
-
-        def seat_all(sweep: int) -> None:
-            for k in range(chains):
-                # A pair's own tables of the sweep before are gone when its customers sit down.
-                others, share = np.maximum(tables[k][before] - seats[k], 0), parents[k][word]
-                seats[k] = seated(n, (strength + discount * others) * share, discount, tokens.pairs, sweep * chains + k, discount * share)
-
-        for sweep in range(len(payloads) // blocks - 1):
-            seat_all(sweep)
-            sums, weights, *found = zip(*(counts_of(p, np.int64, np.float64, *[None] * 2 * chains) for p in payloads[(sweep + 1) * blocks : (sweep + 2) * blocks]))
-            sums, found = np.sum(sums, axis=0).reshape(chains, 2).tolist(), [np.concatenate(x) for x in found]
-            for chain, (customers, all_tables) in enumerate(sums):
-                k, tables[chain] = found[2 * chain : 2 * chain + 2]
-                t = parent_tables(k, tokens.words, weights[0][chain], sweep * chains + chain)
-                base = (strength + discount * all_tables) / (words + 1)
-                parents[chain] = (k - discount * t + base) / (strength + customers)
-                if sweep >= unused:
-                    own = np.maximum(n - discount * seats[chain], 0)
-                    chances.append((own + (strength + discount * tables[chain][before]) * parents[chain][word]) / (strength + c[before]))
-            weights = np.array([(strength + discount * all_tables) / (words + 1) for _, all_tables in sums])
-        if len(payloads) // blocks <= sweeps:
-            seat_all(len(payloads) // blocks - 1)
-        return State(tokens, total, words, c, owned, chances, seats, weights)
-
-    def parent_tables(customers: np.ndarray, words: np.ndarray, weight: float, draw: int) -> np.ndarray:
-        """weight: of a new table, by the parent's tables in the sweep before."""
-        return seated(customers, np.full(len(words), weight), discount, words, draw)
-
-    def seat(block: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
-        """Send the tables of the pairs that this block holds first: by dish and by restaurant."""
-        state = known(rows, payloads)
-        before, word = state.tokens.ends_of_pairs()
-        words = state.tokens.words
-        sums = [np.bincount(x, weights=tables * state.owned, minlength=len(words)).astype(np.int64) for tables in state.seats for x in (word, before)]
-        cuts = bucket_bounds(words, blocks)
-        return packed(block, [(k, joined(words[a:b], state.weights, *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+        out = []
+        for chain, (tables, drawn, *_) in enumerate(given):
+            number = gamma(strength / discount + tables, tokens.words, 7 * (sweep * chains + chain) + 3)
+            out.append(seated(n, discount * number[before] * drawn[word], discount, tokens.pairs, 7 * (sweep * chains + chain) + 4))
+        return out
+
+    def seat(sweep: int, block: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
+        """Draw all tables anew; send those of the pairs that this block holds first, by dish and by restaurant."""
+        tokens, total, words, _, n, owned = known(rows, payloads)
+        # The parent's tables begin with a guess as well; a poor one takes many sweeps to forget.
+        guess = int(words * (total / max(words, 1)) ** 0.4)
+        keys, given, in_parent = tokens.words, None, np.full(chains, guess, np.int64)
+        if sweep:
+            given = shares(payloads[blocks:], words, keys, (sweep - 1) * chains)
+            in_parent = [chain[3] for chain in given]
+        before, word = tokens.ends_of_pairs()
+        sums = [np.bincount(x, weights=tables * owned, minlength=len(keys)).astype(np.int64) for tables in seats_of(sweep, tokens, n, given) for x in (word, before)]
+        cuts, facts = bucket_bounds(keys, blocks), np.append(words, in_parent)
+        return packed(block, [(k, joined(keys[a:b], facts, *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
     def shared(sweep: int, payloads: list[pa.Buffer]) -> list[bytes]:
-        """The parent's customers per dish and the tables per context, with the parent's customers and tables in all."""
-        words, weights, *sums = zip(*(counts_of(p, np.uint64, np.float64, *[None] * 2 * chains) for p in payloads))
-        place, *sums = summed(words, *sums)
-        keys = np.empty(len(sums[0]), np.uint64)
-        keys[place] = np.concatenate(words)
-        drawn = [parent_tables(k, keys, weights[0][chain], sweep * chains + chain) for chain, k in enumerate(sums[::2])]
-        totals = np.array([n for k, t in zip(sums[::2], drawn) for n in (k.sum(), t.sum())])
-        ends = np.cumsum([len(x) for x in words])[:-1]
-        return [joined(totals, weights[0], *(y for x in parts for y in short(x))) for parts in zip(*(np.split(x[place], ends) for x in sums))]
+        """Per word the parent's customers and tables and the restaurant's tables, with the parent's customers and tables in all."""
+        keys, facts, *sums = zip(*(counts_of(p, np.uint64, np.int64, *[None] * 2 * chains) for p in payloads))
+        place, *sums = summed(keys, *sums)
+        distinct_keys = np.empty(len(sums[0]), np.uint64)
+        distinct_keys[place] = np.concatenate(keys)
+        words, *in_parent = facts[0].tolist()
+        columns, totals = [], []
+        for chain, (k, tables) in enumerate(zip(sums[::2], sums[1::2])):
+            draw = 7 * (sweep * chains + chain) + 5
+            # One number for the whole parent, the same in every bucket.
+            number = gamma(np.array([strength / discount + in_parent[chain]]), np.array([END]), draw)[0]
+            t = seated(k, np.full(len(k), discount * number / (words + 1)), discount, distinct_keys, draw + 1)
+            columns += [k, t, tables]
+            totals += [k.sum(), t.sum()]
+        ends = np.cumsum([len(x) for x in keys])[:-1]
+        return [joined(np.array(totals), *(y for x in parts for y in short(x))) for parts in zip(*(np.split(x[place], ends) for x in columns))]
 
     def score(_: int, rows: pa.StructArray, payloads: list[pa.Buffer]) -> pa.Table:
-        state = known(rows, payloads)
-        docs, n = state.tokens.docs, len(rows)
-        c = state.counts[state.tokens.word]
-        base = np.log10((c + 1) / (state.total + state.distinct + 1))
-        chance = np.log10(np.mean(state.chances, axis=0))[state.tokens.pair]
-        sums = [np.bincount(docs, minlength=n), np.bincount(docs[c > 0], minlength=n), np.full(n, state.total)]
-        sums += [np.bincount(docs, weights=x, minlength=n) for x in (base, chance)]
+        tokens, total, words, c, n, _ = known(rows, payloads)
+        before, word = tokens.ends_of_pairs()
+        chances, given = np.zeros(len(n)), None
+        for number, sweep in enumerate(range(unused - 1, sweeps), 1):
+            after = shares(payloads[number * blocks : (number + 1) * blocks], words, tokens.words, sweep * chains)
+            if given:
+                for seats, (tables, _, mean, _) in zip(seats_of(sweep, tokens, n, given), after):
+                    chances += (np.maximum(n - discount * seats, 0) + (strength + discount * tables[before]) * mean[word]) / (strength + c[before])
+            given = after
+        docs, size = tokens.docs, len(rows)
+        c = c[tokens.word]
+        base = np.log10((c + 1) / (total + words + 1))
+        chance = np.log10(chances / (chains * (sweeps - unused)))[tokens.pair]
+        sums = [np.bincount(docs, minlength=size), np.bincount(docs[c > 0], minlength=size), np.full(size, total)]
+        sums += [np.bincount(docs, weights=x, minlength=size) for x in (base, chance)]
         names = [field.split()[0] for field in SCORES.split(", ")]
         return pa.table([rows.field("doc_id"), rows.field("held_out"), *map(pa.array, sums)], names=names)
 
-    rounds = [ask(texts, count, counted)]
+    def numbered(replies: DataFrame, place: int) -> DataFrame:
+        """Replies that follow those of earlier places when payloads are put in order."""
+        return replies.withColumn("bucket", (F.col("bucket") + place * blocks).cast("int"))
+
+    counts = ask(texts, count, counted).checkpoint()
+    rounds: list[DataFrame] = []
     for sweep in range(sweeps):
-        found = answered(beside(texts, reduce(DataFrame.union, rounds), seat, PACKED), partial(shared, sweep))
-        # Later rounds follow earlier ones when payloads are put in order.
-        rounds.append(found.withColumn("bucket", (F.col("bucket") + (sweep + 1) * blocks).cast("int")))
-    return beside(texts, reduce(DataFrame.union, rounds), score, SCORES)
+        heard = counts.union(numbered(rounds[-1], 1)) if rounds else counts
+        rounds.append(answered(beside(texts, heard, partial(seat, sweep), PACKED), partial(shared, sweep)).checkpoint())
+    heard = counts
+    for place, replies in enumerate(rounds[unused - 1 :], 1):
+        heard = heard.union(numbered(replies, place))
+    found = beside(texts, heard, score, SCORES).checkpoint()
+    texts.unpersist()
+    return found
 
 
 def text_scores(spark: SparkSession, tables: str) -> DataFrame:
