@@ -209,7 +209,7 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
     blocks = block_count(documents)
     texts = in_blocks(documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")), blocks)
     # Every sweep reads the texts again.
-    texts = texts.repartition("block").persist(StorageLevel.DISK_ONLY)
+    texts = texts.repartition("block").persist(StorageLevel.MEMORY_AND_DISK)
 
     def count(_: int, rows: pa.StructArray) -> list[tuple[int, bytes]]:
         tokens = tokens_of(texts_of(rows.field("text")))
