@@ -16,8 +16,8 @@ def grid_search(train: DataFrame, test: DataFrame, impurities=("gini", "entropy"
     """Fit one tree per parameter combination and rank them by accuracy on
     the same held-out rows (rank 1 = best; ties by impurity, depth, bins).
 
-    ``fitMultiple`` shares one pass over the training data between fits.
-    Each model's accuracy is one aggregation over the held-out rows.
+    Every combination is a fit of its own over the training rows, which the
+    caller should have cached. Each model's accuracy is one aggregation over the held-out rows.
     """
     dt = DecisionTreeClassifier(seed=seed)
     grid = (
