@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -64,3 +65,41 @@ def test_odd_pages(spark, model):
     assert (found[0], found[1]) == ("", "")
     assert found[2] == "A <b>\nOne two three four.\nIt ends & stops"
     assert len(found[3]) > 100_000
+
+
+#: Made-up paragraphs for the tests.
+STORY = "".join(f"<p>The {x} boat left the harbour before sunrise and came back with nets full of fish.</p>" for x in ("first", "second", "third"))
+
+
+def main_lines(page, model):
+    return [b.text for b in main_blocks(blocks_of(page), model)]
+
+
+@pytest.mark.parametrize("opening", ['<div id="bodyContent">', '<div class="td-page">', '<div class="x17">', "<div>"])
+def test_unknown_names_around_an_article(model, opening):
+    menu = '<div class="q1"><ul><li><a href="/a">Home</a></li><li><a href="/b">Boats</a></li></ul></div>'
+    page = f'<body>{menu}{opening}<h1>Boats at dawn</h1>{STORY}</div><div class="q2">© Harbour news</div></body>'
+    assert main_lines(page, model) == ["Boats at dawn", *(b.text for b in blocks_of(STORY))]
+
+
+def test_comments_and_forms_with_unknown_names(model):
+    comments = '<div id="disqus_thread"><div><b>Ann</b><p>I liked it a lot.</p></div><div><b>Bo</b><p>So did I, thanks.</p></div></div>'
+    form = '<div class="signup-form"><label>Your address</label><input><p>We write once a week.</p><button>Send</button></div>'
+    for rest in (comments, form):
+        page = f"<body><article><h1>Boats at dawn</h1>{STORY}</article>{rest}</body>"
+        assert main_lines(page, model) == ["Boats at dawn", *(b.text for b in blocks_of(STORY))]
+
+
+def test_missing_end_tags():
+    assert [b.text for b in blocks_of("<head><title>Name</title>Some text<p>More")] == ["Some text", "More"]
+    assert [b.text for b in blocks_of("<div><svg><path><text>no</text><p>Shown</div>")] == ["Shown"]
+
+
+def test_time_is_linear_in_open_tags():
+    def seconds(n):
+        start = time.process_time()
+        assert len(blocks_of("<div class=a>x" * n)) == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(32_000) < 8 * max(seconds(8000), 0.02)
