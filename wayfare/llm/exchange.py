@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PACKED = "block int, bucket int, payload binary"
+#: Blocks of a small corpus.
+LEAST_BLOCKS = 12
 
 
-def block_count(documents: DataFrame) -> int:
-    """Blocks and buckets follow the session's shuffle partitions, which are sized for the data."""
-    return 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def block_count(documents: DataFrame, size: int = 12_000_000) -> int:
+    """Blocks of about `size` bytes of text, so that a task's memory does not grow with the corpus."""
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BLOCKS, total // size)
 
 
 def in_blocks(documents: DataFrame, blocks: int) -> DataFrame:

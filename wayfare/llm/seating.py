@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.exchange import PACKED, answered, ask, beside, bucket_bounds, firsts_of, in_blocks, joined, packed, parted
+from wayfare.llm.exchange import PACKED, answered, ask, beside, block_count, bucket_bounds, firsts_of, in_blocks, joined, packed, parted
 from wayfare.llm.text import FOLDED, Texts, mix, texts_of, word_hashes, words_of
 
 #: Ends every text and is the context of its first word.
@@ -34,8 +34,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 PAIR_BITS = np.uint64(0xFFFFFFFFFFFFFF00)
 #: Customers of a dish up to which the distribution of its tables is summed up in full.
 EXACT = 100
-#: Text in a block, and blocks of a small corpus.
-BLOCK_BYTES, LEAST_BLOCKS = 7_000_000, 12
+#: Text in a block.
+BLOCK_BYTES = 7_000_000
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -208,9 +208,7 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
     """
     if not 1 <= unused < sweeps:
         raise ValueError(f"{unused} of {sweeps} sweeps unused")
-    # Messages grow with the square of the blocks, so their number follows the text and not the partitions.
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(LEAST_BLOCKS, size // BLOCK_BYTES)
+    blocks = block_count(documents, BLOCK_BYTES)
     texts = in_blocks(documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out")), blocks)
     # Every sweep reads the texts again.
     texts = texts.repartition("block").persist(StorageLevel.MEMORY_AND_DISK)
