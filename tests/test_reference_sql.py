@@ -57,6 +57,7 @@ CASES = {
     "dedupe_sessions": (sess.dedupe_sessions, sess.DEDUPE_SESSIONS_SQL),
     "orphan_session_users": (sess.orphan_session_users, sess.ORPHAN_SESSION_USERS_SQL),
     "session_activity_by_destination": (sess.session_activity_by_destination, sess.SESSION_ACTIVITY_BY_DESTINATION_SQL),
+    "actions_before_booking_request": (sess.actions_before_booking_request, sess.ACTIONS_BEFORE_BOOKING_REQUEST_SQL),
     "hourly_session_counts": (sess.hourly_session_counts, sess.HOURLY_SESSION_COUNTS_SQL),
     "session_windows": (sess.session_windows, sess.SESSION_WINDOWS_SQL),
     "column_profile_sessions": (sess.column_profile_sessions, sess.COLUMN_PROFILE_SESSIONS_SQL),

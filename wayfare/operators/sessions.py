@@ -93,17 +93,15 @@ def row_intervals(log: DataFrame, key: str = "user_id", ts: str = "logged_at", s
     )
 
 
-def visits(
+def with_visit(
     log: DataFrame,
     key: str = "user_id",
     ts: str = "logged_at",
     gap_seconds: int = GAP_SECONDS,
     bucket_seconds: int = BUCKET_SECONDS,
-    secs: str = "secs_elapsed",
 ) -> DataFrame:
-    """Visits of each user: a new visit starts after more than ``gap_seconds``
-    without a row. (key, visit_start, visit_end = last row + gap, rows,
-    total_secs). Rows without a key are left out.
+    """Log rows with ``visit_start``, the time of the first row of their visit.
+    Rows without a key are left out.
 
     Rows are points in time, so the latest time reached before a bucket is
     the previous bucket's last row: one per-bucket summary (one row per user
@@ -112,8 +110,8 @@ def visits(
     """
     gap = float(gap_seconds)
     rows = log.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(ts).alias("_t"), F.col(secs).cast("double").alias("_secs"),
-    ).withColumn("_b", F.floor(_secs(F.col("_t")) / bucket_seconds))
+        "*", F.col(key).alias("_k"), F.col(ts).alias("_t"), F.floor(_secs(F.col(ts)) / bucket_seconds).alias("_b")
+    )
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
     rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket)).withColumn(
         "_inner", F.coalesce(_secs(F.col("_t")) - _secs(F.col("_prev")) > gap, F.lit(False))
@@ -137,14 +135,27 @@ def visits(
     start_w = Window.partitionBy("_k", "_b").orderBy(F.col("_t"), F.col("_flag").desc()).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    tagged = tagged.withColumn(
-        "_visit",
-        F.coalesce(F.last(F.when(F.col("_flag"), F.col("_t")), ignorenulls=True).over(start_w), F.col("_carry")),
-    )
-    return tagged.groupBy(F.col("_k").alias(key), F.col("_visit").alias("visit_start")).agg(
-        (F.max("_t") + F.make_interval(secs=F.lit(gap_seconds))).alias("visit_end"),
+    visit = F.coalesce(F.last(F.when(F.col("_flag"), F.col("_t")), ignorenulls=True).over(start_w), F.col("_carry"))
+    return tagged.select(*log.columns, visit.alias("visit_start"))
+
+
+def visits(
+    log: DataFrame,
+    key: str = "user_id",
+    ts: str = "logged_at",
+    gap_seconds: int = GAP_SECONDS,
+    bucket_seconds: int = BUCKET_SECONDS,
+    secs: str = "secs_elapsed",
+) -> DataFrame:
+    """Visits of each user: a new visit starts after more than ``gap_seconds``
+    without a row. (key, visit_start, visit_end = last row + gap, rows,
+    total_secs). Rows without a key are left out.
+    """
+    rows = with_visit(log.select(key, ts, F.col(secs).cast("double").alias(secs)), key, ts, gap_seconds, bucket_seconds)
+    return rows.groupBy(key, "visit_start").agg(
+        (F.max(ts) + F.make_interval(secs=F.lit(gap_seconds))).alias("visit_end"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum("_secs").alias("total_secs"),
+        F.sum(secs).alias("total_secs"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.profiling import value_profile
-from wayfare.operators.sessions import hour_start, per_user_totals, visits
+from wayfare.operators.sessions import hour_start, per_user_totals, visits, with_visit
 from wayfare.plans.prepare import one_per_id, prospects, signups
 from wayfare.plans.sql_common import UNIQUE_SIGNUPS_SQL
 from wayfare.schema import LABEL, SESSION_SCHEMA
@@ -187,6 +187,40 @@ def session_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits(session_log(spark, tables_dir))
 
 
+ACTIONS_BEFORE_BOOKING_REQUEST_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT user_id, {LOGGED_AT_SQL} AS t, action, action_type FROM web_sessions WHERE user_id IS NOT NULL
+), g AS (
+  SELECT *, lag(t) OVER (PARTITION BY user_id ORDER BY t) AS before FROM r
+), v AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR t - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY t) AS visit FROM g
+), a AS (
+  SELECT user_id, visit, action, min(t) AS first_seen FROM v GROUP BY ALL
+), b AS (
+  SELECT user_id, visit, max(t) AS last_request FROM v WHERE action_type = 'booking_request' GROUP BY ALL
+)
+SELECT action, count(*) AS visits, count(CASE WHEN last_request > first_seen THEN 1 END) AS requested,
+       count(CASE WHEN last_request > first_seen THEN 1 END) / count(*) AS share
+FROM a LEFT JOIN b USING (user_id, visit) GROUP BY action
+"""
+
+
+def actions_before_booking_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per action, the visits it occurs in, and how many of them go on to a booking request later."""
+    rows = session_log(spark, tables_dir).select("user_id", "logged_at", "action", "action_type").distinct()
+    request = F.when(F.col("action_type") == "booking_request", F.col("logged_at"))
+    # One row per visit and action, so the longest visit is no larger than the list of actions.
+    seen = with_visit(rows).groupBy("user_id", "visit_start", "action").agg(
+        F.min("logged_at").alias("first_seen"), F.max(request).alias("last_request")
+    )
+    last = F.max("last_request").over(Window.partitionBy("user_id", "visit_start"))
+    found = seen.select("action", F.coalesce(last > F.col("first_seen"), F.lit(False)).alias("later"))
+    return found.groupBy("action").agg(F.count(F.lit(1)).alias("visits"), F.count_if("later").alias("requested")).withColumn(
+        "share", F.col("requested") / F.col("visits")
+    )
+
+
 def column_profile_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type, nulls, exact distinct values, min and max of each log column."""
     return value_profile(session_log(spark, tables_dir))
