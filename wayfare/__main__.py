@@ -14,13 +14,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from wayfare.plans import comparisons, destination, embeddings, feature_jobs, new_users, scoring, session_features
+from wayfare.plans import comparisons, destination, embeddings, feature_jobs, new_users, next_booking, scoring, session_features
 from wayfare.plans import selection, session_reports, signup_reports, signup_tables, tuning
 from wayfare.streaming import jobs as streaming
 
 MODULES = [
     signup_reports, feature_jobs, signup_tables, session_reports, session_features, destination, comparisons, tuning,
-    embeddings, scoring, new_users, selection, streaming,
+    embeddings, scoring, new_users, next_booking, selection, streaming,
 ]
 
 
