@@ -109,9 +109,8 @@ def with_visit(
     windowed once per (user, bucket).
     """
     gap = float(gap_seconds)
-    rows = log.where(F.col(key).isNotNull()).select(
-        "*", F.col(key).alias("_k"), F.col(ts).alias("_t"), F.floor(_secs(F.col(ts)) / bucket_seconds).alias("_b")
-    )
+    names = {key: "_k", ts: "_t"}
+    rows = log.where(F.col(key).isNotNull()).withColumnsRenamed(names).withColumn("_b", F.floor(_secs(F.col("_t")) / bucket_seconds))
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_t")
     rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket)).withColumn(
         "_inner", F.coalesce(_secs(F.col("_t")) - _secs(F.col("_prev")) > gap, F.lit(False))
@@ -136,7 +135,7 @@ def with_visit(
         Window.unboundedPreceding, 0
     )
     visit = F.coalesce(F.last(F.when(F.col("_flag"), F.col("_t")), ignorenulls=True).over(start_w), F.col("_carry"))
-    return tagged.select(*log.columns, visit.alias("visit_start"))
+    return tagged.select(*(F.col(names.get(c, c)).alias(c) for c in log.columns), visit.alias("visit_start"))
 
 
 def visits(
