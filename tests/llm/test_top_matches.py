@@ -36,3 +36,11 @@ def test_equals_full_sort(spark, slice_rows, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute(rows, 5, 10)
     assert found.columns == ["query_id", "rank", "vec_id", "score"]
     assert best_matches(table.limit(0), table, 5).count() == best_matches(table, table.limit(0), 5).count() == 0
+
+
+def test_copies_of_queries_are_not_broadcast(spark, capsys):
+    row = spark.createDataFrame([(1, [1, 2], None)], "vec_id long, v array<long>, cutoff long")
+    slices = spark.createDataFrame([(2, 0, [([1], [1, 2])])], "width int, slice int, points array<struct<ids array<long>, v array<long>>>")
+    top_matches._compared(slices, 1000, row, 1, 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

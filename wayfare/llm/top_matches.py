@@ -70,8 +70,10 @@ def _compared(slices: DataFrame, count: int, queries: DataFrame, blocks: int, k:
     """Exact scores worth knowing of every query against every slice of vectors."""
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     asked = queries.groupBy(F.size("v").alias("width"), block.alias("block")).agg(F.collect_list(F.struct("vec_id", "v", "cutoff")).alias("queries"))
-    # Queries travel to the slices, which are many and of one size.
-    met = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).join(slices, ["width", "slice"])
+    # Queries travel to the slices, which are many and of one size. There is a copy of
+    # them for every slice, which a broadcast would gather in the driver.
+    copies = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    met = copies.hint("merge").join(slices, ["width", "slice"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
