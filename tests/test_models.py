@@ -96,3 +96,11 @@ def test_metrics_agree_with_spark_evaluator(data):
     ours = metrics(scored).first().accuracy
     theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
     assert abs(ours - theirs) < 1e-12
+
+
+def test_training_partitions_follow_rows_not_earlier_shuffles(spark):
+    rows = spark.range(12_000).repartition(200)
+    dealt = models.spread(rows, 12_000)
+    assert dealt.rdd.getNumPartitions() <= 3
+    assert dealt.count() == 12_000
+    assert models.spread(rows, 100 * models.MANY_ROWS).rdd.getNumPartitions() == 101
