@@ -7,7 +7,8 @@ import datetime as dt
 import random
 
 
-from wayfare.operators.sessions import merge_intervals, visits
+from wayfare.operators import sessions
+from wayfare.operators.sessions import distinct_lines, merge_intervals, visits
 
 GAP = dt.timedelta(minutes=30)
 
@@ -107,3 +108,18 @@ def test_visits_with_one_user_holding_a_third_of_the_log(spark):
     df = spark.createDataFrame(rows, "user_id string, logged_at timestamp, secs_elapsed double").repartition(16)
     got = {tuple(r) for r in visits(df).collect()}
     assert got == brute_visits(rows)
+
+
+def test_merging_shuffles_reduced_rows_twice(spark):
+    df = spark.createDataFrame([], "user_id string, start timestamp, last timestamp, rows long, secs double").repartition(4)
+    plan = merge_intervals(df, "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_tasks_that_compare_lines_follow_the_length_of_the_log(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "LINES", 20)
+    lines = [(u, "view", t) for u, t, _ in make_rows()]
+    df = spark.createDataFrame(lines, "user_id string, action string, logged_at timestamp")
+    found = distinct_lines(df)
+    assert found.rdd.getNumPartitions() > len(lines) // 40
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, set(lines)))

@@ -9,11 +9,13 @@ summary stitches visits that cross bucket edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_SECONDS = 30 * 60
 BUCKET_SECONDS = 3600
+#: Log lines compared in one task.
+LINES = 1_000_000
 
 
 def _secs(c):
@@ -21,67 +23,46 @@ def _secs(c):
     return F.unix_micros(c) / F.lit(1_000_000.0)
 
 
-def merge_intervals(
-    intervals: DataFrame,
-    key: str,
-    gap_seconds: int = GAP_SECONDS,
-    bucket_seconds: int = BUCKET_SECONDS,
-) -> DataFrame:
+def slot_start(ts: Column, gap_seconds: int = GAP_SECONDS) -> Column:
+    """Start of the slot, as long as the gap, that a time lies in; epoch microseconds.
+    Rows of a user in one slot always belong to one visit."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(max(int(gap_seconds * 1_000_000), 1)))
+
+
+def with_slot_visit(slots: DataFrame, key: str, slot: str, first: str, last: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Add ``visit_start`` to rows reduced to slots, each with the first start and the last end it covers.
+
+    A user's rows meet in one task only here, where their number is bounded by
+    the slots between the first and the last, not by the log.
+    """
+    in_order = Window.partitionBy(key).orderBy(slot)
+    reach = F.max(last).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opened = slots.withColumn("_reach", reach).withColumn("_first", F.min(first).over(Window.partitionBy(key, slot)))
+    new = F.col("_reach").isNull() | (_secs(F.col("_first")) - _secs(F.col("_reach")) > float(gap_seconds))
+    start = F.last(F.when(new, F.col("_first")), ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return opened.withColumn("visit_start", start).drop("_reach", "_first")
+
+
+def merge_intervals(intervals: DataFrame, key: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Merge ``(key, start, last, rows, secs)`` intervals closer than the gap.
 
     Two intervals of a key join when the later one starts at most
     ``gap_seconds`` after the running latest ``last`` (an exact gap joins).
     Returns one row per merged visit: key, visit_start, visit_last, rows,
-    total_secs (null when no interval had seconds).
+    total_secs (null when no interval had seconds). Intervals without a key
+    or start are left out.
 
-    The work is split by (key, bucket of ``start``): within a bucket, a
-    window finds where new visits begin; two small per-bucket summaries (one
-    row per key and bucket) carry the latest ``last`` reached and the open
-    visit's start across buckets. The final aggregation by (key, visit_start) is
-    partially aggregated map-side, so one very long visit is no hot spot.
+    Intervals that start in one slot are merged before they are shuffled.
     """
-    gap = float(gap_seconds)
-    df = intervals.select(
-        F.col(key).alias("_k"),
-        F.col("start").alias("_s"),
-        F.col("last").alias("_l"),
-        F.col("rows").alias("_rows"),
-        F.col("secs").alias("_secs"),
-    ).withColumn("_b", F.floor(_secs(F.col("_s")) / bucket_seconds))
-    across = Window.partitionBy("_k").orderBy("_b")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-
-    # Latest end reached by any interval of an earlier bucket.
-    reach = (
-        df.groupBy("_k", "_b").agg(F.max("_l").alias("_max_l"))
-        .withColumn("_before_l", F.max("_max_l").over(earlier))
-        .select("_k", "_b", "_before_l")
-    )
-    inner_w = Window.partitionBy("_k", "_b").orderBy("_s", "_l").rowsBetween(Window.unboundedPreceding, -1)
-    df = (
-        df.join(reach, ["_k", "_b"])
-        .withColumn("_reach", F.greatest(F.max("_l").over(inner_w), F.col("_before_l")))
-        .withColumn("_flag", F.col("_reach").isNull() | (_secs(F.col("_s")) - _secs(F.col("_reach")) > gap))
-    )
-
-    # Start of the visit still open at the end of each earlier bucket.
-    carry = (
-        df.groupBy("_k", "_b").agg(F.max(F.when(F.col("_flag"), F.col("_s"))).alias("_last_start"))
-        .withColumn("_open_end", F.last("_last_start", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_carry", F.lag("_open_end").over(across))
-        .select("_k", "_b", "_carry")
+    usable = intervals.where(F.col(key).isNotNull() & F.col("start").isNotNull())
+    slots = usable.groupBy(key, slot_start(F.col("start"), gap_seconds).alias("_slot")).agg(
+        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("rows").alias("rows"), F.sum("secs").alias("secs")
     )
-    start_w = Window.partitionBy("_k", "_b").orderBy(
-        F.col("_s"), F.col("_flag").desc(), F.col("_l")
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    tagged = df.join(carry, ["_k", "_b"]).withColumn(
-        "_visit",
-        F.coalesce(F.last(F.when(F.col("_flag"), F.col("_s")), ignorenulls=True).over(start_w), F.col("_carry")),
-    )
-    return tagged.groupBy(F.col("_k").alias(key), F.col("_visit").alias("visit_start")).agg(
-        F.max("_l").alias("visit_last"),
-        F.sum("_rows").cast("long").alias("rows"),
-        F.sum("_secs").alias("total_secs"),
+    return with_slot_visit(slots, key, "_slot", "start", "last", gap_seconds).groupBy(key, "visit_start").agg(
+        F.max("last").alias("visit_last"),
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("secs").alias("total_secs"),
     )
 
 
@@ -174,5 +155,16 @@ def per_user_totals(log: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
+def distinct_lines(log: DataFrame) -> DataFrame:
+    """One row per distinct log line.
+
+    Few lines repeat, so they are dealt to tasks first, as many as the log's
+    length asks for, and compared there: no task holds more of a longer log.
+    Each task gets a span of time, so that writing by day makes few files.
+    """
+    parts = max(log.sparkSession.sparkContext.defaultParallelism, log.count() // LINES + 1)
+    return log.repartitionByRange(parts, "logged_at", "user_id", "action").distinct()
+
+
 def hour_start(ts):
     return F.date_trunc("hour", ts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.profiling import value_profile
-from wayfare.operators.sessions import hour_start, per_user_totals, visits, with_visit
+from wayfare.operators.sessions import hour_start, per_user_totals, slot_start, visits, with_slot_visit
 from wayfare.plans.prepare import one_per_id, prospects, signups
 from wayfare.plans.sql_common import UNIQUE_SIGNUPS_SQL
 from wayfare.schema import LABEL, SESSION_SCHEMA
@@ -208,11 +208,14 @@ FROM a LEFT JOIN b USING (user_id, visit) GROUP BY action
 
 def actions_before_booking_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per action, the visits it occurs in, and how many of them go on to a booking request later."""
-    rows = session_log(spark, tables_dir).select("user_id", "logged_at", "action", "action_type").distinct()
+    log = session_log(spark, tables_dir).where("user_id is not null and logged_at is not null")
     request = F.when(F.col("action_type") == "booking_request", F.col("logged_at"))
-    # One row per visit and action, so the longest visit is no larger than the list of actions.
-    seen = with_visit(rows).groupBy("user_id", "visit_start", "action").agg(
-        F.min("logged_at").alias("first_seen"), F.max(request).alias("last_request")
+    # One row per user, half hour and action, all of one visit.
+    slots = log.groupBy("user_id", slot_start(F.col("logged_at")).alias("slot"), "action").agg(
+        F.min("logged_at").alias("first_seen"), F.max("logged_at").alias("last_seen"), F.max(request).alias("last_request")
+    )
+    seen = with_slot_visit(slots, "user_id", "slot", "first_seen", "last_seen").groupBy("user_id", "visit_start", "action").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_request").alias("last_request")
     )
     last = F.max("last_request").over(Window.partitionBy("user_id", "visit_start"))
     found = seen.select("action", F.coalesce(last > F.col("first_seen"), F.lit(False)).alias("later"))

@@ -144,7 +144,8 @@ class UpdateLog:
             )
         target = f"{self.path}/batch_id={batch_id}"
         if self.bucket_by:
-            out.withColumn("bucket", self._bucket()).write.partitionBy("bucket").mode("overwrite").parquet(target)
+            # Dealt by bucket, or every task would write a file to each.
+            out.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite").parquet(target)
         else:
             out.write.mode("overwrite").parquet(target)
 

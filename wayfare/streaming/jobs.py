@@ -112,7 +112,7 @@ def dedupe_session_stream(spark: SparkSession, source: str, out: str, max_files:
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct().withColumn("day", F.to_date("logged_at"))
         # One date per day of the log, however many rows it has.
-        days = [r.day for r in fresh.select("day").distinct().collect()]
+        days = [r.day for r in batch.select(F.to_date("logged_at").alias("day")).distinct().collect()]
         stored = read_batches(spark, f"{out}/sessions", stored_schema).where(F.col("batch_id") < batch_id)
         stored = stored.where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
         fresh = fresh.join(stored, null_safe_key_match(fresh, stored, SESSION_COLUMNS), "left_anti")
@@ -179,20 +179,19 @@ def visit_stream(
     gap = F.make_interval(secs=F.lit(gap_seconds))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        touched = batch.groupBy("user_id").agg(F.min("logged_at").alias("_lo"), F.max("logged_at").alias("_hi"))
+        fresh = merge_intervals(row_intervals(batch), "user_id", gap_seconds).persist()
+        touched = fresh.groupBy("user_id").agg(F.min("visit_start").alias("_lo"), F.max("visit_last").alias("_hi"))
         base = table.read(before=batch_id, keys=touched)
         near = base.join(touched, "user_id").where(
             (F.col("visit_start") - gap <= F.col("_hi")) & (F.col("visit_last") + gap >= F.col("_lo"))
         ).select(*[f.name for f in VISIT_SCHEMA.fields]).persist()
-        stored = near.select(
-            "user_id", F.col("visit_start").alias("start"), F.col("visit_last").alias("last"),
-            "rows", F.col("total_secs").alias("secs"),
-        )
-        merged = merge_intervals(stored.unionByName(row_intervals(batch)), "user_id", gap_seconds)
-        table.write(merged, batch_id, removed=near.select("user_id", "visit_start"))
+        if near.isEmpty():
+            table.write(fresh, batch_id)
+        else:
+            intervals = near.unionByName(fresh).withColumnsRenamed({"visit_start": "start", "visit_last": "last", "total_secs": "secs"})
+            table.write(merge_intervals(intervals, "user_id", gap_seconds), batch_id, removed=near.select("user_id", "visit_start"))
         near.unpersist()
-        batch.unpersist()
+        fresh.unpersist()
 
     run_batches(log, write, f"{out}/_checkpoint")
     return table.read().select(

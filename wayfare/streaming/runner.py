@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,15 +13,17 @@ from wayfare.session import configure
 from wayfare.sources.tables import stream_path
 
 
-# Files of a micro-batch unless a job is told otherwise.
-MAX_FILES = 64
+# Bytes of files in a micro-batch unless a job is told a number of files. Each batch
+# looks up what is stored already, so many small ones would read that over and over.
+MAX_BYTES = 8 << 30
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """Parquet files arriving under ``source`` (a folder, glob or one file),
     read with a fixed schema: no inference pass."""
     configure(spark)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files or MAX_FILES)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     return reader.parquet(stream_path(source))
 
 
@@ -52,5 +55,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
+        # Known to be empty when planned, so that joins with it cost nothing.
+        return spark.createDataFrame([], schema).where(F.lit(False))
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
