@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfare.operators.cleaning import clean, split_clean
-from wayfare.operators.sessions import GAP_SECONDS, merge_intervals, row_intervals
+from wayfare.operators.sessions import GAP_SECONDS, distinct_lines, merge_intervals, row_intervals
 from wayfare.plans.scoring import PREDICTION_SCHEMA, ProspectScorer, model_dir, train_prospect_model
 from wayfare.schema import LABEL, PROSPECT_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA, SIGNUP_SCHEMA
 from wayfare.session import job_dir
@@ -110,7 +110,7 @@ def dedupe_session_stream(spark: SparkSession, source: str, out: str, max_files:
     stored_schema = T.StructType(SESSION_SCHEMA.fields + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct().withColumn("day", F.to_date("logged_at"))
+        fresh = distinct_lines(batch).withColumn("day", F.to_date("logged_at"))
         # One date per day of the log, however many rows it has.
         days = [r.day for r in batch.select(F.to_date("logged_at").alias("day")).distinct().collect()]
         stored = read_batches(spark, f"{out}/sessions", stored_schema).where(F.col("batch_id") < batch_id)
