@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.profiling import value_profile
-from wayfare.operators.sessions import hour_start, per_user_totals, slot_start, visits, with_slot_visit
+from wayfare.operators.sessions import distinct_lines, hour_start, per_user_totals, slot_start, visits, with_slot_visit
 from wayfare.plans.prepare import one_per_id, prospects, signups
 from wayfare.plans.sql_common import UNIQUE_SIGNUPS_SQL
 from wayfare.schema import LABEL, SESSION_SCHEMA
@@ -87,7 +87,7 @@ FROM web_sessions
 def dedupe_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct log line (null equal to null); the result is written."""
     out = f"{run_dir(spark, 'dedupe_sessions', tables_dir)}/sessions"
-    session_log(spark, tables_dir).distinct().write.mode("overwrite").parquet(out)
+    distinct_lines(session_log(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
