@@ -9,6 +9,7 @@ import random
 
 from wayfare.operators import sessions
 from wayfare.operators.sessions import distinct_lines, merge_intervals, visits
+from wayfare.plans.session_reports import actions_before_booking_request
 
 GAP = dt.timedelta(minutes=30)
 
@@ -123,3 +124,13 @@ def test_tasks_that_compare_lines_follow_the_length_of_the_log(spark, monkeypatc
     found = distinct_lines(df)
     assert found.rdd.getNumPartitions() > len(lines) // 40
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, set(lines)))
+
+
+def test_actions_shuffle_the_log_reduced(spark, tmp_path):
+    schema = "user_id string, action string, action_type string, action_detail string, device_type string, secs_elapsed double, logged_at timestamp"
+    row = ("a", "view", "booking_request", None, "phone", 1.0, dt.datetime(2014, 1, 1))
+    spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/web_sessions.parquet")
+    found = actions_before_booking_request(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+    assert [tuple(r) for r in found.collect()] == [("view", 1, 0, 0.0)]
