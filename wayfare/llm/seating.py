@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from wayfare.llm.exchange import PACKED, answered, ask, beside, block_count, bucket_bounds, firsts_of, in_blocks, joined, packed, parted
 from wayfare.llm.text import FOLDED, Texts, mix, texts_of, word_hashes, words_of
+from wayfare.session import shuffles_freed
 
 #: Ends every text and is the context of its first word.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -120,17 +121,21 @@ def seated(customers: np.ndarray, weight: np.ndarray, discount: float, keys: np.
     less than a hundredth in its mean.
     """
     tables = np.minimum(customers, 1).astype(np.int64)
-    chance, order = uniform(keys, draw), np.argsort(customers, kind="stable")
+    # Most pairs occur once and need no draw.
+    drawn = np.flatnonzero(customers > 1)
+    customers, weight, chance = customers[drawn], weight[drawn], uniform(keys[drawn], draw)
+    found, order = np.ones(len(drawn), np.int64), np.argsort(customers, kind="stable")
     sizes, firsts = np.unique(customers[order], return_index=True)
     for n, at in zip(sizes.tolist(), np.split(order, firsts[1:])):
-        if 1 < n <= EXACT:
+        if n <= EXACT:
             for part in np.array_split(at, len(at) * n // (1 << 20) + 1):
                 logs = log_seatings(discount)[n, 1 : n + 1] + np.multiply.outer(np.log(weight[part]), np.arange(1, n + 1))
                 sums = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
-                tables[part] = 1 + (sums < (chance[part] * sums[:, -1])[:, None]).sum(axis=1)
+                found[part] = 1 + (sums < (chance[part] * sums[:, -1])[:, None]).sum(axis=1)
     many = np.flatnonzero(customers > EXACT)
     if len(many):
-        tables[many] = _many(customers[many], weight[many], discount, chance[many])
+        found[many] = _many(customers[many], weight[many], discount, chance[many])
+    tables[drawn] = found
     return tables
 
 
@@ -278,7 +283,7 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
             given = shares(payloads[blocks:], words, keys, (sweep - 1) * chains)
             in_parent = [chain[3] for chain in given]
         before, word = tokens.ends_of_pairs()
-        sums = [np.bincount(x, weights=tables * owned, minlength=len(keys)).astype(np.int64) for tables in seats_of(sweep, tokens, n, given) for x in (word, before)]
+        sums = [np.bincount(x, weights=tables, minlength=len(keys)).astype(np.int64) for tables in seats_of(sweep, tokens, n * owned, given) for x in (word, before)]
         cuts, facts = bucket_bounds(keys, blocks), np.append(words, in_parent)
         return packed(block, [(k, joined(keys[a:b], facts, *(y for x in sums for y in short(x[a:b])))) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
 
@@ -323,15 +328,16 @@ def score_texts(documents: DataFrame, discount: float = 0.75, strength: float =
         """Replies that follow those of earlier places when payloads are put in order."""
         return replies.withColumn("bucket", (F.col("bucket") + place * blocks).cast("int"))
 
-    counts = ask(texts, count, counted).checkpoint()
-    rounds: list[DataFrame] = []
-    for sweep in range(sweeps):
-        heard = counts.union(numbered(rounds[-1], 1)) if rounds else counts
-        rounds.append(answered(beside(texts, heard, partial(seat, sweep), PACKED), partial(shared, sweep)).checkpoint())
-    heard = counts
-    for place, replies in enumerate(rounds[unused - 1 :], 1):
-        heard = heard.union(numbered(replies, place))
-    found = beside(texts, heard, score, SCORES).checkpoint()
+    with shuffles_freed(documents.sparkSession):
+        counts = ask(texts, count, counted).checkpoint()
+        rounds: list[DataFrame] = []
+        for sweep in range(sweeps):
+            heard = counts.union(numbered(rounds[-1], 1)) if rounds else counts
+            rounds.append(answered(beside(texts, heard, partial(seat, sweep), PACKED), partial(shared, sweep)).checkpoint())
+        heard = counts
+        for place, replies in enumerate(rounds[unused - 1 :], 1):
+            heard = heard.union(numbered(replies, place))
+        found = beside(texts, heard, score, SCORES).checkpoint()
     texts.unpersist()
     return found
 
