@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from wayfare.session import shuffles_freed
+from wayfare.session import TASK_INPUT, configure, shuffles_freed
 
 
 def shuffle_files(spark) -> set[str]:
@@ -35,3 +35,23 @@ def test_freeing_shuffles_ends_with_the_block(spark):
     with shuffles_freed(spark):
         assert spark.conf.get(name) == "true"
     assert spark.conf.get(name) == before
+
+
+def test_tasks_take_little_input_unless_told_otherwise(spark):
+    before = {name: spark.conf.get(name, None) for name in TASK_INPUT}
+    files, shuffled = TASK_INPUT
+    try:
+        spark.conf.unset(files)
+        spark.conf.set(shuffled, "3m")
+        configure(spark)
+        assert spark.conf.get(files) == "32m"
+        assert spark.conf.get(shuffled) == "3m"
+        spark.conf.unset(shuffled)
+        configure(spark)
+        assert spark.conf.get(shuffled) == "8m"
+    finally:
+        for name, size in before.items():
+            if size is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, size)

@@ -17,6 +17,14 @@ log = logging.getLogger(__name__)
 # only while k stays under this threshold; the class cap keeps 1,299 rows.
 WINDOW_GROUP_LIMIT = 5000
 
+# Bytes of a file or of shuffled rows that one task takes. Log lines grow about
+# tenfold when unpacked and hashed, so Spark's defaults of 128 and 64 MB would
+# let a task's memory grow with the log to gigabytes.
+TASK_INPUT = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings the jobs' results depend on.
@@ -24,12 +32,16 @@ def configure(spark: SparkSession) -> SparkSession:
     Dates are turned into epoch values in UTC, and the per-class cap relies on
     Spark's partial window group limit, whose threshold defaults to 1,000.
     Adaptive execution is kept on so that skewed joins and tiny shuffles are
-    re-planned at run time.
+    re-planned at run time. Tasks take little input each, unless the session
+    sets their sizes itself.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    for name, size in TASK_INPUT.items():
+        if conf.get(name, None) is None:
+            conf.set(name, size)
     current = int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if current < WINDOW_GROUP_LIMIT:
         conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_GROUP_LIMIT))
