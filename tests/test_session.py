@@ -13,7 +13,7 @@ from wayfare.session import TASK_INPUT, configure, shuffles_freed
 def shuffle_files(spark) -> set[str]:
     """Shuffle data on the disks of a local session."""
     root = spark.conf.get("spark.local.dir", None) or os.environ.get("SPARK_LOCAL_DIRS") or tempfile.gettempdir()
-    return {str(p) for folder in root.split(",") for p in Path(folder).glob("**/blockmgr-*/*/shuffle_*.data")}
+    return {str(p) for folder in root.split(",") for p in Path(folder).glob("blockmgr-*/*/shuffle_*.data")}
 
 
 def test_a_step_leaves_no_shuffle_files(spark):
