@@ -75,6 +75,13 @@ def test_fixed_seed_repeats(data):
     assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
 
 
+def test_forest_remembers_the_nodes_of_rows_and_learns_the_same(data):
+    learner, train = models.forest(num_trees=5, max_depth=6, max_bins=16), data.where("side = 'train'")
+    assert learner.getCacheNodeIds()
+    walked = learner.copy({learner.cacheNodeIds: False}).fit(train)
+    assert learner.fit(train).toDebugString.split("\n", 1)[1] == walked.toDebugString.split("\n", 1)[1]
+
+
 def test_metrics_and_matrices(spark):
     pairs = [(0.0, 0.0), (0.0, 1.0), (1.0, 1.0), (1.0, 1.0), (2.0, 0.0)]
     pred = spark.createDataFrame(pairs, "label double, prediction double")
