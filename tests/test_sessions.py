@@ -9,7 +9,7 @@ import random
 
 from wayfare.operators import sessions
 from wayfare.operators.sessions import distinct_lines, merge_intervals, visits
-from wayfare.plans.session_reports import actions_before_booking_request
+from wayfare.plans.session_reports import actions_before_booking_request, orphan_session_users
 
 GAP = dt.timedelta(minutes=30)
 
@@ -134,3 +134,9 @@ def test_actions_shuffle_the_log_reduced(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
     assert [tuple(r) for r in found.collect()] == [("view", 1, 0, 0.0)]
+
+
+def test_orphans_are_joined_after_the_log_is_reduced(spark, sf001):
+    plan = orphan_session_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # A plan lists what runs last first.
+    assert "Join" in plan and plan.index("Join") < plan.index("partial_count")

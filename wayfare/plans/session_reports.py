@@ -104,12 +104,13 @@ def orphan_session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log users matching no sign-up or prospect id, with their row counts;
     null user ids form one row.
 
-    The log is first reduced to one row per user, so the anti join sees no
-    hot key however many rows a user has.
+    The log is first reduced to one row per user, so the join sees no hot key
+    however many rows a user has. It is an outer join because Spark moves an
+    anti join below the reduction, where it would take every row of the log.
     """
     per_user = session_log(spark, tables_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
     ids = signups(spark, tables_dir).select("id").unionByName(prospects(spark, tables_dir).select("id")).distinct()
-    return per_user.join(ids, per_user["user_id"] == ids["id"], "left_anti")
+    return per_user.join(ids, per_user["user_id"] == ids["id"], "left").where(ids["id"].isNull()).select("user_id", "rows")
 
 
 def daily_active_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
