@@ -134,6 +134,21 @@ def test_actions_shuffle_the_log_reduced(spark, tmp_path):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
     assert [tuple(r) for r in found.collect()] == [("view", 1, 0, 0.0)]
+    # Times are written out only where a user's rows have met; a plan lists what runs last first.
+    assert plan.index("timestamp_micros") < plan.index("Exchange hashpartitioning(user_id")
+
+
+def test_requests_follow_actions_across_half_hours(spark, tmp_path):
+    """A made-up log before 1970 and in 2300, whose visits cross half hours."""
+    rows = []
+    for user, start in (("old", dt.datetime(1969, 12, 31, 23, 45)), ("far", dt.datetime(2300, 5, 1, 11, 59, 59))):
+        moment = dt.timedelta(milliseconds=1)
+        rows += [(user, "view", None, start), (user, "pay", "booking_request", start + GAP), (user, "late", None, start + GAP), (user, "view", None, start + 2 * GAP + moment)]
+        rows += [(user, "pay", "booking_request", start + 2 * GAP + 2 * moment)]
+    schema = "user_id string, action string, action_type string, logged_at timestamp, action_detail string, device_type string, secs_elapsed double"
+    spark.createDataFrame([(*r, None, "phone", None) for r in rows], schema).write.parquet(f"{tmp_path}/web_sessions.parquet")
+    found = {r.action: (r.visits, r.requested) for r in actions_before_booking_request(spark, str(tmp_path)).collect()}
+    assert found == {"view": (4, 4), "pay": (4, 0), "late": (2, 0)}
 
 
 def test_orphans_are_joined_after_the_log_is_reduced(spark, sf001):

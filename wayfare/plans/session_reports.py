@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfare.operators.profiling import value_profile
-from wayfare.operators.sessions import distinct_lines, hour_start, per_user_totals, slot_start, visits, with_slot_visit
+from wayfare.operators.sessions import GAP_SECONDS, distinct_lines, hour_start, per_user_totals, slot_start, visits, with_slot_visit
 from wayfare.plans.prepare import one_per_id, prospects, signups
 from wayfare.plans.sql_common import UNIQUE_SIGNUPS_SQL
 from wayfare.schema import LABEL, SESSION_SCHEMA
@@ -23,6 +23,9 @@ from wayfare.sources.tables import bind_schema, read_table
 # it as a plain UTC timestamp, like Spark's TIMESTAMP in a UTC session.
 LOGGED_AT_SQL = "(logged_at AT TIME ZONE 'UTC')"
 
+#: Microseconds of a half hour, whose rows of one user always belong to one visit.
+SLOT = GAP_SECONDS * 1_000_000
+
 
 def session_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
@@ -210,11 +213,15 @@ FROM a LEFT JOIN b USING (user_id, visit) GROUP BY action
 def actions_before_booking_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per action, the visits it occurs in, and how many of them go on to a booking request later."""
     log = session_log(spark, tables_dir).where("user_id is not null and logged_at is not null")
-    request = F.when(F.col("action_type") == "booking_request", F.col("logged_at"))
-    # One row per user, half hour and action, all of one visit.
-    slots = log.groupBy("user_id", slot_start(F.col("logged_at")).alias("slot"), "action").agg(
-        F.min("logged_at").alias("first_seen"), F.max("logged_at").alias("last_seen"), F.max(request).alias("last_request")
-    )
+    slot = slot_start(F.col("logged_at"))
+    # One row per user, half hour and action, all of one visit. Half hours are numbered and
+    # times counted from their start until a user's rows have met: small numbers shuffle as fewer bytes.
+    inside = (F.unix_micros("logged_at") - slot).cast("int")
+    slots = log.groupBy("user_id", F.round(slot / SLOT).cast("int").alias("slot"), "action").agg(
+        F.min(inside).alias("first_seen"), F.max(inside).alias("last_seen"),
+        F.max(F.when(F.col("action_type") == "booking_request", inside)).alias("last_request"),
+    ).repartition("user_id")
+    slots = slots.withColumns({c: F.timestamp_micros(F.col("slot").cast("long") * SLOT + F.col(c)) for c in ("first_seen", "last_seen", "last_request")})
     seen = with_slot_visit(slots, "user_id", "slot", "first_seen", "last_seen").groupBy("user_id", "visit_start", "action").agg(
         F.min("first_seen").alias("first_seen"), F.max("last_request").alias("last_request")
     )
